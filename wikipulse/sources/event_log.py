@@ -25,7 +25,13 @@ REJECT_REASONS = ["null_payload", "not_json", "missing_date", "bad_date", "missi
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Every landed row with its typed event fields and a reason (null when valid)."""
+    """Every landed row with its typed event fields and a reason (null when valid).
+
+    The payload is parsed once in a projection, and all fields are derived
+    from that VARIANT inside a one-row generator.  Predicates that callers put
+    on the decoded fields then stay above the generator instead of being
+    pushed into the scan with the parse copied into them.
+    """
     parsed = records.withColumn("_v", V.parse_object(F.col("payload")))
     v = F.col("_v")
     event_time = parse_iso_instant(V.text(v, "$.Date"))
@@ -37,10 +43,8 @@ def classify_records(records: DataFrame) -> DataFrame:
         .when(V.is_absent_or_null(v, "$.IsBot"), "missing_bot")
         .when(~V.is_boolean(v, "$.IsBot"), "bad_bot")
     )
-    return parsed.select(
-        "log_offset", "log_partition", "log_time", "payload",
+    decoded = F.struct(
         reason.alias("reason"),
-        F.col("log_offset").alias("event_seq"),
         event_time.alias("event_time"),
         F.coalesce(V.text(v, "$.Type"), F.lit("")).alias("change_type"),
         V.text(v, "$.Lang").alias("lang"),
@@ -50,6 +54,25 @@ def classify_records(records: DataFrame) -> DataFrame:
         V.boolean(v, "$.IsRevert").alias("is_revert"),
         V.text_or_json(v, F.col("payload"), "$.RevertDetails").alias("revert_details"),
     )
+    return parsed.select(
+        "log_offset", "log_partition", "log_time", "payload",
+        F.col("log_offset").alias("event_seq"), F.inline(F.array(decoded)),
+    )
+
+
+def spread_scan(records: DataFrame) -> DataFrame:
+    """Spread a batch scan that has fewer splits than the cluster has cores.
+
+    A log landed as one unsplittable file would otherwise be decoded by one
+    task.  Large inputs already have far more splits than cores and are left
+    alone, so this never adds a shuffle at scale.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
 
 
 def decode_events(records: DataFrame, where: Column | None = None,
@@ -61,10 +84,25 @@ def decode_events(records: DataFrame, where: Column | None = None,
     carries rows the caller needs.
     """
     extra = ["log_partition", "log_time"] if keep_log_columns else []
-    valid = classify_records(records).where(F.col("reason").isNull())
+    valid = classify_records(spread_scan(records)).where(F.col("reason").isNull())
     if where is not None:
         valid = valid.where(where)
-    return valid.select(*EVENT_COLUMNS, *extra).dropDuplicates(["event_seq"])
+    return drop_copies(valid.select(*EVENT_COLUMNS, *extra))
+
+
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One row per log record.
+
+    Copies of a record share log_offset and are identical, so they decode to
+    identical rows: a distinct over the whole narrow row is exact, and runs
+    as a hash aggregate with map-side combining (dropDuplicates on one key
+    would need a sort-based aggregate for the string columns).  Streams use
+    dropDuplicates on the offset instead, to keep state small.
+    """
+    if rows.isStreaming:
+        key = "event_seq" if "event_seq" in rows.columns else "log_offset"
+        return rows.dropDuplicates([key])
+    return rows.distinct()
 
 
 def decode_wire_events(records: DataFrame) -> DataFrame:
@@ -74,11 +112,10 @@ def decode_wire_events(records: DataFrame) -> DataFrame:
 
 def wire_event_rejects(records: DataFrame) -> DataFrame:
     """Records that cannot become events, one per distinct log_offset, with a reason."""
-    return (
-        classify_records(records)
+    return drop_copies(
+        classify_records(spread_scan(records))
         .where(F.col("reason").isNotNull())
         .select("log_offset", "log_partition", "reason", "payload")
-        .dropDuplicates(["log_offset"])
     )
 
 
