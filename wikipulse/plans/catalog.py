@@ -20,11 +20,14 @@ from wikipulse.operators.dimensions import dimension_keys as _dimension_keys
 from wikipulse.operators.ranges import range_filter as _range_filter
 from wikipulse.operators.ranges import range_tags as _range_tags
 from wikipulse.operators.ranges import sql_in_range, widest_range
+from wikipulse.plans.feed_ingest import run_feed_ingest
 from wikipulse.plans.statistics_build import build_statistics, stored_counts
 from wikipulse.sources import event_log as log
 from wikipulse.sources import storage
 from wikipulse.sources.snapshots import SnapshotStore
-from wikipulse.sources.tables import read_event_log
+from wikipulse.sources import feeds as _feeds
+from wikipulse.sources.languages import with_language_by_label, with_language_by_substring
+from wikipulse.sources.tables import read_event_log, read_feed_frames, read_languages
 
 # Anchor for the statistics: the end of the landed activity span (UTC).
 AS_OF = "2026-11-01T00:00:00Z"
@@ -365,3 +368,151 @@ def top_pages_for_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TOP_PAGES_FOR_USER_TYPE_SQL = _board_sql("pages", "per-userType", USER_TYPE_KEY)
+
+# ---------------------------------------------------------------- feeds
+
+
+FEED_EVENT_SELECT = ("event_seq, feed, event_time, change_type, lang, user_name, is_bot, page_title, "
+                     "is_revert, revert_details")
+EVENT_SELECT = ("event_seq, event_time, change_type, lang, user_name, is_bot, page_title, "
+                "is_revert, revert_details")
+CAP_N = 1000
+
+
+def _frames(spark, tables_dir):
+    return read_feed_frames(spark, table_path(tables_dir, "feed_frames"))
+
+
+def _languages(spark, tables_dir):
+    return read_languages(spark, table_path(tables_dir, "languages"))
+
+
+def _frame_sql(select: str) -> str:
+    return "WITH " + _feeds.FRAMES_SQL + select
+
+
+def message_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames that carry an event message with data."""
+    return _feeds.message_frames(_frames(spark, tables_dir))
+
+
+MESSAGE_FRAMES_SQL = _frame_sql("SELECT event_seq, feed, event, id, data, received_at FROM kept")
+
+
+def frame_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message frames that cannot become events, with the first failing check."""
+    return _feeds.frame_rejects(_frames(spark, tables_dir))
+
+
+FRAME_REJECTS_SQL = _frame_sql("SELECT event_seq, feed, reason FROM fclassified WHERE reason IS NOT NULL")
+
+
+def normalize_recent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid recent-change frames as typed events."""
+    return _feeds.normalize_recent_changes(_frames(spark, tables_dir), _languages(spark, tables_dir))
+
+
+NORMALIZE_RECENT_CHANGES_SQL = _frame_sql(f"SELECT {EVENT_SELECT} FROM fevents WHERE feed = 'recentchange'")
+
+
+def normalize_page_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid page-create frames as typed events, with revert defaults and no change type."""
+    return _feeds.normalize_page_creates(_frames(spark, tables_dir), _languages(spark, tables_dir))
+
+
+NORMALIZE_PAGE_CREATES_SQL = _frame_sql(f"SELECT {EVENT_SELECT} FROM fevents WHERE feed = 'page-create'")
+
+
+def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both normalized feeds as one event set, duplicates kept."""
+    frames, langs = _frames(spark, tables_dir), _languages(spark, tables_dir)
+    return _feeds.union_feeds(_feeds.normalize_recent_changes(frames, langs),
+                              _feeds.normalize_page_creates(frames, langs))
+
+
+UNION_FEEDS_SQL = _frame_sql(f"SELECT {FEED_EVENT_SELECT} FROM fevents")
+
+
+def _hosts(spark, tables_dir):
+    return _feeds.classify_frames(_frames(spark, tables_dir)).where(F.col("has_uri")).select("event_seq", "host")
+
+
+def language_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each frame's language from the first label of its URI host."""
+    return with_language_by_label(_hosts(spark, tables_dir), _languages(spark, tables_dir))
+
+
+LANGUAGE_BY_LABEL_SQL = _frame_sql("""
+SELECT c.event_seq, c.host, coalesce(l.name, 'English') AS lang
+FROM fclassified c LEFT JOIN languages l ON l.code = split_part(c.host, '.', 1) WHERE c.has_uri
+""")
+
+
+def language_by_substring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each frame's language by the original producer's first-code-anywhere rule."""
+    return with_language_by_substring(_hosts(spark, tables_dir), _languages(spark, tables_dir))
+
+
+LANGUAGE_BY_SUBSTRING_SQL = _frame_sql("""
+SELECT c.event_seq, c.host,
+       coalesce((SELECT l.name FROM languages l WHERE contains(c.host, l.code) ORDER BY l.priority LIMIT 1),
+                'English') AS lang
+FROM fclassified c WHERE c.has_uri
+""")
+
+
+def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest job (quarantine, events table, gzip log); return the accepted events."""
+    ensure_work_root(spark)
+    out = run_feed_ingest(spark, _frames(spark, tables_dir), _languages(spark, tables_dir),
+                          storage.new_folder(spark, "feed-ingest"))
+    return out["events"]
+
+
+FEED_INGEST_SQL = UNION_FEEDS_SQL
+
+
+def cap_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 1000 valid events of each feed in landing order."""
+    return _feeds.cap_per_feed(_feeds.feed_ingest_events(_frames(spark, tables_dir), _languages(spark, tables_dir)),
+                               CAP_N)
+
+
+CAP_PER_FEED_SQL = _frame_sql(f"""
+SELECT {FEED_EVENT_SELECT} FROM fevents
+QUALIFY row_number() OVER (PARTITION BY feed ORDER BY event_seq) <= {CAP_N}
+""")
+
+
+def _feed_events_with_host(spark, tables_dir):
+    return _feeds.valid_feed_events(_feeds.classify_frames(_frames(spark, tables_dir)),
+                                    _languages(spark, tables_dir), keep_host=True)
+
+
+_PAIRS_SQL = """
+, pc AS (SELECT * FROM fevents WHERE feed = 'page-create'),
+rc AS (SELECT * FROM fevents WHERE feed = 'recentchange' AND change_type = 'new'),
+pairs AS (
+  SELECT pc.event_seq AS pc_seq, rc.event_seq AS rc_seq, pc.host, pc.page_title, pc.event_time
+  FROM pc JOIN rc ON pc.host = rc.host AND pc.user_name = rc.user_name AND pc.event_time = rc.event_time
+   AND pc.page_title = replace(rc.page_title, ' ', '_'))
+"""
+
+
+def cross_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page creation seen on both feeds, paired with its counterpart."""
+    return _feeds.cross_feed_duplicates(_feed_events_with_host(spark, tables_dir))
+
+
+CROSS_FEED_DUPLICATES_SQL = _frame_sql(_PAIRS_SQL + "SELECT * FROM pairs")
+
+
+def creations_missing_from_recent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page creations on the page-create feed with no matching recent-change creation."""
+    return _feeds.creations_missing_from_recent_changes(_feed_events_with_host(spark, tables_dir))
+
+
+CREATIONS_MISSING_FROM_RECENT_CHANGES_SQL = _frame_sql(_PAIRS_SQL + """
+SELECT event_seq, host, page_title, user_name, event_time FROM pc
+WHERE event_seq NOT IN (SELECT pc_seq FROM pairs)
+""")
