@@ -15,7 +15,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.operators import answers, ranking, statistics
+from wikipulse.operators import activity, answers, ranking, statistics
 from wikipulse.operators.dimensions import dimension_keys as _dimension_keys
 from wikipulse.operators.ranges import range_filter as _range_filter
 from wikipulse.operators.ranges import range_tags as _range_tags
@@ -516,3 +516,226 @@ CREATIONS_MISSING_FROM_RECENT_CHANGES_SQL = _frame_sql(_PAIRS_SQL + """
 SELECT event_seq, host, page_title, user_name, event_time FROM pc
 WHERE event_seq NOT IN (SELECT pc_seq FROM pairs)
 """)
+
+# ---------------------------------------------------------------- activity analytics
+
+ROLLUP_TIME = "week"
+SERIES_START, SERIES_END = "2026-10-02T00:00:00Z", "2026-11-01T00:00:00Z"
+
+
+def _all_events(spark, tables_dir, keep_log_columns=False):
+    return log.decode_events(_records(spark, tables_dir), keep_log_columns=keep_log_columns)
+
+
+def _ev_sql(select: str) -> str:
+    return "WITH " + log.DECODED_EVENTS_SQL + select
+
+
+def _ranged_sql(select: str, as_of=AS_OF, mode=MODE) -> str:
+    return _stat_sql(select, as_of, mode)
+
+
+def distinct_editors_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, distinct editors and distinct bot editors per range and language."""
+    return activity.distinct_editors_per_language(_windowed_events(spark, tables_dir), AS_OF, MODE)
+
+
+DISTINCT_EDITORS_PER_LANGUAGE_SQL = _ranged_sql("""
+SELECT time_range, lang, count(*)::BIGINT AS events, count(DISTINCT user_name)::BIGINT AS editors,
+       count(DISTINCT user_name) FILTER (WHERE is_bot)::BIGINT AS bot_editors
+FROM ranged WHERE lang IS NOT NULL GROUP BY time_range, lang
+""")
+
+
+def approx_distinct_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct editors per range and language, from mergeable sketches."""
+    return activity.approx_distinct_editors(_windowed_events(spark, tables_dir), AS_OF, MODE)
+
+
+def approx_heavy_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages drawing at least one percent of a range's events."""
+    return activity.heavy_pages(_windowed_events(spark, tables_dir), AS_OF, MODE, 0.01)
+
+
+APPROX_HEAVY_PAGES_SQL = _ranged_sql("""
+, totals AS (SELECT time_range, count(*) AS n FROM ranged GROUP BY time_range)
+SELECT r.time_range, r.page_title, count(*)::BIGINT AS est_events
+FROM ranged r JOIN totals t USING (time_range) WHERE r.page_title IS NOT NULL
+GROUP BY r.time_range, r.page_title, t.n HAVING count(*) >= 0.01 * t.n
+""")
+
+
+def edits_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of events per user, per language, over the trailing month."""
+    return activity.edits_per_user_quantiles(_windowed_events(spark, tables_dir, AS_OF, "trailing"), AS_OF)
+
+
+def language_user_type_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, creations and modifications per range, language and bot flag."""
+    return activity.language_user_type_cross(_windowed_events(spark, tables_dir), AS_OF, MODE)
+
+
+LANGUAGE_USER_TYPE_CROSS_SQL = _ranged_sql("""
+SELECT time_range, lang, is_bot, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE change_type = 'new')::BIGINT AS pages_created,
+       count(*) FILTER (WHERE change_type = 'edit')::BIGINT AS pages_modified
+FROM ranged WHERE lang IS NOT NULL GROUP BY time_range, lang, is_bot
+""")
+
+
+def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event counts for the trailing week rolled up from language, user type and change type to a total."""
+    return activity.activity_rollup(_windowed_events(spark, tables_dir), ROLLUP_TIME, AS_OF, MODE)
+
+
+ACTIVITY_ROLLUP_SQL = _ev_sql(f"""
+, r AS (SELECT * FROM events WHERE {sql_in_range(ROLLUP_TIME, AS_OF, MODE)})
+SELECT (CASE grouping(lang, is_bot, change_type) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END)::INTEGER
+         AS level, lang, is_bot, change_type, count(*)::BIGINT AS events
+FROM r GROUP BY ROLLUP (lang, is_bot, change_type)
+""")
+
+
+def revert_rate_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of page-create events that are reverts, per language, over the whole log."""
+    return activity.revert_rate_per_language(_all_events(spark, tables_dir))
+
+
+REVERT_RATE_PER_LANGUAGE_SQL = _ev_sql("""
+SELECT lang, count(*)::BIGINT AS creates, count(*) FILTER (WHERE is_revert)::BIGINT AS reverts,
+       (count(*) FILTER (WHERE is_revert))::DOUBLE / count(*)::DOUBLE AS rate
+FROM events WHERE is_revert IS NOT NULL AND lang IS NOT NULL GROUP BY lang
+""")
+
+
+def weekly_share_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in each language's share of creations between the trailing week and the week before."""
+    return activity.weekly_share_change(_all_events(spark, tables_dir), AS_OF)
+
+
+_PREV_AS_OF = "2026-10-25T00:00:00Z"
+WEEKLY_SHARE_CHANGE_SQL = _ev_sql(f"""
+, c AS (SELECT lang, {sql_in_range('week', AS_OF, 'trailing')} AS now,
+               {sql_in_range('week', _PREV_AS_OF, 'trailing')} AS prev
+        FROM events WHERE change_type = 'new'),
+t AS (SELECT count(*) FILTER (WHERE now) AS tn, count(*) FILTER (WHERE prev) AS tp FROM c),
+l AS (SELECT lang, count(*) FILTER (WHERE now) AS n, count(*) FILTER (WHERE prev) AS p
+      FROM c WHERE lang IS NOT NULL AND (now OR prev) GROUP BY lang)
+SELECT lang, pct_now, pct_prev, pct_now - pct_prev AS change FROM (
+  SELECT lang, CASE WHEN tn > 0 THEN n::DOUBLE * 100.0 / tn::DOUBLE ELSE 0.0 END AS pct_now,
+               CASE WHEN tp > 0 THEN p::DOUBLE * 100.0 / tp::DOUBLE ELSE 0.0 END AS pct_prev
+  FROM l, t)
+""")
+
+
+def user_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: first and last activity, events, language wikis and latest bot flag."""
+    return activity.user_first_last_seen(_all_events(spark, tables_dir))
+
+
+USER_FIRST_LAST_SEEN_SQL = _ev_sql("""
+SELECT user_name, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*)::BIGINT AS events,
+       count(DISTINCT lang)::BIGINT AS languages, arg_max(is_bot, event_seq) AS last_is_bot
+FROM events GROUP BY user_name
+""")
+
+
+def creation_to_first_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from each page creation to the first edit of the same page and language within a week."""
+    return activity.creation_to_first_edit(_all_events(spark, tables_dir))
+
+
+CREATION_TO_FIRST_EDIT_SQL = _ev_sql("""
+, cr AS (SELECT * FROM events WHERE change_type = 'new' AND lang IS NOT NULL AND page_title IS NOT NULL),
+ed AS (SELECT lang, page_title, event_time FROM events WHERE change_type = 'edit'),
+m AS (SELECT cr.event_seq, min(ed.event_time) AS first_edit_at FROM cr JOIN ed
+        ON ed.lang = cr.lang AND ed.page_title = cr.page_title
+       AND ed.event_time > cr.event_time AND ed.event_time <= cr.event_time + INTERVAL 7 DAY
+      GROUP BY cr.event_seq)
+SELECT cr.event_seq, cr.lang, cr.page_title, cr.event_time AS created_at, m.first_edit_at,
+       (epoch_us(m.first_edit_at) - epoch_us(cr.event_time))::DOUBLE / 60000000.0 AS minutes
+FROM cr LEFT JOIN m USING (event_seq)
+""")
+
+
+def late_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late events reach the log, per UTC hour of arrival."""
+    return activity.late_event_lag(_all_events(spark, tables_dir, keep_log_columns=True))
+
+
+LATE_EVENT_LAG_SQL = _ev_sql("""
+, l AS (SELECT date_trunc('hour', log_time) AS hour_start,
+               epoch_us(log_time) - epoch_us(event_time) AS lag FROM events)
+SELECT hour_start, count(*)::BIGINT AS events, count(*) FILTER (WHERE lag > 3600000000)::BIGINT AS late_1h,
+       count(*) FILTER (WHERE lag > 86400000000)::BIGINT AS late_1d, count(*) FILTER (WHERE lag < 0)::BIGINT AS ahead,
+       max(lag)::DOUBLE / 1000000.0 AS max_lag_s
+FROM l GROUP BY hour_start
+""")
+
+
+def trailing_day_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing-day creations and modifications per language for each daily anchor of the span."""
+    return activity.trailing_day_series(_all_events(spark, tables_dir), SERIES_START, SERIES_END)
+
+
+TRAILING_DAY_SERIES_SQL = _ev_sql("""
+, anchors AS (SELECT unnest(generate_series(TIMESTAMP '2026-10-02 00:00:00', TIMESTAMP '2026-11-01 00:00:00',
+                                             INTERVAL 1 DAY)) AS anchor)
+SELECT a.anchor, e.lang,
+       count(*) FILTER (WHERE e.change_type = 'new')::BIGINT AS pages_created,
+       count(*) FILTER (WHERE e.change_type = 'edit')::BIGINT AS pages_modified
+FROM anchors a JOIN events e ON e.event_time > a.anchor - INTERVAL 24 HOUR AND e.event_time <= a.anchor
+WHERE e.lang IS NOT NULL AND e.change_type IN ('new', 'edit')
+GROUP BY a.anchor, e.lang
+""")
+
+
+def page_edit_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page-hours whose activity jumps far above the page's level of the previous day."""
+    return activity.page_edit_bursts(_all_events(spark, tables_dir))
+
+
+PAGE_EDIT_BURSTS_SQL = _ev_sql("""
+, h AS (SELECT page_title, date_trunc('hour', event_time) AS hour_start, count(*) AS events
+        FROM events WHERE page_title IS NOT NULL GROUP BY ALL),
+b AS (SELECT h.*, coalesce((SELECT sum(p.events) FROM h p WHERE p.page_title = h.page_title
+          AND p.hour_start >= h.hour_start - INTERVAL 24 HOUR AND p.hour_start < h.hour_start), 0)::DOUBLE / 24.0
+          AS baseline FROM h)
+SELECT page_title, hour_start, events::BIGINT AS events, baseline FROM b
+WHERE events >= 10 AND events >= 5 * baseline
+""")
+
+
+def editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's activity sessions, split by gaps of more than 30 minutes."""
+    return activity.editor_sessions(_all_events(spark, tables_dir))
+
+
+EDITOR_SESSIONS_SQL = _ev_sql("""
+, g AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time) IS NULL
+                         OR event_time - lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time)
+                            > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session FROM events),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_name ORDER BY event_time
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_name, min(event_time) AS session_start, max(event_time) AS session_last, count(*)::BIGINT AS events,
+       count(DISTINCT page_title)::BIGINT AS pages, count(*) FILTER (WHERE is_bot)::BIGINT AS bot_events
+FROM s GROUP BY user_name, sid
+""")
+
+
+def log_partition_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays, offset gaps and time disorder per partition of the landed log."""
+    return activity.log_partition_health(_records(spark, tables_dir))
+
+
+LOG_PARTITION_HEALTH_SQL = """
+WITH recs AS (SELECT DISTINCT log_partition, log_offset, log_time FROM event_log),
+o AS (SELECT *, log_time < lag(log_time) OVER (PARTITION BY log_partition ORDER BY log_offset) AS ooo FROM recs),
+r AS (SELECT log_partition, count(*) AS rows FROM event_log GROUP BY log_partition)
+SELECT o.log_partition, r.rows::BIGINT AS rows, count(*)::BIGINT AS records, (r.rows - count(*))::BIGINT AS replayed,
+       min(log_offset) AS min_offset, max(log_offset) AS max_offset,
+       (max(log_offset) - min(log_offset) + 1 - count(*))::BIGINT AS gaps,
+       timezone('UTC', min(log_time)) AS first_log_time, timezone('UTC', max(log_time)) AS last_log_time,
+       count(*) FILTER (WHERE ooo)::BIGINT AS out_of_order
+FROM o JOIN r USING (log_partition) GROUP BY o.log_partition, r.rows
+"""
