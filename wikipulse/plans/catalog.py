@@ -15,19 +15,20 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.operators import activity, answers, ranking, statistics
+from wikipulse.operators import accounting, activity, answers, documents, ranking, statistics
 from wikipulse.operators.dimensions import dimension_keys as _dimension_keys
 from wikipulse.operators.ranges import range_filter as _range_filter
 from wikipulse.operators.ranges import range_tags as _range_tags
 from wikipulse.operators.ranges import sql_in_range, widest_range
 from wikipulse.plans.feed_ingest import run_feed_ingest
-from wikipulse.plans.statistics_build import build_statistics, stored_counts
+from wikipulse.plans.statistics_build import build_statistics, publish_statistics, stored_counts
 from wikipulse.sources import event_log as log
+from wikipulse.sources import requests, sinks
 from wikipulse.sources import storage
 from wikipulse.sources.snapshots import SnapshotStore
 from wikipulse.sources import feeds as _feeds
 from wikipulse.sources.languages import with_language_by_label, with_language_by_substring
-from wikipulse.sources.tables import read_event_log, read_feed_frames, read_languages
+from wikipulse.sources.tables import read_api_requests, read_event_log, read_feed_frames, read_languages
 
 # Anchor for the statistics: the end of the landed activity span (UTC).
 AS_OF = "2026-11-01T00:00:00Z"
@@ -739,3 +740,122 @@ SELECT o.log_partition, r.rows::BIGINT AS rows, count(*)::BIGINT AS records, (r.
        count(*) FILTER (WHERE ooo)::BIGINT AS out_of_order
 FROM o JOIN r USING (log_partition) GROUP BY o.log_partition, r.rows
 """
+
+# ---------------------------------------------------------------- documents, encoders and the log
+
+
+def encode_wire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded events encoded back into wire JSON payloads."""
+    return sinks.encode_wire_events(_all_events(spark, tables_dir))
+
+
+def encode_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and page tallies as JSON documents with UpperCamelCase names."""
+    ev = _windowed_events(spark, tables_dir)
+    return sinks.encode_tallies(statistics.user_tally_table(ev, AS_OF, MODE),
+                                statistics.page_tally_table(ev, AS_OF, MODE))
+
+
+def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the encoded events to a fresh gzip log folder and read the folder back."""
+    ensure_work_root(spark)
+    folder = storage.new_folder(spark, "published-log")
+    sinks.publish_payloads(sinks.encode_wire_events(_all_events(spark, tables_dir)), folder)
+    return sinks.read_published(spark, folder)
+
+
+def share_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every percentage answer as one JSON object of key to share."""
+    return documents.share_documents(statistics.count_table(_counted_events(spark, tables_dir), AS_OF, MODE))
+
+
+def leaderboard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leaderboard as one JSON array in rank order."""
+    ev = _windowed_events(spark, tables_dir)
+    return documents.leaderboard_documents(ranking.top_users(statistics.user_tally_table(ev, AS_OF, MODE)),
+                                           ranking.top_pages(statistics.page_tally_table(ev, AS_OF, MODE)))
+
+
+# ---------------------------------------------------------------- accounting
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed record and frame by outcome: accepted, dropped, duplicate or a reject reason."""
+    return accounting.reject_summary(_records(spark, tables_dir), _frames(spark, tables_dir),
+                                     _languages(spark, tables_dir))
+
+
+REJECT_SUMMARY_SQL = "WITH " + log.DECODED_EVENTS_SQL + ", " + _feeds.FRAMES_SQL + """
+SELECT 'event_log' AS source, coalesce(reason, 'accepted') AS outcome, count(*)::BIGINT AS records
+FROM classified GROUP BY ALL
+UNION ALL
+SELECT 'event_log', 'duplicate', ((SELECT count(*) FROM event_log) - (SELECT count(*) FROM records))::BIGINT
+WHERE (SELECT count(*) FROM event_log) > (SELECT count(*) FROM records)
+UNION ALL
+SELECT feed, 'dropped', count(*)::BIGINT FROM feed_frames
+WHERE NOT (event = 'message' AND length(data) > 1) OR event IS NULL OR data IS NULL GROUP BY feed
+UNION ALL
+SELECT feed, coalesce(reason, 'accepted'), count(*)::BIGINT FROM fclassified GROUP BY ALL
+"""
+
+
+def api_request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged requests that cannot be answered, with the first reason."""
+    return requests.request_rejects(read_api_requests(spark, table_path(tables_dir, "api_requests")))
+
+
+_REQUESTS_SQL = r"""
+WITH reqs AS (SELECT DISTINCT * FROM api_requests),
+c AS (SELECT *, list_filter(string_split(regexp_replace(regexp_replace(path, '\?.*$', ''), '/$', ''), '/'),
+                            lambda x: x <> '') AS s FROM reqs),
+p AS (SELECT request_id, timezone('UTC', requested_at) AS requested_at, client,
+             CASE WHEN path IS NOT NULL THEN '/' || array_to_string(s, '/') END AS path,
+             len(s) AS n, s[2] AS time, s[3] AS filter,
+             CASE WHEN len(s) = 4 THEN s[4] WHEN len(s) = 5 THEN s[5] END AS metric,
+             CASE WHEN len(s) = 5 THEN url_decode(replace(s[4], '+', ' ')) END AS key,
+             CASE WHEN path IS NULL THEN 'null_path'
+                  WHEN coalesce(s[1], '') <> 'api.wikiStats' THEN 'bad_prefix'
+                  WHEN len(s) NOT IN (4, 5) THEN 'bad_shape'
+                  WHEN s[2] NOT IN ('hour', 'day', 'week', 'month') THEN 'bad_time'
+                  WHEN s[3] NOT IN ('per-language', 'per-userType') THEN 'bad_filter'
+                  WHEN NOT ((len(s) = 4 AND s[4] IN ('countPagesCreated', 'countPagesModified'))
+                         OR (len(s) = 5 AND s[5] IN ('mostActiveUsers', 'mostActivePages'))) THEN 'bad_metric'
+             END AS reason
+      FROM c)
+"""
+
+API_REQUEST_REJECTS_SQL = _REQUESTS_SQL + "SELECT request_id, path, reason FROM p WHERE reason IS NOT NULL"
+
+
+def api_route_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each valid route was requested, by how many clients, and when."""
+    return requests.route_usage(read_api_requests(spark, table_path(tables_dir, "api_requests")))
+
+
+API_ROUTE_USAGE_SQL = _REQUESTS_SQL + """
+SELECT time, filter, metric, count(DISTINCT request_id)::BIGINT AS requests, count(DISTINCT client)::BIGINT AS clients,
+       count(DISTINCT key)::BIGINT AS keys, min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM p WHERE reason IS NULL GROUP BY time, filter, metric
+"""
+
+
+def api_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged request answered from the statistics for the anchor."""
+    ev = _windowed_events(spark, tables_dir)
+    counts = statistics.count_table(ev, AS_OF, MODE)
+    return requests.answer_requests(read_api_requests(spark, table_path(tables_dir, "api_requests")), counts,
+                                    ranking.top_users(statistics.user_tally_table(ev, AS_OF, MODE)),
+                                    ranking.top_pages(statistics.page_tally_table(ev, AS_OF, MODE)))
+
+
+def frames_to_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End to end: frames to events (quarantine, gzip log), then all statistics stored; the counts table."""
+    ensure_work_root(spark)
+    out = run_feed_ingest(spark, _frames(spark, tables_dir), _languages(spark, tables_dir),
+                          storage.new_folder(spark, "frames-ingest"))
+    tables = publish_statistics(spark, out["events"], _store_root(spark) + "-frames", AS_OF, MODE)
+    return stored_counts(tables)
+
+
+FRAMES_TO_STATISTICS_SQL = "WITH " + _feeds.FRAMES_SQL + ", events AS (SELECT * FROM fevents)" + \
+    statistics.sql_statistics_ctes(AS_OF, MODE) + "SELECT * FROM counts"

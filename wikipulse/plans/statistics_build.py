@@ -64,3 +64,17 @@ def build_statistics(spark: SparkSession, records: DataFrame, store_root: str, a
 
 def stored_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return tables["counts"].select(*COUNT_COLUMNS)
+
+
+def publish_statistics(spark: SparkSession, events: DataFrame, store_root: str, as_of,
+                       mode: str = "trailing") -> dict[str, DataFrame]:
+    """Compute and store the three statistics tables from typed events; return them read back."""
+    check_mode(mode)
+    events = events.where(widest_range(F.col("event_time"), as_of, mode))
+    store = SnapshotStore(spark, store_root)
+    store.publish(as_of, mode, {
+        "counts": count_table(events, as_of, mode),
+        "users": user_tally_table(events, as_of, mode, with_last_seq=True),
+        "pages": page_tally_table(events, as_of, mode),
+    })
+    return {name: store.read(as_of, mode, name) for name in ("counts", "users", "pages")}
