@@ -28,6 +28,11 @@ from wikipulse.sources import storage
 from wikipulse.sources.snapshots import SnapshotStore
 from wikipulse.sources import feeds as _feeds
 from wikipulse.sources.languages import with_language_by_label, with_language_by_substring
+from wikipulse.streaming.changes import read_latest
+from wikipulse.streaming.statistics import (
+    StatisticsStream, read_live_buckets, run_live_buckets, run_window_counts,
+)
+from wikipulse.streaming.statistics import watermarked_hourly_counts as watermarked_hourly_counts_job
 from wikipulse.sources.tables import read_api_requests, read_event_log, read_feed_frames, read_languages
 
 # Anchor for the statistics: the end of the landed activity span (UTC).
@@ -859,3 +864,111 @@ def frames_to_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FRAMES_TO_STATISTICS_SQL = "WITH " + _feeds.FRAMES_SQL + ", events AS (SELECT * FROM fevents)" + \
     statistics.sql_statistics_ctes(AS_OF, MODE) + "SELECT * FROM counts"
+
+# ---------------------------------------------------------------- streaming
+
+
+def _log_stream(spark, tables_dir):
+    # A file stream needs a folder or a glob; the bracket matches the table's single file.
+    return read_event_log(spark, os.path.join(tables_dir, "event_log[.]parquet"), streaming=True)
+
+
+def _stream_stats(spark, tables_dir, parts) -> StatisticsStream:
+    ensure_work_root(spark)
+    job = StatisticsStream(spark, storage.new_folder(spark, "statistics-stream"), AS_OF, MODE)
+    job.run(_log_stream(spark, tables_dir), parts)
+    return job
+
+
+def running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creation and modification counts kept current from the log read as a stream; the final snapshot."""
+    return _stream_stats(spark, tables_dir, ("counts",)).counts()
+
+
+RUNNING_COUNTS_SQL = STATISTICS_BUILD_SQL
+
+
+def running_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full user tallies kept current from the stream, ranked on read: the top five per group."""
+    return _stream_stats(spark, tables_dir, ("users",)).leaderboard("users", 5)
+
+
+RUNNING_LEADERBOARDS_SQL = _stat_sql("""
+SELECT time_range, dimension, dim_key, rank::INTEGER AS rank, user_name AS entity, is_bot, num_commits AS score FROM (
+  SELECT *, row_number() OVER (PARTITION BY time_range, dimension, dim_key
+                               ORDER BY num_commits DESC, user_name ASC) AS rank
+  FROM user_tallies) WHERE rank <= 5
+""")
+
+
+def statistics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 48 results kept current from the stream, with quarantine; the final counts snapshot."""
+    return _stream_stats(spark, tables_dir, ("counts", "users", "pages", "rejects")).counts()
+
+
+STATISTICS_STREAM_SQL = STATISTICS_BUILD_SQL
+
+
+def statistics_live_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute activity buckets per group, kept from the stream without a fixed anchor."""
+    ensure_work_root(spark)
+    folder = storage.new_folder(spark, "live-buckets")
+    run_live_buckets(spark, _log_stream(spark, tables_dir), folder)
+    return read_live_buckets(spark, folder, "counts").select(
+        "bucket_end", "dimension", "dim_key", "events", "pages_created", "pages_modified", "max_event_seq")
+
+
+STATISTICS_LIVE_BUCKETS_SQL = "WITH " + log.DECODED_EVENTS_SQL + """
+, b AS (SELECT *, to_timestamp(ceil(epoch_us(event_time) / 60000000.0) * 60) AS be FROM events),
+g AS (SELECT *, 'all' AS dimension, '' AS dim_key FROM b
+      UNION ALL SELECT *, 'per-language', lang FROM b WHERE lang IS NOT NULL
+      UNION ALL SELECT *, 'per-userType', CASE WHEN is_bot THEN 'true' ELSE 'false' END FROM b)
+SELECT timezone('UTC', be) AS bucket_end, dimension, dim_key, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE change_type = 'new')::BIGINT AS pages_created,
+       count(*) FILTER (WHERE change_type = 'edit')::BIGINT AS pages_modified, max(event_seq) AS max_event_seq
+FROM g GROUP BY ALL
+"""
+
+
+def hourly_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, creations and edits per language in hourly event-time windows, from the stream."""
+    ensure_work_root(spark)
+    folder = storage.new_folder(spark, "hourly-windows")
+    run_window_counts(_log_stream(spark, tables_dir), folder, "hourly")
+    return read_latest(spark, folder, ["window_start", "lang"]).select(
+        "window_start", "lang", "events", "pages_created", "pages_modified")
+
+
+HOURLY_ACTIVITY_WINDOWS_SQL = "WITH " + log.DECODED_EVENTS_SQL + """
+SELECT date_trunc('hour', event_time) AS window_start, lang, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE change_type = 'new')::BIGINT AS pages_created,
+       count(*) FILTER (WHERE change_type = 'edit')::BIGINT AS pages_modified
+FROM events WHERE lang IS NOT NULL GROUP BY ALL
+"""
+
+
+def sliding_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bot and human activity in one-hour windows sliding every ten minutes, from the stream."""
+    ensure_work_root(spark)
+    folder = storage.new_folder(spark, "sliding-windows")
+    run_window_counts(_log_stream(spark, tables_dir), folder, "sliding")
+    return read_latest(spark, folder, ["window_start", "is_bot"]).select(
+        "window_start", "is_bot", "events", "pages_created", "pages_modified")
+
+
+SLIDING_ACTIVITY_WINDOWS_SQL = "WITH " + log.DECODED_EVENTS_SQL + """
+, s AS (SELECT e.*, unnest(generate_series(0, 5)) AS k,
+               time_bucket(INTERVAL 10 MINUTE, e.event_time) AS b FROM events e)
+SELECT b - k * INTERVAL 10 MINUTE AS window_start, is_bot, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE change_type = 'new')::BIGINT AS pages_created,
+       count(*) FILTER (WHERE change_type = 'edit')::BIGINT AS pages_modified
+FROM s GROUP BY ALL
+"""
+
+
+def watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly creations and edits per language, final once the watermark closes each hour."""
+    ensure_work_root(spark)
+    folder = storage.new_folder(spark, "watermarked-hourly")
+    watermarked_hourly_counts_job(_log_stream(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/out")
