@@ -28,7 +28,9 @@ from wikipulse.sources import storage
 from wikipulse.sources.snapshots import SnapshotStore
 from wikipulse.sources import feeds as _feeds
 from wikipulse.sources.languages import with_language_by_label, with_language_by_substring
+from wikipulse.plans.snapshot_merge import merge_slice, publish_base
 from wikipulse.streaming.changes import read_latest
+from wikipulse.streaming.feeds import read_stream_events, run_feed_ingest_stream
 from wikipulse.streaming.statistics import (
     StatisticsStream, read_live_buckets, run_live_buckets, run_window_counts,
 )
@@ -972,3 +974,31 @@ def watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = storage.new_folder(spark, "watermarked-hourly")
     watermarked_hourly_counts_job(_log_stream(spark, tables_dir), folder)
     return spark.read.parquet(f"{folder}/out")
+
+
+def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames read as a stream into events, quarantine and a gzip log, each exactly once; the events."""
+    ensure_work_root(spark)
+    folder = storage.new_folder(spark, "feed-ingest-stream")
+    frames = read_feed_frames(spark, os.path.join(tables_dir, "feed_frames[.]parquet"), streaming=True)
+    run_feed_ingest_stream(spark, frames, _languages(spark, tables_dir), folder)
+    return read_stream_events(spark, folder)
+
+
+FEED_INGEST_STREAM_SQL = UNION_FEEDS_SQL
+
+
+def statistics_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots of the log's first half per partition, then the rest merged in; the merged counts."""
+    ensure_work_root(spark)
+    records = _records(spark, tables_dir)
+    bounds = records.groupBy("log_partition").agg(
+        ((F.min("log_offset") + F.max("log_offset")) / 2).cast("long").alias("_cut"))
+    cut = records.join(F.broadcast(bounds), "log_partition")
+    store = SnapshotStore(spark, storage.new_folder(spark, "snapshot-merge"))
+    publish_base(spark, store, cut.where(F.col("log_offset") < F.col("_cut")).drop("_cut"), AS_OF, MODE)
+    merged = merge_slice(spark, store, cut.where(F.col("log_offset") >= F.col("_cut")).drop("_cut"), AS_OF, MODE)
+    return merged["counts"].select(*statistics.COUNT_COLUMNS)
+
+
+STATISTICS_SNAPSHOT_MERGE_SQL = STATISTICS_BUILD_SQL
