@@ -15,7 +15,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.operators import accounting, activity, answers, documents, ranking, statistics
+from wikipulse.operators import (
+    accounting, activity, answers, bot_classifier, components, documents, ranking, statistics,
+)
 from wikipulse.operators.dimensions import dimension_keys as _dimension_keys
 from wikipulse.operators.ranges import range_filter as _range_filter
 from wikipulse.operators.ranges import range_tags as _range_tags
@@ -1002,3 +1004,16 @@ def statistics_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 STATISTICS_SNAPSHOT_MERGE_SQL = STATISTICS_BUILD_SQL
+
+
+def editor_page_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages grouped into communities connected by shared human editors."""
+    ensure_work_root(spark)
+    return components.connected_pages(spark, components.editor_page_edges(_all_events(spark, tables_dir)))
+
+
+def bot_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bot probability per active user from activity alone, with a stored model and held-out AUC."""
+    ensure_work_root(spark)
+    scores, _ = bot_classifier.train_and_score(bot_classifier.user_features(_all_events(spark, tables_dir)))
+    return scores
