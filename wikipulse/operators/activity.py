@@ -71,7 +71,8 @@ def approx_editor_sketches(events: DataFrame, as_of, mode: str = "trailing", lg_
     wide = ev.groupBy("lang").agg(*[
         agg for r in RANGES for agg in (
             F.count_if(flags[r]).alias(f"e_{r}"),
-            F.hll_sketch_agg(F.when(flags[r], F.col("user_name")), lg_k).alias(f"s_{r}"),
+            # The sketch library skips empty strings, and '' is a user here: prefix every name.
+            F.hll_sketch_agg(F.when(flags[r], F.concat(F.lit("u:"), F.col("user_name"))), lg_k).alias(f"s_{r}"),
         )
     ])
     long = _unpivot(wide, ["lang"], {"events": "e", "sketch": "s"})
