@@ -32,6 +32,7 @@ from wikipulse.sources import feeds as _feeds
 from wikipulse.sources.languages import with_language_by_label, with_language_by_substring
 from wikipulse.plans.snapshot_merge import merge_slice, publish_base
 from wikipulse.streaming.changes import read_latest
+from wikipulse.streaming.dedup import run_redelivery_dedup
 from wikipulse.streaming.feeds import read_stream_events, run_feed_ingest_stream
 from wikipulse.streaming.statistics import (
     StatisticsStream, read_live_buckets, run_live_buckets, run_window_counts,
@@ -1017,3 +1018,11 @@ def bot_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_work_root(spark)
     scores, _ = bot_classifier.train_and_score(bot_classifier.user_features(_all_events(spark, tables_dir)))
     return scores
+
+
+def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log stream without records landed twice or retried within ten minutes."""
+    ensure_work_root(spark)
+    folder = storage.new_folder(spark, "redelivery-dedup")
+    run_redelivery_dedup(_log_stream(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/out")
