@@ -12,11 +12,11 @@ from wikipulse.streaming.dedup import keep_first_per_horizon, run_redelivery_ded
 
 def test_greedy_rule_on_made_up_rows():
     # Made-up rows: times in minutes for one payload.
-    minutes = [0, 5, 10, 11, 20, 21, 21]
+    minutes = [0, 5, 10, 11, 20, 21, 21, 22]
     rows = pd.DataFrame({"log_offset": range(len(minutes)), "_t": [m * 60_000_000 for m in minutes]})
     kept, last = keep_first_per_horizon(rows, None)
-    assert kept["log_offset"].tolist() == [0, 3, 5]
-    assert last == 21 * 60_000_000
+    assert kept["log_offset"].tolist() == [0, 3, 7]
+    assert last == 22 * 60_000_000
 
 
 def test_stream_equals_greedy_over_the_log(spark, data_dir):
