@@ -723,10 +723,10 @@ def editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 EDITOR_SESSIONS_SQL = _ev_sql("""
-, g AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time) IS NULL
-                         OR event_time - lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time)
+, g AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time, event_seq) IS NULL
+                         OR event_time - lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time, event_seq)
                             > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session FROM events),
-s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_name ORDER BY event_time
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_name ORDER BY event_time, event_seq
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT user_name, min(event_time) AS session_start, max(event_time) AS session_last, count(*)::BIGINT AS events,
        count(DISTINCT page_title)::BIGINT AS pages, count(*) FILTER (WHERE is_bot)::BIGINT AS bot_events
