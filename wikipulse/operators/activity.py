@@ -183,9 +183,8 @@ def user_first_last_seen(events: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("lang").alias("languages"),
-        F.max(F.struct("event_seq", "is_bot")).alias("_last"),
-    ).select("user_name", "first_seen", "last_seen", "events", "languages",
-             F.col("_last.is_bot").alias("last_is_bot"))
+        F.max_by("is_bot", "event_seq").alias("last_is_bot"),
+    )
 
 
 def late_event_lag(events_with_log_time: DataFrame) -> DataFrame:

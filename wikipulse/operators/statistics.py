@@ -78,14 +78,15 @@ def user_tally_table(events: DataFrame, as_of: str | datetime, mode: str = "trai
     aggs = []
     for r in RANGES:
         inr = F.col(f"_in_{r}")
+        seq = F.when(inr, F.col("event_seq"))
         aggs.append(F.count_if(inr).alias(f"n_{r}"))
-        aggs.append(F.max(F.when(inr, F.struct("event_seq", "is_bot"))).alias(f"l_{r}"))
+        # max_by and max keep fixed-width buffers, so the grouping stays a hash aggregate.
+        aggs.append(F.max_by("is_bot", seq).alias(f"b_{r}"))
+        aggs.append(F.max(seq).alias(f"s_{r}"))
     wide = keyed.groupBy("dimension", "dim_key", "user_name").agg(*aggs)
-    long = _unpivot_ranges(wide, ["dimension", "dim_key", "user_name"], {"num_commits": "n", "_last": "l"})
-    out = long.where(F.col("num_commits") > 0).select(
-        *GROUP, "user_name", F.col("_last.is_bot").alias("is_bot"), "num_commits",
-        F.col("_last.event_seq").alias("last_seq"),
-    )
+    long = _unpivot_ranges(wide, ["dimension", "dim_key", "user_name"],
+                           {"num_commits": "n", "is_bot": "b", "last_seq": "s"})
+    out = long.where(F.col("num_commits") > 0).select(*GROUP, "user_name", "is_bot", "num_commits", "last_seq")
     return out if with_last_seq else out.drop("last_seq")
 
 

@@ -850,12 +850,12 @@ FROM p WHERE reason IS NULL GROUP BY time, filter, metric
 
 
 def api_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged request answered from the statistics for the anchor."""
-    ev = _windowed_events(spark, tables_dir)
-    counts = statistics.count_table(ev, AS_OF, MODE)
-    return requests.answer_requests(read_api_requests(spark, table_path(tables_dir, "api_requests")), counts,
-                                    ranking.top_users(statistics.user_tally_table(ev, AS_OF, MODE)),
-                                    ranking.top_pages(statistics.page_tally_table(ev, AS_OF, MODE)))
+    """Every logged request answered from the stored statistics for the anchor."""
+    tables = _build(spark, tables_dir)
+    users = tables["users"].select(*statistics.USER_COLUMNS)
+    pages = tables["pages"].select(*statistics.PAGE_COLUMNS)
+    return requests.answer_requests(read_api_requests(spark, table_path(tables_dir, "api_requests")),
+                                    stored_counts(tables), ranking.top_users(users), ranking.top_pages(pages))
 
 
 def frames_to_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,8 +71,8 @@ def merge_slice(spark: SparkSession, store: SnapshotStore, records: DataFrame, a
         counts = old["counts"].unionByName(delta["counts"]).groupBy(*g).agg(
             F.sum("pages_created").alias("pages_created"), F.sum("pages_modified").alias("pages_modified"))
         users = old["users"].unionByName(delta["users"]).groupBy(*g, "user_name").agg(
-            F.sum("num_commits").alias("num_commits"), F.max(F.struct("last_seq", "is_bot")).alias("_l")).select(
-            *g, "user_name", F.col("_l.is_bot").alias("is_bot"), "num_commits", F.col("_l.last_seq").alias("last_seq"))
+            F.sum("num_commits").alias("num_commits"), F.max_by("is_bot", "last_seq").alias("is_bot"),
+            F.max("last_seq").alias("last_seq")).select(*g, "user_name", "is_bot", "num_commits", "last_seq")
         pages = old["pages"].unionByName(delta["pages"]).groupBy(*g, "page_title").agg(
             F.sum("num_modifications").alias("num_modifications"))
         new_path = store.write_version(as_of, mode, {"counts": counts, "users": users, "pages": pages})

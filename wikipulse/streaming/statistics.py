@@ -78,12 +78,14 @@ def running_tally_updates(events: DataFrame, as_of, mode: str, entity: str) -> D
     aggs = []
     for r in RANGES:
         inr = F.col(f"_in_{r}")
+        seq = F.when(inr, F.col("event_seq"))
         aggs.append(F.count_if(inr).alias(f"n_{r}"))
-        aggs.append(F.max(F.when(inr, F.struct("event_seq", "is_bot"))).alias(f"l_{r}"))
+        aggs.append(F.max_by("is_bot", seq).alias(f"b_{r}"))
+        aggs.append(F.max(seq).alias(f"s_{r}"))
     wide = keyed.groupBy("dimension", "dim_key", entity).agg(*aggs)
-    long = _unpivot(wide, ["dimension", "dim_key", entity], {"n": "n", "_last": "l"})
+    long = _unpivot(wide, ["dimension", "dim_key", entity], {"n": "n", "b": "b", "s": "s"})
     return long.select("dimension", "dim_key", entity, "time_range", F.col("n").alias("score"),
-                       F.col("_last.is_bot").alias("is_bot"), F.col("_last.event_seq").alias("last_seq"))
+                       F.col("b").alias("is_bot"), F.col("s").alias("last_seq"))
 
 
 class StatisticsStream:
@@ -163,9 +165,8 @@ def live_bucket_updates(events: DataFrame) -> dict[str, DataFrame]:
         F.count_if(F.col("change_type") == "edit").alias("pages_modified"),
         F.max("event_seq").alias("max_event_seq"))
     users = keyed.groupBy("bucket_end", "dimension", "dim_key", "user_name").agg(
-        F.count(F.lit(1)).alias("num_commits"), F.max(F.struct("event_seq", "is_bot")).alias("_l")).select(
-        "bucket_end", "dimension", "dim_key", "user_name", "num_commits",
-        F.col("_l.is_bot").alias("is_bot"), F.col("_l.event_seq").alias("last_seq"))
+        F.count(F.lit(1)).alias("num_commits"), F.max_by("is_bot", "event_seq").alias("is_bot"),
+        F.max("event_seq").alias("last_seq"))
     pages = keyed.groupBy("bucket_end", "dimension", "dim_key", "page_title").agg(
         F.count(F.lit(1)).alias("num_modifications"))
     return {"counts": counts, "users": users, "pages": pages}
