@@ -67,6 +67,17 @@ def count_table(events: DataFrame, as_of: str | datetime, mode: str = "trailing"
     return long.where((F.col("pages_created") > 0) | (F.col("pages_modified") > 0)).select(*COUNT_COLUMNS)
 
 
+def user_activity(events: DataFrame) -> DataFrame:
+    """One scored row per event for the user leaderboards: (event_seq, event_time, lang, user_name, is_bot, score = 1)."""
+    return events.select("event_seq", "event_time", "lang", "user_name", "is_bot", F.lit(1).cast("long").alias("score"))
+
+
+def page_activity(events: DataFrame) -> DataFrame:
+    """One scored row per event for the page leaderboards: (event_seq, event_time, lang, is_bot, page_title, score = 1)."""
+    return events.select("event_seq", "event_time", "lang", "is_bot", "page_title",
+                         F.lit(1).cast("long").alias("score"))
+
+
 def user_tally_table(events: DataFrame, as_of: str | datetime, mode: str = "trailing",
                      with_last_seq: bool = False) -> DataFrame:
     """Events per user and group, with the bot flag of the user's highest event_seq.
@@ -74,12 +85,12 @@ def user_tally_table(events: DataFrame, as_of: str | datetime, mode: str = "trai
     with_last_seq keeps that event_seq as last_seq, which merging two
     snapshots needs to pick the later flag.
     """
-    keyed = _flagged(events, as_of, mode, ["user_name", "event_seq"])
+    keyed = _flagged(user_activity(events), as_of, mode, ["user_name", "event_seq", "score"])
     aggs = []
     for r in RANGES:
         inr = F.col(f"_in_{r}")
         seq = F.when(inr, F.col("event_seq"))
-        aggs.append(F.count_if(inr).alias(f"n_{r}"))
+        aggs.append(F.sum(F.when(inr, F.col("score")).otherwise(F.lit(0))).alias(f"n_{r}"))
         # max_by and max keep fixed-width buffers, so the grouping stays a hash aggregate.
         aggs.append(F.max_by("is_bot", seq).alias(f"b_{r}"))
         aggs.append(F.max(seq).alias(f"s_{r}"))
@@ -92,8 +103,8 @@ def user_tally_table(events: DataFrame, as_of: str | datetime, mode: str = "trai
 
 def page_tally_table(events: DataFrame, as_of: str | datetime, mode: str = "trailing") -> DataFrame:
     """Events per page title and group; a null title is one page; equal titles merge."""
-    keyed = _flagged(events, as_of, mode, ["page_title"])
-    aggs = [F.count_if(F.col(f"_in_{r}")).alias(f"n_{r}") for r in RANGES]
+    keyed = _flagged(page_activity(events), as_of, mode, ["page_title", "score"])
+    aggs = [F.sum(F.when(F.col(f"_in_{r}"), F.col("score")).otherwise(F.lit(0))).alias(f"n_{r}") for r in RANGES]
     wide = keyed.groupBy("dimension", "dim_key", "page_title").agg(*aggs)
     long = _unpivot_ranges(wide, ["dimension", "dim_key", "page_title"], {"num_modifications": "n"})
     return long.where(F.col("num_modifications") > 0).select(*PAGE_COLUMNS)

@@ -35,7 +35,7 @@ from wikipulse.streaming.changes import read_latest
 from wikipulse.streaming.dedup import run_redelivery_dedup
 from wikipulse.streaming.feeds import read_stream_events, run_feed_ingest_stream
 from wikipulse.streaming.statistics import (
-    StatisticsStream, read_live_buckets, run_live_buckets, run_window_counts,
+    StatisticsStream, read_live_buckets, run_live_buckets, run_window_counts, trailing_counts_from_buckets,
 )
 from wikipulse.streaming.statistics import watermarked_hourly_counts as watermarked_hourly_counts_job
 from wikipulse.sources.tables import read_api_requests, read_event_log, read_feed_frames, read_languages
@@ -1026,3 +1026,20 @@ def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = storage.new_folder(spark, "redelivery-dedup")
     run_redelivery_dedup(_log_stream(spark, tables_dir), folder)
     return spark.read.parquet(f"{folder}/out")
+
+
+def live_bucket_trailing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing counts for the anchor answered from per-minute stream buckets, for all four ranges.
+
+    The bucket store has no anchor of its own; any whole-minute anchor and range
+    is answered on read by summing buckets, and equals the counts that a batch
+    build for that anchor returns.
+    """
+    ensure_work_root(spark)
+    folder = storage.new_folder(spark, "live-buckets")
+    run_live_buckets(spark, _log_stream(spark, tables_dir), folder)
+    buckets = read_live_buckets(spark, folder, "counts")
+    return trailing_counts_from_buckets(buckets, AS_OF)
+
+
+LIVE_BUCKET_TRAILING_COUNTS_SQL = STATISTICS_BUILD_SQL

@@ -258,3 +258,27 @@ def watermarked_hourly_counts(records: DataFrame, folder: str, lateness: str = "
     if wait:
         run_to_completion(q)
     return q
+
+
+def trailing_counts_from_buckets(buckets: DataFrame, as_of) -> DataFrame:
+    """The counts table (all four trailing ranges) for a whole-minute anchor, from per-minute buckets.
+
+    A bucket covers (bucket_end - 1 minute, bucket_end], so for a whole-minute
+    anchor the buckets with as_of - L < bucket_end <= as_of hold exactly the
+    events of the range.
+    """
+    from wikipulse.functions.instants import epoch_micros
+
+    if epoch_micros(as_of) % MICROS_PER_MINUTE:
+        raise ValueError("buckets answer whole-minute anchors only")
+    flags = range_flags(F.col("bucket_end"), as_of, "trailing")
+    sel = buckets.where(widest_range(F.col("bucket_end"), as_of, "trailing"))
+    aggs = []
+    for r in RANGES:
+        aggs.append(F.sum(F.when(flags[r], F.col("pages_created")).otherwise(0)).alias(f"c_{r}"))
+        aggs.append(F.sum(F.when(flags[r], F.col("pages_modified")).otherwise(0)).alias(f"m_{r}"))
+    wide = sel.groupBy("dimension", "dim_key").agg(*aggs)
+    long = _unpivot(wide, ["dimension", "dim_key"], {"pages_created": "c", "pages_modified": "m"})
+    return long.where((F.col("pages_created") > 0) | (F.col("pages_modified") > 0)).select(
+        *GROUP, F.col("pages_created").cast("long").alias("pages_created"),
+        F.col("pages_modified").cast("long").alias("pages_modified"))
