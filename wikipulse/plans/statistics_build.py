@@ -24,9 +24,17 @@ from wikipulse.sources.event_log import classify_records, drop_copies, spread_sc
 from wikipulse.sources.snapshots import SnapshotStore
 
 
-def stage_log(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
-    """Decode and deduplicate the log once into a staged table; return it read back."""
-    staged = classify_records(spread_scan(records)).select(
+def stage_log(spark: SparkSession, records: DataFrame, folder: str, keep_events=None) -> DataFrame:
+    """Decode and deduplicate the log once into a staged table; return it read back.
+
+    keep_events: an optional predicate on event columns; valid events outside it
+    are not staged (rejects always are).  Copies are identical, so filtering
+    before dropping them is exact.
+    """
+    classified = classify_records(spread_scan(records))
+    if keep_events is not None:
+        classified = classified.where(F.col("reason").isNotNull() | keep_events)
+    staged = classified.select(
         "log_offset", "log_partition", "log_time", "reason", *EVENT_COLUMNS[1:],
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
     )
@@ -50,8 +58,9 @@ def build_statistics(spark: SparkSession, records: DataFrame, store_root: str, a
     """Run the job and return the committed tables read back: counts, users, pages, rejects."""
     check_mode(mode)
     staging_folder = staging_folder or storage.new_folder(spark, "staged-log")
-    staged = stage_log(spark, records, staging_folder)
-    events = staged_events(staged).where(widest_range(F.col("event_time"), as_of, mode))
+    window = widest_range(F.col("event_time"), as_of, mode)
+    staged = stage_log(spark, records, staging_folder, keep_events=window)
+    events = staged_events(staged).where(window)
     store = SnapshotStore(spark, store_root)
     store.publish(as_of, mode, {
         "counts": count_table(events, as_of, mode),
