@@ -165,3 +165,13 @@ def test_bot_classifier_scores_every_eligible_user(spark, data_dir):
     rows = out.collect()
     assert rows and all(0.0 <= r.p_bot <= 1.0 for r in rows)
     assert len({r.user_name for r in rows}) == len(rows)
+
+
+def test_bot_classifier_held_out_auc(spark, data_dir):
+    from wikipulse.operators import bot_classifier
+
+    events = decode_events(read_event_log(spark, os.path.join(data_dir, "sf0.1", "event_log.parquet")))
+    feats = bot_classifier.user_features(events)
+    assert "user_name" not in bot_classifier.FEATURES and "is_bot" not in bot_classifier.FEATURES
+    _, auc = bot_classifier.train_and_score(feats)
+    assert auc is None or auc >= 0.9

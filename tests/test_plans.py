@@ -28,3 +28,9 @@ def test_payload_is_parsed_once(spark, data_dir):
     plan = catalog.range_filter(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution() \
         .optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_cap_per_feed_limits_before_the_shuffle(spark, data_dir):
+    from wikipulse.plans import catalog
+
+    assert "WindowGroupLimit" in _plan(catalog.cap_per_feed(spark, os.path.join(data_dir, "sf0.001")))

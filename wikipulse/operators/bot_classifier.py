@@ -18,14 +18,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikipulse.functions.instants import MICROS_PER_SECOND
 from wikipulse.sources import storage
 
 FEATURES = [
-    "log_events", "span_hours", "events_per_hour", "gap_mean", "gap_cv", "hour_spread",
+    "log_events", "span_hours", "events_per_hour", "gap_mean", "active_hour_ratio", "hour_spread",
     "share_edit", "share_new", "share_log", "share_categorize", "share_external", "share_untyped",
     "page_ratio", "languages", "share_namespaced", "share_revert_field", "share_reverts",
     "title_length", "max_page_share",
@@ -34,19 +34,18 @@ FEATURES = [
 
 def user_features(events: DataFrame, min_events: int = 20) -> DataFrame:
     """One row per eligible user: features, label and held-out flag."""
+    # Every feature is a plain aggregate per user (no per-user sorted window),
+    # so a user sending a large share of all events is combined map-side.
     ev = events.where(F.col("user_name") != "").select(
         "user_name", "event_time", "change_type", "page_title", "lang", "is_bot", "is_revert",
         (F.unix_micros("event_time") / F.lit(float(MICROS_PER_SECOND))).alias("_t"))
-    w = Window.partitionBy("user_name").orderBy("_t")
-    ev = ev.withColumn("_gap", F.col("_t") - F.lag("_t").over(w))
     per_page = ev.groupBy("user_name", "page_title").agg(F.count(F.lit(1)).alias("_pn")).groupBy("user_name").agg(
         F.max("_pn").alias("_max_pn"))
     t = F.col("change_type")
     agg = ev.groupBy("user_name").agg(
         F.count(F.lit(1)).alias("n"),
         (F.max("_t") - F.min("_t")).alias("_span"),
-        F.avg("_gap").alias("gap_mean"),
-        F.stddev("_gap").alias("_gap_sd"),
+        F.approx_count_distinct(F.floor(F.col("_t") / 3600.0)).alias("_active_hours"),
         F.stddev(F.hour("event_time")).alias("hour_spread"),
         *[F.avg((t == v).cast("double")).alias(f"share_{name}") for name, v in
           [("edit", "edit"), ("new", "new"), ("log", "log"), ("categorize", "categorize"),
@@ -64,8 +63,8 @@ def user_features(events: DataFrame, min_events: int = 20) -> DataFrame:
         F.log1p("n").alias("log_events"),
         (F.col("_span") / 3600.0).alias("span_hours"),
         (F.col("n") / (F.col("_span") / 3600.0 + 1.0)).alias("events_per_hour"),
-        "gap_mean",
-        (F.col("_gap_sd") / (F.col("gap_mean") + 1.0)).alias("gap_cv"),
+        (F.col("_span") / (F.col("n") - 1)).alias("gap_mean"),
+        (F.col("_active_hours") / (F.col("_span") / 3600.0 + 1.0)).alias("active_hour_ratio"),
         "hour_spread", "share_edit", "share_new", "share_log", "share_categorize", "share_external",
         "share_untyped",
         (F.col("_pages") / F.col("n")).alias("page_ratio"),
