@@ -57,3 +57,15 @@ def test_tally_documents_parse_back(spark):
     docs = {r.kind: json.loads(r.payload) for r in sinks.encode_tallies(users, pages).collect()}
     assert docs["user"] == {"UserName": "ann", "IsBot": True, "NumCommits": 3}
     assert docs["page"] == {"NumModifications": 2}
+
+
+def test_kafka_columns_become_log_records(spark):
+    from wikipulse.sources.tables import records_from_kafka
+
+    # Made-up Kafka rows for the test.
+    raw = spark.createDataFrame([(7, 1, None, bytearray(b'{"Date":"2026-10-01T00:00:00Z","IsBot":false}'))],
+                                "offset long, partition int, timestamp timestamp, value binary")
+    rec = records_from_kafka(raw)
+    assert rec.columns == ["log_offset", "log_partition", "log_time", "payload"]
+    ev = decode_events(rec).collect()
+    assert len(ev) == 1 and ev[0].event_seq == 7 and ev[0].is_bot is False

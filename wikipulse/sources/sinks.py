@@ -57,3 +57,19 @@ def publish_payloads(payloads: DataFrame, folder: str) -> None:
 
 def read_published(spark, folder: str) -> DataFrame:
     return spark.read.text(folder).select(F.col("value").alias("payload"))
+
+
+def publish_payloads_kafka(payloads: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None):
+    """Append payloads to a Kafka topic, unkeyed and gzip-compressed (batch or stream).
+
+    Needs the Spark Kafka connector on the classpath.  For a stream a
+    checkpoint folder is required and the started query is returned.
+    """
+    out = payloads.select(F.col("payload").alias("value"))
+    if out.isStreaming:
+        return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("topic", topic).option("kafka.compression.type", "gzip")
+                .option("checkpointLocation", checkpoint).start())
+    (out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic).option("kafka.compression.type", "gzip").save())
+    return None

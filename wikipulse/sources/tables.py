@@ -36,3 +36,25 @@ def read_api_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def read_languages(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.LANGUAGES)
+
+
+def read_event_log_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, streaming: bool = True,
+                         starting_offsets: str = "latest") -> DataFrame:
+    """The change-event topic read from Kafka, as landed-log records.
+
+    Kafka's (offset, partition, timestamp, value) become (log_offset,
+    log_partition, log_time, payload); with no saved position the read starts
+    at the latest offset.  Needs the Spark Kafka connector on the classpath.
+    """
+    reader = spark.readStream if streaming else spark.read
+    raw = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return records_from_kafka(raw)
+
+
+def records_from_kafka(raw: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return raw.select(
+        F.col("offset").alias("log_offset"), F.col("partition").alias("log_partition"),
+        F.col("timestamp").alias("log_time"), F.col("value").cast("string").alias("payload"))
