@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
 from wikipulse.operators import statistics
-from wikipulse.sources.event_log import decode_events
+from wikipulse.sources.event_log import decode_events, wire_event_rejects
 from wikipulse.sources.tables import read_event_log
 from wikipulse.streaming.changes import change_writer, read_latest
 from wikipulse.streaming.statistics import StatisticsStream
@@ -59,6 +59,7 @@ def test_stream_with_restart_equals_batch(spark, log_parts):
     assert rows_of_spark(job.counts()) == rows_of_spark(statistics.count_table(events, AS_OF, "trailing"))
     assert rows_of_spark(job.user_tallies()) == rows_of_spark(statistics.user_tally_table(events, AS_OF, "trailing"))
     assert rows_of_spark(job.page_tallies()) == rows_of_spark(statistics.page_tally_table(events, AS_OF, "trailing"))
+    assert rows_of_spark(job.quarantine()) == rows_of_spark(wire_event_rejects(records))
 
 
 def test_restart_with_other_anchor_is_refused(spark, log_parts):

@@ -908,7 +908,7 @@ SELECT time_range, dimension, dim_key, rank::INTEGER AS rank, user_name AS entit
 
 def statistics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 48 results kept current from the stream, with quarantine; the final counts snapshot."""
-    return _stream_stats(spark, tables_dir, ("counts", "users", "pages", "rejects")).counts()
+    return _stream_stats(spark, tables_dir, ("counts", "users", "pages")).counts()
 
 
 STATISTICS_STREAM_SQL = STATISTICS_BUILD_SQL

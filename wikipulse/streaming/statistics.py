@@ -88,11 +88,30 @@ def running_tally_updates(events: DataFrame, as_of, mode: str, entity: str) -> D
                        F.col("b").alias("is_bot"), F.col("s").alias("last_seq"))
 
 
+DECODED_SCHEMA = (
+    "log_offset long, log_partition int, log_time timestamp, reason string, event_time timestamp, "
+    "change_type string, lang string, user_name string, is_bot boolean, page_title string, "
+    "is_revert boolean, revert_details string, payload string"
+)
+
+
+def decoded_records(records: DataFrame) -> DataFrame:
+    """Each record of a stream decoded once, copies dropped by offset; rejects keep their payload."""
+    classified = classify_records(records).select(
+        "log_offset", "log_partition", "log_time", "reason", *EVENT_COLUMNS[1:],
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"))
+    return classified.dropDuplicates(["log_offset"])
+
+
 class StatisticsStream:
     """The 48 results kept current from a record stream, under one output folder.
 
-    Folders: counts/, users/, pages/ (change logs), quarantine/ (rejects, append
-    only, each offset once), and _checkpoints/ for the queries' progress and state.
+    Two layers.  The first query parses every record once, drops copies by
+    offset and appends the decoded rows to decoded/ (a file sink, exactly once);
+    rejected rows stay there with their reason and payload, as the quarantine.
+    The second layer streams decoded/ into three aggregations whose changed
+    totals go to counts/, users/ and pages/ (change logs).  _checkpoints/ holds
+    every query's progress and state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of, mode: str = "trailing"):
@@ -104,10 +123,18 @@ class StatisticsStream:
 
         check_params(self.spark, self.folder, {"as_of": to_utc_datetime(self.as_of).isoformat(), "mode": self.mode})
 
-    def start(self, records: DataFrame, trigger: dict | None = None, parts=("counts", "users", "pages", "rejects")):
-        """Start the streaming queries over a record stream; returns them."""
-        self._check()
-        events = stream_events(records)
+    def _decode_query(self, records: DataFrame, trigger: dict | None):
+        return decoded_records(records).writeStream.format("parquet").outputMode("append").option(
+            "checkpointLocation", f"{self.folder}/_checkpoints/decoded").trigger(
+            **(trigger or {"availableNow": True})).start(f"{self.folder}/decoded")
+
+    def _aggregate_queries(self, trigger: dict | None, parts):
+        from wikipulse.sources import storage
+
+        storage.make_folder(self.spark, f"{self.folder}/decoded")
+        decoded = self.spark.readStream.schema(DECODED_SCHEMA).parquet(f"{self.folder}/decoded")
+        events = decoded.where(F.col("reason").isNull()).select(
+            F.col("log_offset").alias("event_seq"), *EVENT_COLUMNS[1:])
         cp = f"{self.folder}/_checkpoints"
         queries = []
         if "counts" in parts:
@@ -119,17 +146,24 @@ class StatisticsStream:
         if "pages" in parts:
             queries.append(_start(running_tally_updates(events, self.as_of, self.mode, "page_title"),
                                   f"{self.folder}/pages", f"{cp}/pages", trigger, None))
-        if "rejects" in parts:
-            trig = trigger or {"availableNow": True}
-            queries.append(stream_rejects(records).writeStream.format("parquet").outputMode("append").option(
-                "checkpointLocation", f"{cp}/rejects").trigger(**trig).start(f"{self.folder}/quarantine"))
         return queries
 
-    def run(self, records: DataFrame, parts=("counts", "users", "pages", "rejects")) -> None:
-        """Process everything available, then stop."""
-        for q in self.start(records, None, parts):
+    def start(self, records: DataFrame, trigger: dict, parts=("counts", "users", "pages")):
+        """Start all queries for continuous running (for example trigger={"processingTime": "1 minute"})."""
+        self._check()
+        return [self._decode_query(records, trigger)] + self._aggregate_queries(trigger, parts)
+
+    def run(self, records: DataFrame, parts=("counts", "users", "pages")) -> None:
+        """Process everything available through both layers, then stop."""
+        self._check()
+        run_to_completion(self._decode_query(records, None))
+        for q in self._aggregate_queries(None, parts):
             run_to_completion(q)
 
+    def quarantine(self) -> DataFrame:
+        return self.spark.read.schema(DECODED_SCHEMA).parquet(f"{self.folder}/decoded").where(
+            F.col("reason").isNotNull()).select("log_offset", "log_partition", "reason", "payload")
+
     def counts(self) -> DataFrame:
         snap = read_latest(self.spark, f"{self.folder}/counts", ["time_range", "dimension", "dim_key"])
         return snap.where((F.col("pages_created") > 0) | (F.col("pages_modified") > 0)).select(
