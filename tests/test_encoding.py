@@ -4,7 +4,7 @@ import json
 import os
 import tempfile
 
-from tests.oracle import rows_of_spark
+from tests.sql_compare import rows_of_spark
 from wikipulse.schemas import EVENT_COLUMNS
 from wikipulse.sources import sinks
 from wikipulse.sources.event_log import decode_events

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.oracle import rows_of_spark
+from tests.sql_compare import rows_of_spark
 from wikipulse.operators import statistics
 from wikipulse.schemas import EVENT, EVENT_COLUMNS
 from wikipulse.sources import sinks

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.oracle import diff, duck
+from tests.sql_compare import diff, duck
 from wikipulse.plans import catalog
 
 NAMES = sorted(n[:-4].lower() for n in dir(catalog) if n.endswith("_SQL") and hasattr(catalog, n[:-4].lower()))

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import rows_of_spark
+from tests.sql_compare import rows_of_spark
 from wikipulse.operators import statistics
 from wikipulse.sources.event_log import decode_events, wire_event_rejects
 from wikipulse.sources.tables import read_event_log

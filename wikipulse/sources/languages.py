@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LANGUAGE = "English"
-# A language table is a small reference list; it is broadcast or inlined only
+# A language table is a small lookup list; it is broadcast or inlined only
 # after its size is checked against this bound.
 MAX_LANGUAGES = 10_000
 
