@@ -79,3 +79,15 @@ def test_replayed_batch_does_not_double_count(spark):
     write(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
     write(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
     assert sorted(read_latest(spark, folder, ["k"]).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_compaction_keeps_the_snapshot(spark):
+    from wikipulse.streaming.changes import compact
+
+    folder = tempfile.mkdtemp(prefix="changes-")
+    write = change_writer(folder)
+    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0)
+    write(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
+    assert compact(spark, folder, ["k"]) == 1
+    write(spark.createDataFrame([("b", 7), ("c", 1)], "k string, n long"), 2)
+    assert sorted(read_latest(spark, folder, ["k"]).collect()) == [("a", 5), ("b", 7), ("c", 1)]

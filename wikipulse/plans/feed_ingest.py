@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wikipulse.sources import storage
 from wikipulse.sources.feeds import classify_frames, quarantined_frames, valid_feed_events
@@ -20,7 +21,11 @@ def run_feed_ingest(spark: SparkSession, frames: DataFrame, languages: DataFrame
                     staging_folder: str | None = None) -> dict[str, DataFrame]:
     """Run the job; return the events, the quarantine and the log folder's contents."""
     staging_folder = staging_folder or storage.new_folder(spark, "staged-frames")
-    classify_frames(frames).write.mode("errorifexists").parquet(staging_folder)
+    # Valid frames need only their typed fields; frame text is kept for rejects alone.
+    classified = classify_frames(frames)
+    rejected = classified["reason"].isNotNull()
+    classified.withColumn("data", F.when(rejected, classified["data"])).withColumn(
+        "id", F.when(rejected, classified["id"])).write.mode("errorifexists").parquet(staging_folder)
     staged = spark.read.parquet(staging_folder)
     quarantined_frames(staged).write.mode("append").parquet(f"{out_root}/quarantine")
     run = staging_folder.rstrip("/").rsplit("/", 1)[1]

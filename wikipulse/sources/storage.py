@@ -72,6 +72,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    fs, a = _path(spark, src)
+    _, b = _path(spark, dst)
+    return bool(fs.rename(a, b))
+
+
+def new_suffix() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared working folder named by the session's checkpoint setting."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

@@ -40,21 +40,54 @@ def change_writer(folder: str):
     return write
 
 
+def _latest_base(spark: SparkSession, folder: str) -> tuple[str, int] | None:
+    names = [n for n in storage.list_names(spark, f"{folder}/base") if n.startswith("upto=")]
+    if not names:
+        return None
+    upto = max(int(n.split("=", 1)[1]) for n in names)
+    return f"{folder}/base/upto={upto}", upto
+
+
 def read_latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """The snapshot: per key, the row from the highest batch id (base snapshot included)."""
-    parts = []
+    """The snapshot: per key, the row of the highest batch id, over the latest base and later batches.
+
+    Change batches at or below the base's batch id are pruned by the
+    batch_id partition filter and never read.
+    """
+    base = _latest_base(spark, folder)
+    changes = None
     if storage.exists(spark, f"{folder}/changes"):
-        parts.append(spark.read.parquet(f"{folder}/changes"))
-    if storage.exists(spark, f"{folder}/base"):
-        parts.append(spark.read.parquet(f"{folder}/base"))
-    if not parts:
+        changes = spark.read.parquet(f"{folder}/changes")
+        if base is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(base[1]))
+    if base is not None:
+        based = spark.read.parquet(base[0]).withColumn("batch_id", F.lit(base[1]))
+        changes = based if changes is None else based.unionByName(changes, allowMissingColumns=True)
+    if changes is None:
         raise FileNotFoundError(f"no snapshot under {folder}")
-    df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_r"))
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, folder: str, keys: list[str]) -> int | None:
+    """Fold the base and all change batches so far into a new base; returns its batch id.
+
+    Readers switch to the new base when its folder is complete (it is written
+    under a hidden name and then renamed), and stop reading older batches.
+    """
+    if not storage.exists(spark, f"{folder}/changes"):
+        return None
+    top = spark.read.parquet(f"{folder}/changes").agg(F.max("batch_id")).first()[0]
+    if top is None:
+        return None
+    snapshot = read_latest(spark, folder, keys)
+    hidden = f"{folder}/base/_upto={top}-{storage.new_suffix()}"
+    snapshot.write.mode("errorifexists").parquet(hidden)
+    storage.rename(spark, hidden, f"{folder}/base/upto={top}")
+    return int(top)
+
+
 def run_to_completion(query) -> None:
     """Wait for an availableNow query and raise its failure, if any."""
     query.awaitTermination()
