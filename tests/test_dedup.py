@@ -7,7 +7,7 @@ from datetime import timedelta
 import pandas as pd
 
 from wikipulse.sources.tables import read_event_log
-from wikipulse.streaming.dedup import keep_first_per_horizon, run_redelivery_dedup
+from wikipulse.streaming.dedup import keep_first_per_horizon, keep_per_bucket, run_redelivery_dedup
 
 
 def test_greedy_rule_on_made_up_rows():
@@ -39,3 +39,16 @@ def test_stream_equals_greedy_over_the_log(spark, data_dir):
                 expected.add(off)
                 last = t
     assert got == expected
+
+
+def test_bucketed_rule_matches_per_payload_rule():
+    # Made-up rows: two payload keys interleaved, times in minutes.
+    rows = pd.DataFrame({
+        "_key": ["a", "b", "a", "b", "a", "a"],
+        "log_offset": [1, 2, 3, 4, 5, 6],
+        "_t": [m * 60_000_000 for m in (0, 0, 10, 11, 11, 30)],
+    })
+    last = {"b": -60_000_000}
+    kept = keep_per_bucket(rows, last)
+    assert sorted(kept["log_offset"].tolist()) == [1, 4, 5, 6]
+    assert last == {"a": 30 * 60_000_000, "b": 11 * 60_000_000}

@@ -6,10 +6,13 @@ kept record with that payload has a log_time within the ten minutes before
 (or at) its own.  Records with a null payload are all kept, once per offset.
 
 The rule is a greedy chain per payload, which no built-in operator states, so
-it runs in applyInPandasWithState, grouped by a hash of the payload.  A
-group's state is only the last kept time; an event-time timeout removes it
-once the watermark on log_time passes that time plus the horizon, so state is
-bounded by the payloads seen within the horizon.
+it runs in applyInPandasWithState.  Payloads are identified by their SHA-256
+and spread over a fixed number of hash buckets; one call handles all rows of
+a bucket in a micro-batch, and the bucket's state maps payload hashes to the
+last kept time.  Entries older than the watermark minus the horizon can no
+longer affect anything and are dropped, so state is bounded by the payloads
+seen within the horizon; a bucket whose entries have all expired is removed
+by its event-time timeout.
 """
 
 from __future__ import annotations
@@ -24,8 +27,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wikipulse.streaming.changes import run_to_completion
 
 HORIZON_MICROS = 10 * 60 * 1_000_000
+DEFAULT_BUCKETS = 256
 OUTPUT_SCHEMA = "log_offset long, log_partition int, log_time timestamp, payload string"
-STATE_SCHEMA = "last_kept long"
+STATE_SCHEMA = "keys array<string>, last_kept array<long>"
 
 
 def keep_first_per_horizon(rows: pd.DataFrame, last_kept: int | None,
@@ -41,33 +45,57 @@ def keep_first_per_horizon(rows: pd.DataFrame, last_kept: int | None,
     return rows[keep], last_kept
 
 
-def _dedup_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def keep_per_bucket(rows: pd.DataFrame, last: dict[str, int],
+                    horizon: int = HORIZON_MICROS) -> pd.DataFrame:
+    """Apply the rule to the rows of many payloads at once; updates `last` in place."""
+    rows = rows.sort_values(["_key", "_t", "log_offset"], kind="stable")
+    keep = []
+    for key, t in zip(rows["_key"].tolist(), rows["_t"].tolist()):
+        prev = last.get(key)
+        ok = prev is None or t - prev > horizon
+        keep.append(ok)
+        if ok:
+            last[key] = t
+    return rows[keep]
+
+
+def _dedup_bucket(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    watermark_us = state.getCurrentWatermarkMs() * 1000
     if state.hasTimedOut:
         state.remove()
         return
+    last: dict[str, int] = {}
+    if state.exists:
+        keys, times = state.get
+        last = dict(zip(keys, times))
     rows = pd.concat(list(batches), ignore_index=True)
-    last = state.get[0] if state.exists else None
-    kept, last = keep_first_per_horizon(rows, last)
-    if last is not None:
-        state.update((int(last),))
-        expiry_ms = (int(last) + HORIZON_MICROS) // 1000 + 1
+    kept = keep_per_bucket(rows, last)
+    live = {k: t for k, t in last.items() if t + HORIZON_MICROS >= watermark_us}
+    if live:
+        state.update((list(live), [int(t) for t in live.values()]))
+        expiry_ms = (max(live.values()) + HORIZON_MICROS) // 1000 + 1
         state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
+    elif state.exists:
+        state.remove()
     if len(kept):
         yield kept[["log_offset", "log_partition", "log_time", "payload"]]
 
 
-def redelivery_dedup_stream(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def redelivery_dedup_stream(records: DataFrame, delay: str = "10 minutes", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The kept records of a record stream (append mode)."""
-    keyed = records.withWatermark("log_time", delay).withColumn(
-        "_key", F.coalesce(F.sha2(F.col("payload"), 256), F.concat(F.lit("offset:"), F.col("log_offset").cast("string")))
-    ).withColumn("_t", F.unix_micros("log_time"))
-    return keyed.groupBy("_key").applyInPandasWithState(
-        _dedup_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    key = F.coalesce(F.sha2(F.col("payload"), 256), F.concat(F.lit("offset:"), F.col("log_offset").cast("string")))
+    keyed = records.withWatermark("log_time", delay).select(
+        "log_offset", "log_partition", "log_time", "payload", key.alias("_key"),
+        F.unix_micros("log_time").alias("_t"))
+    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)))
+    return keyed.groupBy("_bucket").applyInPandasWithState(
+        _dedup_bucket, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def run_redelivery_dedup(records: DataFrame, folder: str, trigger: dict | None = None, wait: bool = True):
+def run_redelivery_dedup(records: DataFrame, folder: str, trigger: dict | None = None, wait: bool = True,
+                         buckets: int = DEFAULT_BUCKETS):
     """Write kept records to folder/out, checkpointed; returns the query."""
-    q = redelivery_dedup_stream(records).writeStream.format("parquet").outputMode("append").option(
+    q = redelivery_dedup_stream(records, buckets=buckets).writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", f"{folder}/_checkpoints").trigger(**(trigger or {"availableNow": True})).start(
         f"{folder}/out")
     if wait:
