@@ -91,3 +91,43 @@ def test_compaction_keeps_the_snapshot(spark):
     assert compact(spark, folder, ["k"]) == 1
     write(spark.createDataFrame([("b", 7), ("c", 1)], "k string, n long"), 2)
     assert sorted(read_latest(spark, folder, ["k"]).collect()) == [("a", 5), ("b", 7), ("c", 1)]
+
+
+def test_continuous_trigger_equals_batch(spark, log_parts):
+    records, paths = log_parts
+    out = tempfile.mkdtemp(prefix="stats-live-")
+    src = _stream_from(spark, paths)
+    job = StatisticsStream(spark, out, AS_OF, "trailing")
+    queries = job.start(read_event_log(spark, src, streaming=True), {"processingTime": "1 second"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    events = decode_events(records)
+    assert rows_of_spark(job.counts()) == rows_of_spark(statistics.count_table(events, AS_OF, "trailing"))
+
+
+def test_feed_ingest_stream_restarts_without_loss_or_repeats(spark, data_dir):
+    from wikipulse.schemas import FEED_EVENT_COLUMNS
+    from wikipulse.sources.feeds import feed_ingest_events
+    from wikipulse.sources.tables import read_feed_frames, read_languages
+    from wikipulse.streaming.feeds import read_stream_events, run_feed_ingest_stream
+
+    frames = read_feed_frames(spark, os.path.join(data_dir, "sf0.001", "feed_frames.parquet"))
+    languages = read_languages(spark, os.path.join(data_dir, "sf0.001", "languages.parquet"))
+    cut = frames.approxQuantile("event_seq", [0.5], 0.0)[0]
+    parts = tempfile.mkdtemp(prefix="frame-parts-")
+    frames.where(F.col("event_seq") < cut).coalesce(1).write.parquet(f"{parts}/a")
+    frames.where(F.col("event_seq") >= cut).coalesce(1).write.parquet(f"{parts}/b")
+    src, out = tempfile.mkdtemp(prefix="frame-src-"), tempfile.mkdtemp(prefix="frame-out-")
+    for part in ("a", "b"):
+        for f in os.listdir(f"{parts}/{part}"):
+            if f.endswith(".parquet"):
+                os.symlink(f"{parts}/{part}/{f}", f"{src}/{part}-{f}")
+        run_feed_ingest_stream(spark, read_feed_frames(spark, src, streaming=True), languages, out)
+    got = read_stream_events(spark, out).select(*FEED_EVENT_COLUMNS)
+    expected = feed_ingest_events(frames, languages)
+    assert rows_of_spark(got) == rows_of_spark(expected)
+    assert spark.read.text(f"{out}/log").count() == expected.count()
