@@ -30,12 +30,12 @@ from wikipulse.sources import storage
 from wikipulse.sources.snapshots import SnapshotStore
 from wikipulse.sources import feeds as _feeds
 from wikipulse.sources.languages import with_language_by_label, with_language_by_substring
-from wikipulse.plans.snapshot_merge import merge_slice, publish_base
+from wikipulse.plans.snapshot_merge import MAX_LOG_PARTITIONS, merge_slice, publish_base
 from wikipulse.streaming.changes import read_latest
 from wikipulse.streaming.dedup import run_redelivery_dedup
 from wikipulse.streaming.feeds import read_stream_events, run_feed_ingest_stream
 from wikipulse.streaming.statistics import (
-    StatisticsStream, read_live_buckets, run_live_buckets, run_window_counts, trailing_counts_from_buckets,
+    StatisticsStream, decode_to_folder, read_decoded_events, read_live_buckets, run_live_buckets, run_window_counts, trailing_counts_from_buckets,
 )
 from wikipulse.streaming.statistics import watermarked_hourly_counts as watermarked_hourly_counts_job
 from wikipulse.sources.tables import read_api_requests, read_event_log, read_feed_frames, read_languages
@@ -718,8 +718,15 @@ WHERE events >= 10 AND events >= 5 * baseline
 
 
 def editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's activity sessions, split by gaps of more than 30 minutes."""
-    return activity.editor_sessions(_all_events(spark, tables_dir))
+    """Each user's activity sessions, split by gaps of more than 30 minutes, over the log read as a stream.
+
+    The stream appends decoded events once each to a folder; sessions are
+    computed from that folder, so they depend only on the events received.
+    """
+    ensure_work_root(spark)
+    folder = storage.new_folder(spark, "session-events")
+    decode_to_folder(_log_stream(spark, tables_dir), folder)
+    return activity.editor_sessions(read_decoded_events(spark, folder))
 
 
 EDITOR_SESSIONS_SQL = _ev_sql("""
@@ -997,7 +1004,9 @@ def statistics_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame
     records = _records(spark, tables_dir)
     bounds = records.groupBy("log_partition").agg(
         ((F.min("log_offset") + F.max("log_offset")) / 2).cast("long").alias("_cut"))
-    cut = records.join(F.broadcast(bounds), "log_partition")
+    # One row per log partition; broadcast only when that count is small.
+    small = bounds.limit(MAX_LOG_PARTITIONS + 1).count() <= MAX_LOG_PARTITIONS
+    cut = records.join(F.broadcast(bounds) if small else bounds, "log_partition")
     store = SnapshotStore(spark, storage.new_folder(spark, "snapshot-merge"))
     publish_base(spark, store, cut.where(F.col("log_offset") < F.col("_cut")).drop("_cut"), AS_OF, MODE)
     merged = merge_slice(spark, store, cut.where(F.col("log_offset") >= F.col("_cut")).drop("_cut"), AS_OF, MODE)

@@ -103,6 +103,22 @@ def decoded_records(records: DataFrame) -> DataFrame:
     return classified.dropDuplicates(["log_offset"])
 
 
+def decode_to_folder(records: DataFrame, folder: str, trigger: dict | None = None, wait: bool = True):
+    """Append each record of a stream, decoded once and without copies, to folder/decoded."""
+    q = decoded_records(records).writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", f"{folder}/_checkpoints/decoded").trigger(
+        **(trigger or {"availableNow": True})).start(f"{folder}/decoded")
+    if wait:
+        run_to_completion(q)
+    return q
+
+
+def read_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid events of a decoded folder, as typed events."""
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(f"{folder}/decoded")
+    return decoded.where(F.col("reason").isNull()).select(F.col("log_offset").alias("event_seq"), *EVENT_COLUMNS[1:])
+
+
 class StatisticsStream:
     """The 48 results kept current from a record stream, under one output folder.
 
@@ -124,9 +140,7 @@ class StatisticsStream:
         check_params(self.spark, self.folder, {"as_of": to_utc_datetime(self.as_of).isoformat(), "mode": self.mode})
 
     def _decode_query(self, records: DataFrame, trigger: dict | None):
-        return decoded_records(records).writeStream.format("parquet").outputMode("append").option(
-            "checkpointLocation", f"{self.folder}/_checkpoints/decoded").trigger(
-            **(trigger or {"availableNow": True})).start(f"{self.folder}/decoded")
+        return decode_to_folder(records, self.folder, trigger, wait=False)
 
     def _aggregate_queries(self, trigger: dict | None, parts):
         from wikipulse.sources import storage
