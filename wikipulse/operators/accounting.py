@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikipulse.sources.event_log import classify_records, drop_copies, spread_scan
+from wikipulse.sources.event_log import classify_records, spread_scan
 from wikipulse.sources.feeds import classify_frames
 
 
 def reject_summary(records: DataFrame, frames: DataFrame, languages: DataFrame) -> DataFrame:
     """(source, outcome, records) with records > 0; per source the records sum to its landed rows."""
-    classified = drop_copies(classify_records(spread_scan(records)).select("log_offset", "reason"))
-    log_outcomes = classified.groupBy(F.coalesce("reason", F.lit("accepted")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("records")).select(F.lit("event_log").alias("source"), "outcome", "records")
-    landed = records.agg(F.count(F.lit(1)).alias("_rows"),
-                         F.count_distinct("log_offset").alias("_records"))
-    dups = landed.select(F.lit("event_log").alias("source"), F.lit("duplicate").alias("outcome"),
-                         (F.col("_rows") - F.col("_records")).alias("records"))
+    # One row per record with its number of landed copies; then one row per outcome.
+    per_record = classify_records(spread_scan(records)).groupBy("log_offset", "reason").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    per_outcome = per_record.groupBy(F.coalesce("reason", F.lit("accepted")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("_copies") - 1).alias("_extra"))
+    log_outcomes = per_outcome.select(F.lit("event_log").alias("source"), "outcome", "records")
+    dups = per_outcome.agg(F.sum("_extra").alias("records")).select(
+        F.lit("event_log").alias("source"), F.lit("duplicate").alias("outcome"), "records")
     kept = (F.col("event") == "message") & (F.length("data") > 1)
     dropped = frames.where(~F.coalesce(kept, F.lit(False))).groupBy("feed").agg(
         F.count(F.lit(1)).alias("records")).select(F.col("feed").alias("source"), F.lit("dropped").alias("outcome"),

@@ -94,10 +94,12 @@ def heavy_pages(events: DataFrame, as_of, mode: str = "trailing", share: float =
     """
     flags = range_flags(F.col("event_time"), as_of, mode)
     ev = events.where(widest_range(F.col("event_time"), as_of, mode))
-    totals = _unpivot(ev.agg(*[F.count_if(flags[r]).alias(f"t_{r}") for r in RANGES]), [], {"total": "t"})
-    per_page = ev.where(F.col("page_title").isNotNull()).groupBy("page_title").agg(
-        *[F.count_if(flags[r]).alias(f"n_{r}") for r in RANGES])
-    long = _unpivot(per_page, ["page_title"], {"est_events": "n"})
+    # Counts per title (the null title included, for the totals) are computed
+    # once and checkpointed; the per-range totals are summed from them.
+    per_page = ev.groupBy("page_title").agg(*[F.count_if(flags[r]).alias(f"n_{r}") for r in RANGES]).checkpoint()
+    totals = _unpivot(per_page.agg(*[F.sum(f"n_{r}").alias(f"t_{r}") for r in RANGES]), [], {"total": "t"})
+    long = _unpivot(per_page.where(F.col("page_title").isNotNull()), ["page_title"], {"est_events": "n"})
+    # At most four total rows are broadcast.
     return long.join(F.broadcast(totals), "time_range").where(
         (F.col("est_events") > 0) & (F.col("est_events") >= F.lit(share) * F.col("total"))
     ).select("time_range", "page_title", "est_events")
@@ -157,10 +159,12 @@ def weekly_share_change(events: DataFrame, as_of) -> DataFrame:
     now = in_range(F.col("event_time"), "week", as_of, "trailing")
     prev = in_range(F.col("event_time"), "week", _shift(as_of, timedelta(days=-7)), "trailing")
     created = events.where((F.col("change_type") == "new") & (now | prev))
-    totals = created.agg(F.count_if(now).alias("_tn"), F.count_if(prev).alias("_tp")).withColumn("_k", F.lit(0))
-    per_lang = created.where(F.col("lang").isNotNull()).groupBy("lang").agg(
-        F.count_if(now).alias("_n"), F.count_if(prev).alias("_p")).withColumn("_k", F.lit(0))
-    joined = per_lang.join(F.broadcast(totals), "_k")
+    # One row per language (null included, for the totals); the table has one
+    # row per language name, so the totals window over it stays tiny.
+    per_lang = created.groupBy("lang").agg(F.count_if(now).alias("_n"), F.count_if(prev).alias("_p"))
+    everything = Window.partitionBy()
+    joined = per_lang.withColumn("_tn", F.sum("_n").over(everything)).withColumn(
+        "_tp", F.sum("_p").over(everything)).where(F.col("lang").isNotNull())
 
     def pct(n, t):
         return F.when(F.col(t) > 0, F.col(n).cast("double") * F.lit(100.0) / F.col(t).cast("double")).otherwise(
@@ -260,10 +264,15 @@ def creation_to_first_edit(events: DataFrame, horizon: timedelta = timedelta(day
                          F.unix_micros("event_time").alias("_t"))
     keyed = keyed.withColumn("_h", F.floor(F.col("_t") / F.lit(MICROS_PER_HOUR)).cast("long"))
     is_edit = F.col("change_type") == "edit"
-    same_hour = Window.partitionBy("lang", "page_title", "_h").orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
-    local = keyed.withColumn("_next_local", F.min(F.when(is_edit, F.col("_t"))).over(same_hour)).where(
-        F.col("change_type") == "new")
-    hourly = keyed.groupBy("lang", "page_title", "_h").agg(F.min(F.when(is_edit, F.col("_t"))).alias("_emin"))
+    page_hour = Window.partitionBy("lang", "page_title", "_h")
+    same_hour = page_hour.orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
+    # Both the first later edit within the hour and the hour's first edit come
+    # from one shuffle by (lang, page_title, hour), checkpointed so that the two
+    # uses below read it instead of decoding the events again.
+    windowed = keyed.withColumn("_next_local", F.min(F.when(is_edit, F.col("_t"))).over(same_hour)).withColumn(
+        "_emin_row", F.min(F.when(is_edit, F.col("_t"))).over(page_hour)).checkpoint()
+    local = windowed.where(F.col("change_type") == "new")
+    hourly = windowed.groupBy("lang", "page_title", "_h").agg(F.min("_emin_row").alias("_emin"))
     later = Window.partitionBy("lang", "page_title").orderBy("_h").rangeBetween(1, hz_hours)
     hourly = hourly.withColumn("_next_later", F.min("_emin").over(later)).drop("_emin")
     joined = local.join(hourly, ["lang", "page_title", "_h"], "left")
@@ -291,8 +300,9 @@ def editor_sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30),
     w = Window.partitionBy("user_name", "_b").orderBy("_t")
     prev_t = F.lag("_t").over(w)
     ev = ev.withColumn("_new", prev_t.isNull() | (F.col("_t") - prev_t > F.lit(gap_us)))
+    # Checkpointed: the block summary and the final join both read these rows.
     ev = ev.withColumn("_local_start", F.max(F.when(F.col("_new"), F.col("_t"))).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
+        w.rowsBetween(Window.unboundedPreceding, 0))).checkpoint()
     blocks = ev.groupBy("user_name", "_b").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"),
         F.count_if("_new").alias("_sessions"), F.max("_local_start").alias("_tail_start"))
@@ -329,13 +339,13 @@ def log_partition_health(records: DataFrame, block_size: int = 1 << 20) -> DataF
     and each block's first record against the previous block's last record on
     a per-block summary, so a large partition is never sorted in one task.
     """
-    rows = records.groupBy("log_partition").agg(F.count(F.lit(1)).alias("rows"))
-    recs = records.select("log_partition", "log_offset", "log_time").distinct().withColumn(
+    recs = records.groupBy("log_partition", "log_offset", "log_time").agg(
+        F.count(F.lit(1)).alias("_copies")).withColumn(
         "_b", F.floor(F.col("log_offset") / F.lit(block_size)).cast("long"))
     w = Window.partitionBy("log_partition", "_b").orderBy("log_offset")
     recs = recs.withColumn("_ooo", F.coalesce(F.col("log_time") < F.lag("log_time").over(w), F.lit(False)))
     blocks = recs.groupBy("log_partition", "_b").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if("_ooo").alias("_ooo_n"),
+        F.count(F.lit(1)).alias("_n"), F.sum("_copies").alias("_rows"), F.count_if("_ooo").alias("_ooo_n"),
         F.min("log_offset").alias("_min"), F.max("log_offset").alias("_max"),
         F.min("log_time").alias("_tmin"), F.max("log_time").alias("_tmax"),
         F.min_by("log_time", "log_offset").alias("_first_time"),
@@ -344,10 +354,10 @@ def log_partition_health(records: DataFrame, block_size: int = 1 << 20) -> DataF
     blocks = blocks.withColumn("_edge_ooo", F.coalesce(
         (F.col("_first_time") < F.lag("_last_time").over(bw)).cast("long"), F.lit(0)))
     per_part = blocks.groupBy("log_partition").agg(
-        F.sum("_n").alias("records"), F.min("_min").alias("min_offset"), F.max("_max").alias("max_offset"),
+        F.sum("_rows").alias("rows"), F.sum("_n").alias("records"), F.min("_min").alias("min_offset"), F.max("_max").alias("max_offset"),
         F.min("_tmin").alias("first_log_time"), F.max("_tmax").alias("last_log_time"),
         (F.sum("_ooo_n") + F.sum("_edge_ooo")).alias("out_of_order"))
-    return rows.join(per_part, "log_partition").select(
+    return per_part.select(
         "log_partition", "rows", "records", (F.col("rows") - F.col("records")).alias("replayed"),
         "min_offset", "max_offset", (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("gaps"),
         "first_log_time", "last_log_time", F.col("out_of_order").cast("long").alias("out_of_order"))

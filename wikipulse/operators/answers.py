@@ -7,7 +7,7 @@ here prune to one partition folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikipulse.operators.dimensions import check_dimension
@@ -42,14 +42,15 @@ def count_lookup(counts: DataFrame, time: str, dimension: str, metric: str, key:
 def share_table(counts: DataFrame, metric_column: str) -> DataFrame:
     """pct = count * 100 / the 'all' count, for every range and non-'all' key.
 
-    The totals are the 'all' rows: at most one per range, so at most four rows
-    are broadcast whatever the data size.
+    The total is taken by a window over each range's rows of the counts table,
+    which holds one row per range and group key (a few hundred at most), so the
+    counts are computed once and never joined with themselves.
     """
-    totals = counts.where(F.col("dimension") == "all").select(
-        "time_range", F.col(metric_column).alias("_total")
-    )
-    keyed = counts.where((F.col("dimension") != "all") & (F.col(metric_column) > 0))
-    return keyed.join(F.broadcast(totals), "time_range").where(F.col("_total") > 0).select(
+    per_range = Window.partitionBy("time_range")
+    total = F.max(F.when(F.col("dimension") == "all", F.col(metric_column))).over(per_range)
+    keyed = counts.withColumn("_total", total).where(
+        (F.col("dimension") != "all") & (F.col(metric_column) > 0))
+    return keyed.where(F.col("_total") > 0).select(
         "time_range", "dimension", "dim_key",
         (F.col(metric_column).cast("double") * F.lit(100.0) / F.col("_total").cast("double")).alias("pct"),
     )

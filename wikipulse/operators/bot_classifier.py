@@ -38,7 +38,7 @@ def user_features(events: DataFrame, min_events: int = 20) -> DataFrame:
     # so a user sending a large share of all events is combined map-side.
     ev = events.where(F.col("user_name") != "").select(
         "user_name", "event_time", "change_type", "page_title", "lang", "is_bot", "is_revert",
-        (F.unix_micros("event_time") / F.lit(float(MICROS_PER_SECOND))).alias("_t"))
+        (F.unix_micros("event_time") / F.lit(float(MICROS_PER_SECOND))).alias("_t")).checkpoint()
     per_page = ev.groupBy("user_name", "page_title").agg(F.count(F.lit(1)).alias("_pn")).groupBy("user_name").agg(
         F.max("_pn").alias("_max_pn"))
     t = F.col("change_type")

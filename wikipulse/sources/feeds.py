@@ -128,6 +128,8 @@ def cross_feed_pairs(events_with_host: DataFrame) -> DataFrame:
     the recent-change title with spaces as underscores.  An equi-join on those
     four keys; null titles never match.
     """
+    # Both sides come from one set of events: checkpoint it so frames are parsed once.
+    events_with_host = events_with_host.checkpoint()
     pc = events_with_host.where(F.col("feed") == PAGE_CREATE).select(
         F.col("event_seq").alias("pc_seq"), "host", "user_name", "event_time", "page_title")
     rc = events_with_host.where((F.col("feed") == RECENT_CHANGE) & (F.col("change_type") == "new")).select(
