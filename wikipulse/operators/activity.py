@@ -180,6 +180,15 @@ def _shift(as_of, delta: timedelta) -> datetime:
     return to_utc_datetime(as_of) + delta
 
 
+def bot_share_by_hour(events: DataFrame) -> DataFrame:
+    """Per language and UTC hour of day (0-23): events, bot events and the bots' share of them."""
+    hour = (F.floor(F.pmod(F.unix_micros("event_time"), F.lit(86_400 * MICROS_PER_SECOND))
+                    / F.lit(3600 * MICROS_PER_SECOND))).cast("int")
+    return events.where(F.col("lang").isNotNull()).groupBy("lang", hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if("is_bot").alias("bot_events")
+    ).withColumn("bot_share", F.col("bot_events").cast("double") / F.col("events").cast("double"))
+
+
 def user_first_last_seen(events: DataFrame) -> DataFrame:
     """Per user: first and last event time, events, distinct languages, and the latest bot flag."""
     return events.groupBy("user_name").agg(

@@ -1056,3 +1056,16 @@ def live_bucket_trailing_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 LIVE_BUCKET_TRAILING_COUNTS_SQL = STATISTICS_BUILD_SQL
+
+
+def bot_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each language's activity bots send at each UTC hour of the day, over the whole log."""
+    return activity.bot_share_by_hour(_all_events(spark, tables_dir))
+
+
+BOT_SHARE_BY_HOUR_SQL = "WITH " + log.DECODED_EVENTS_SQL + """
+SELECT lang, hour(event_time)::INTEGER AS hour_of_day, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE is_bot)::BIGINT AS bot_events,
+       (count(*) FILTER (WHERE is_bot))::DOUBLE / count(*)::DOUBLE AS bot_share
+FROM events WHERE lang IS NOT NULL GROUP BY ALL
+"""
