@@ -131,3 +131,31 @@ def test_feed_ingest_stream_restarts_without_loss_or_repeats(spark, data_dir):
     expected = feed_ingest_events(frames, languages)
     assert rows_of_spark(got) == rows_of_spark(expected)
     assert spark.read.text(f"{out}/log").count() == expected.count()
+
+
+def test_buckets_answer_any_whole_minute_anchor(spark, log_parts):
+    from wikipulse.streaming.statistics import read_live_buckets, run_live_buckets, trailing_counts_from_buckets
+
+    records, paths = log_parts
+    folder = tempfile.mkdtemp(prefix="buckets-")
+    run_live_buckets(spark, read_event_log(spark, _stream_from(spark, paths), streaming=True,
+                                           max_files_per_trigger=2), folder)
+    buckets = read_live_buckets(spark, folder, "counts")
+    events = decode_events(records)
+    for anchor in ("2026-10-20T13:37:00Z", "2026-10-31T23:59:00Z"):
+        got = trailing_counts_from_buckets(buckets, anchor)
+        assert rows_of_spark(got) == rows_of_spark(statistics.count_table(events, anchor, "trailing"))
+    with pytest.raises(ValueError):
+        trailing_counts_from_buckets(buckets, "2026-10-20T13:37:30Z")
+
+
+def test_page_leaderboard_from_the_stream(spark, log_parts):
+    from wikipulse.operators import ranking
+
+    records, paths = log_parts
+    out = tempfile.mkdtemp(prefix="stats-pages-")
+    job = StatisticsStream(spark, out, AS_OF, "literal")
+    job.run(read_event_log(spark, _stream_from(spark, paths), streaming=True), ("pages",))
+    board = job.leaderboard("pages", 5).selectExpr("time_range", "dimension", "dim_key", "rank", "entity", "score")
+    expected = ranking.top_pages(statistics.page_tally_table(decode_events(records), AS_OF, "literal"))
+    assert rows_of_spark(board) == rows_of_spark(expected)
