@@ -31,21 +31,31 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        # A struct: compare as a mapping of field name to value, like DuckDB's dicts.
+        return ("struct", tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        items = tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return ("struct", items) if _is_struct(v) else items
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
+_STRUCT_FIELDS = {"rank", "name", "score", "is_bot"}
+
+
+def _is_struct(d: dict) -> bool:
+    """DuckDB returns both maps and structs as dicts; structs here have known field names."""
+    return bool(d) and set(d) <= _STRUCT_FIELDS
+
+
 def rows_of_spark(df):
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    return Counter(tuple(_norm(x) for x in tuple(r)) for r in df.collect())
 
 
 def rows_of_sql(con, sql):
-    return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
+    return Counter(tuple(_norm(x) for x in tuple(r)) for r in con.execute(sql).fetchall())
 
 
 def diff(df, con, sql, limit=5):

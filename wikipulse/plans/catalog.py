@@ -869,6 +869,49 @@ def api_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     stored_counts(tables), ranking.top_users(users), ranking.top_pages(pages))
 
 
+_REQUEST_CTES = _REQUESTS_SQL.replace("WITH reqs AS", ", reqs AS", 1)
+
+API_REQUEST_ANSWERS_SQL = _stat_sql(_REQUEST_CTES + """
+, shares AS (
+  SELECT c.time_range AS time, c.dimension AS filter, m.metric,
+         map_from_entries(list(struct_pack(k := c.dim_key,
+           v := CASE m.metric WHEN 'countPagesCreated' THEN c.pages_created ELSE c.pages_modified END::DOUBLE * 100.0
+                / CASE m.metric WHEN 'countPagesCreated' THEN t.pages_created ELSE t.pages_modified END::DOUBLE)))
+           AS shares
+  FROM counts c JOIN counts t ON t.time_range = c.time_range AND t.dimension = 'all'
+  CROSS JOIN (VALUES ('countPagesCreated'), ('countPagesModified')) m(metric)
+  WHERE c.dimension <> 'all'
+    AND CASE m.metric WHEN 'countPagesCreated' THEN c.pages_created ELSE c.pages_modified END > 0
+    AND CASE m.metric WHEN 'countPagesCreated' THEN t.pages_created ELSE t.pages_modified END > 0
+  GROUP BY c.time_range, c.dimension, m.metric),
+ub AS (SELECT time_range, dimension, dim_key, user_name AS name, num_commits AS score, is_bot,
+              row_number() OVER (PARTITION BY time_range, dimension, dim_key
+                                 ORDER BY num_commits DESC, user_name ASC) AS rank FROM user_tallies),
+pb AS (SELECT time_range, dimension, dim_key, page_title AS name, num_modifications AS score, NULL::BOOLEAN AS is_bot,
+              row_number() OVER (PARTITION BY time_range, dimension, dim_key
+                                 ORDER BY num_modifications DESC, page_title ASC NULLS LAST) AS rank FROM page_tallies),
+boards AS (
+  SELECT time_range AS time, dimension AS filter, dim_key AS key, 'mostActiveUsers' AS metric,
+         list(struct_pack(rank := rank::INTEGER, name := name, score := score, is_bot := is_bot) ORDER BY rank)
+           AS board
+  FROM ub WHERE rank <= 5 GROUP BY ALL
+  UNION ALL
+  SELECT time_range, dimension, dim_key, 'mostActivePages',
+         list(struct_pack(rank := rank::INTEGER, name := name, score := score, is_bot := is_bot) ORDER BY rank)
+  FROM pb WHERE rank <= 5 GROUP BY ALL)
+SELECT p.request_id,
+       (CASE WHEN p.reason IS NOT NULL THEN 400
+             WHEN p.metric IN ('countPagesCreated', 'countPagesModified') THEN 200
+             WHEN b.board IS NOT NULL THEN 200 ELSE 404 END)::INTEGER AS status,
+       CASE WHEN p.reason IS NULL AND p.metric IN ('countPagesCreated', 'countPagesModified')
+            THEN coalesce(s.shares, map_from_entries([]::STRUCT(k VARCHAR, v DOUBLE)[])) END AS shares,
+       CASE WHEN p.reason IS NULL AND p.metric NOT IN ('countPagesCreated', 'countPagesModified')
+            THEN b.board END AS board
+FROM p LEFT JOIN shares s ON s.time = p.time AND s.filter = p.filter AND s.metric = p.metric
+LEFT JOIN boards b ON b.time = p.time AND b.filter = p.filter AND b.metric = p.metric AND b.key = p.key
+""")
+
+
 def frames_to_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: frames to events (quarantine, gzip log), then all statistics stored; the counts table."""
     ensure_work_root(spark)
