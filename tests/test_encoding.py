@@ -69,3 +69,34 @@ def test_kafka_columns_become_log_records(spark):
     assert rec.columns == ["log_offset", "log_partition", "log_time", "payload"]
     ev = decode_events(rec).collect()
     assert len(ev) == 1 and ev[0].event_seq == 7 and ev[0].is_bot is False
+
+
+def test_documents_parse_back_to_their_rows(spark, data_dir):
+    from wikipulse.operators import answers, documents, ranking, statistics
+
+    as_of = "2026-11-01T00:00:00Z"
+    events = decode_events(read_event_log(spark, os.path.join(data_dir, "sf0.001", "event_log.parquet")))
+    counts = statistics.count_table(events, as_of, "trailing")
+    docs = {(r.time_range, r.dimension, r.metric): json.loads(r.document)
+            for r in documents.share_documents(counts).collect()}
+    for metric, column in answers.COUNT_METRICS.items():
+        for r in answers.share_table(counts, column).collect():
+            assert abs(docs[(r.time_range, r.dimension, metric)][r.dim_key] - r.pct) <= 1e-12 * r.pct
+    assert sum(len(d) for d in docs.values()) == sum(
+        answers.share_table(counts, c).count() for c in answers.COUNT_METRICS.values())
+
+    users = ranking.top_users(statistics.user_tally_table(events, as_of, "trailing"))
+    pages = ranking.top_pages(statistics.page_tally_table(events, as_of, "trailing"))
+    boards = {(r.time_range, r.dimension, r.dim_key, r.metric): json.loads(r.document)
+              for r in documents.leaderboard_documents(users, pages).collect()}
+    expected_users = {}
+    for r in users.orderBy("rank").collect():
+        expected_users.setdefault((r.time_range, r.dimension, r.dim_key, "mostActiveUsers"), []).append(
+            {"UserName": r.user_name, "IsBot": r.is_bot, "NumCommits": r.num_commits})
+    expected_pages = {}
+    for r in pages.orderBy("rank").collect():
+        doc = {"NumModifications": r.num_modifications}
+        if r.page_title is not None:
+            doc["Title"] = r.page_title
+        expected_pages.setdefault((r.time_range, r.dimension, r.dim_key, "mostActivePages"), []).append(doc)
+    assert boards == {**expected_users, **expected_pages}
