@@ -150,3 +150,20 @@ def test_wire_payloads(spark):
     assert ev[11].event_time == datetime(2026, 10, 1, 0, 0, 0, 123456)
     assert ev[11].user_name == "" and ev[11].change_type == "" and ev[11].lang is None
     assert ev[12].lang == "english " and ev[12].revert_details == '{"b":1}'
+
+
+def test_cap_is_exact_across_bucket_edges(spark, data_dir, languages):
+    import os
+
+    from wikipulse.sources.tables import read_feed_frames
+
+    frames = read_feed_frames(spark, os.path.join(data_dir, "sf0.001", "feed_frames.parquet"))
+    events = feeds.feed_ingest_events(frames, languages).cache()
+    by_feed = {}
+    for r in events.orderBy("event_seq").collect():
+        by_feed.setdefault(r.feed, []).append(r.event_seq)
+    for n in (0, 1, 37, 10_000):
+        expected = sorted(s for seqs in by_feed.values() for s in seqs[:n])
+        for bucket in (1, 3, 16, 1 << 20):
+            got = sorted(r.event_seq for r in feeds.cap_per_feed(events, n, bucket).collect())
+            assert got == expected, (n, bucket)

@@ -30,7 +30,11 @@ def test_payload_is_parsed_once(spark, data_dir):
     assert plan.count("parseJson") == 1
 
 
-def test_cap_per_feed_limits_before_the_shuffle(spark, data_dir):
+def test_cap_per_feed_ranks_within_buckets_not_whole_feeds(spark, data_dir):
+    import re
+
     from wikipulse.plans import catalog
 
-    assert "WindowGroupLimit" in _plan(catalog.cap_per_feed(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(catalog.cap_per_feed(spark, os.path.join(data_dir, "sf0.001")))
+    ranking_windows = re.findall(r"Window \[row_number\(\)[^\n]*?\], \[([^\]]*)\]", plan)
+    assert ranking_windows and all("_b#" in keys for keys in ranking_windows)

@@ -107,18 +107,34 @@ def union_feeds(recent_changes: DataFrame, page_creates: DataFrame) -> DataFrame
     return rc.unionByName(pc).select(*FEED_EVENT_COLUMNS)
 
 
-def cap_per_feed(events: DataFrame, n: int = 1000) -> DataFrame:
-    """The first n events of each feed by event_seq.
-
-    The row_number filter is planned as a WindowGroupLimit before and after
-    the shuffle, so each task forwards at most n rows per feed.
+def cap_per_feed(events: DataFrame, n: int = 1000, bucket_size: int = 1 << 20) -> DataFrame:
+    """The first n events of each feed by event_seq, exactly, without ranking a whole feed in one task.
+
+    event_seq is unique, so a bucket of bucket_size consecutive sequence numbers
+    holds at most that many events.  Events per (feed, bucket) are counted, a
+    running sum over that small table gives each bucket's starting position,
+    and only buckets starting below n are kept (at most n per feed).  Rows are
+    then ranked inside their bucket, so every window holds at most one bucket.
+    The events are checkpointed because both the counts and the selection read them.
     """
     from pyspark.sql import Window
 
     if n < 0:
         raise ValueError("n must not be negative")
-    w = Window.partitionBy("feed").orderBy("event_seq")
-    return events.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
+    keyed = events.withColumn("_b", F.floor(F.col("event_seq") / F.lit(bucket_size)).cast("long")).checkpoint()
+    per_bucket = keyed.groupBy("feed", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("feed").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_bucket.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where(
+        F.col("_before") < n).select("feed", "_b", "_before")
+    # Each kept bucket holds at least one of the first n events of its feed.
+    small = starts.limit(MAX_CAP_BUCKETS + 1).count() <= MAX_CAP_BUCKETS
+    chosen = keyed.join(F.broadcast(starts) if small else starts, ["feed", "_b"])
+    in_bucket = Window.partitionBy("feed", "_b").orderBy("event_seq")
+    return chosen.withColumn("_r", F.row_number().over(in_bucket)).where(
+        F.col("_r") + F.col("_before") <= n).select(*events.columns)
+
+
+MAX_CAP_BUCKETS = 1_000_000
 
 
 def cross_feed_pairs(events_with_host: DataFrame) -> DataFrame:
