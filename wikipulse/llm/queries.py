@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.llm import fingerprints, mixing, near_duplicates, packing, sharding, warc
+from wikipulse.llm import fingerprints, html_text, language_model, mixing, near_duplicates, packing, personal_data, sharding, vectors, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,11 +31,21 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity under the trusted text of its language, and whether it is accepted."""
+    return language_model.quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles, and the one to keep."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers and learned identifiers in every document."""
+    return personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight shards of near equal bytes that keep documents with like metadata together."""
     code = lambda c: F.crc32(F.col(c).cast("binary"))
@@ -44,6 +54,16 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors within a cosine of 0.9 of each other, as links per vector and linked groups."""
+    return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without what its site repeats around it."""
+    return html_text.main_texts(_table(spark, tables_dir, "pages"))
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order in which documents of all sources interleave to tempered weights, in blocks of 256 KiB."""
     docs = _table(spark, tables_dir, "documents")
