@@ -1,54 +1,56 @@
-"""Redelivery dedup over a stream equals the greedy rule applied to the whole log."""
+"""Redelivered records: the rule on made-up rows, in any arrival order and batching."""
 
 import os
 import tempfile
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-import pandas as pd
+import pytest
 
+from wikipulse import schemas
 from wikipulse.sources.tables import read_event_log
-from wikipulse.streaming.dedup import keep_first_per_horizon, keep_per_bucket, run_redelivery_dedup
+from wikipulse.streaming.dedup import kept_records, land_records
 
+START = datetime(2026, 10, 1)
 
-def test_greedy_rule_on_made_up_rows():
-    # Made-up rows: times in minutes for one payload.
-    minutes = [0, 5, 10, 11, 20, 21, 21, 22]
-    rows = pd.DataFrame({"log_offset": range(len(minutes)), "_t": [m * 60_000_000 for m in minutes]})
-    kept, last = keep_first_per_horizon(rows, None)
-    assert kept["log_offset"].tolist() == [0, 3, 7]
-    assert last == 22 * 60_000_000
 
+def _record(offset, minutes, payload, partition=0):
+    return offset, partition, START + timedelta(minutes=minutes), payload
 
-def test_stream_equals_greedy_over_the_log(spark, data_dir):
-    path = os.path.join(data_dir, "sf0.001", "event_log.parquet")
-    folder = tempfile.mkdtemp(prefix="dedup-")
-    run_redelivery_dedup(read_event_log(spark, os.path.join(data_dir, "sf0.001", "event_log[.]parquet"),
-                                        streaming=True), folder)
-    got = {r.log_offset for r in spark.read.parquet(f"{folder}/out").collect()}
-    rows = read_event_log(spark, path).select("log_offset", "log_time", "payload").distinct().collect()
+
+def _greedy(rows):
     by_payload, expected = {}, set()
-    for r in rows:
-        if r.payload is None:
-            expected.add(r.log_offset)
+    for offset, _, t, payload in set(rows):
+        if payload is None:
+            expected.add(offset)
         else:
-            by_payload.setdefault(r.payload, []).append((r.log_time, r.log_offset))
-    for recs in by_payload.values():
+            by_payload.setdefault(payload, []).append((t, offset))
+    for records in by_payload.values():
         last = None
-        for t, off in sorted(recs):
+        for t, offset in sorted(records):
             if last is None or t - last > timedelta(minutes=10):
-                expected.add(off)
+                expected.add(offset)
                 last = t
-    assert got == expected
-
-
-def test_bucketed_rule_matches_per_payload_rule():
-    # Made-up rows: two payload keys interleaved, times in minutes.
-    rows = pd.DataFrame({
-        "_key": ["a", "b", "a", "b", "a", "a"],
-        "log_offset": [1, 2, 3, 4, 5, 6],
-        "_t": [m * 60_000_000 for m in (0, 0, 10, 11, 11, 30)],
-    })
-    last = {"b": -60_000_000}
-    kept = keep_per_bucket(rows, last)
-    assert sorted(kept["log_offset"].tolist()) == [1, 4, 5, 6]
-    assert last == {"a": 30 * 60_000_000, "b": 11 * 60_000_000}
+    return expected
+
+
+# Made up for the test: two log partitions, the second hours behind the first.
+FAST = [_record(1, 600, "a"), _record(2, 605, "a"), _record(5, 611, "a"), _record(6, 640, None)]
+SLOW = [_record(3, 0, "b", 1), _record(4, 1, None, 1), _record(7, 595, "a", 1), _record(8, 10, "b", 1), _record(9, 11, "b", 1), _record(9, 11, "b", 1)]
+
+
+@pytest.mark.parametrize("batches", [[FAST, SLOW], [SLOW, FAST], [FAST + SLOW]])
+def test_late_partitions_lose_nothing(spark, batches):
+    source, folder = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="dedup-")
+    for batch in batches:  # each call resumes from the checkpoint
+        spark.createDataFrame(batch, schemas.EVENT_LOG).coalesce(1).write.mode("append").parquet(source)
+        land_records(read_event_log(spark, source, streaming=True), folder)
+    got = [r.log_offset for r in kept_records(spark.read.parquet(f"{folder}/landed")).collect()]
+    assert sorted(got) == [3, 4, 5, 6, 7, 9]
+    assert sorted(got) == sorted(_greedy(FAST + SLOW))
+
+
+def test_whole_log_equals_the_rule(spark, data_dir):
+    log = read_event_log(spark, os.path.join(data_dir, "sf0.001", "event_log.parquet"))
+    rows = [tuple(r) for r in log.select("log_offset", "log_partition", "log_time", "payload").collect()]
+    got = [r.log_offset for r in kept_records(log).collect()]
+    assert sorted(got) == sorted(_greedy(rows))

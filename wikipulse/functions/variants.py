@@ -13,9 +13,23 @@ from pyspark.sql import functions as F
 JSON_WHITESPACE_THEN_BRACE = r"^[ \t\r\n]*\{"
 
 
+def parse_json(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else; null otherwise.
+
+    The parser stops after the first value it can read, so the text is parsed as
+    a member of an object whose last member can only be reached when nothing
+    follows the value.  Repeated keys are accepted where the session sets
+    spark.sql.variant.allowDuplicateKeys, as the table readers do.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end of text":true}')))
+    # Filtering an array of one names the parsed value, so it is parsed once.
+    ended = F.get(F.filter(F.array(whole), lambda v: F.try_variant_get(v, '$["end of text"]', "boolean")), 0)
+    return F.try_variant_get(ended, "$.value", "variant")
+
+
 def parse_object(text: Column) -> Column:
     """The VARIANT of a JSON object, or null for null text, bad JSON or a non-object."""
-    return F.when(text.rlike(JSON_WHITESPACE_THEN_BRACE), F.try_parse_json(text))
+    return F.when(text.rlike(JSON_WHITESPACE_THEN_BRACE), parse_json(text))
 
 
 def field(v: Column, path: str) -> Column:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikipulse.sources.event_log import classify_records, spread_scan
+from wikipulse.sources.event_log import classify_records
 from wikipulse.sources.feeds import classify_frames
 
 
 def reject_summary(records: DataFrame, frames: DataFrame, languages: DataFrame) -> DataFrame:
     """(source, outcome, records) with records > 0; per source the records sum to its landed rows."""
     # One row per record with its number of landed copies; then one row per outcome.
-    per_record = classify_records(spread_scan(records)).groupBy("log_offset", "reason").agg(
+    per_record = classify_records(records).groupBy("log_offset", "reason").agg(
         F.count(F.lit(1)).alias("_copies"))
     per_outcome = per_record.groupBy(F.coalesce("reason", F.lit("accepted")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("_copies") - 1).alias("_extra"))

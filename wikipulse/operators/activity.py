@@ -230,7 +230,8 @@ def trailing_day_series(events: DataFrame, start, end, step: timedelta = timedel
                      F.lit((s1 - s0) // st))
     ev = events.where(F.col("lang").isNotNull() & F.col("change_type").isin("new", "edit")).where(
         (F.col("event_time") > instant_literal(start, -length)) & (F.col("event_time") <= instant_literal(end)))
-    anchored = ev.select("lang", "change_type", F.explode(F.sequence(first_i, last_i)).alias("_i"))
+    # With steps longer than the range, some events lie between two anchors' ranges.
+    anchored = ev.where(first_i <= last_i).select("lang", "change_type", F.explode(F.sequence(first_i, last_i)).alias("_i"))
     return anchored.groupBy("_i", "lang").agg(
         F.count_if(F.col("change_type") == "new").alias("pages_created"),
         F.count_if(F.col("change_type") == "edit").alias("pages_modified"),
@@ -294,7 +295,7 @@ def creation_to_first_edit(events: DataFrame, horizon: timedelta = timedelta(day
 
 
 def editor_sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30),
-                    block: timedelta = timedelta(days=1)) -> DataFrame:
+                    block: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per user, sessions of events separated by more than `gap`.
 
     Each user's timeline is cut into fixed time blocks: sessions are found

@@ -3,10 +3,8 @@
 The graph is bipartite: an edge joins a user and a page the user edited.  Two
 pages are in one component when a chain of shared editors links them; the
 page-page graph is never built (a busy editor would make it quadratic).
-Labels propagate by alternating minimum steps, page -> user -> page, each a
-join and a grouping with map-side combining, until no page label changes.
-Each round's labels are written to the shared working folder and read back,
-which cuts the lineage and lets a lost executor resume from the last round.
+Users and pages become numbered nodes (64-bit hashes of their names), and star
+contraction finds the components in few rounds even along long chains.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.sources import storage
+from wikipulse.operators.graph import connected_components
 
 
 def editor_page_edges(events: DataFrame) -> DataFrame:
@@ -23,26 +21,10 @@ def editor_page_edges(events: DataFrame) -> DataFrame:
         "user_name", "page_title").distinct()
 
 
-def connected_pages(spark: SparkSession, edges: DataFrame, folder: str | None = None,
-                    max_rounds: int = 1000) -> DataFrame:
+def connected_pages(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(page_title, component, size): component is the smallest title in the page's component."""
-    folder = folder or storage.new_folder(spark, "page-components")
-    edges_path = f"{folder}/edges"
-    edges.write.mode("errorifexists").parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
-    labels = edges.select("page_title").distinct().withColumn("label", F.col("page_title"))
-    for rnd in range(max_rounds):
-        user_min = edges.join(labels, "page_title").groupBy("user_name").agg(F.min("label").alias("ulabel"))
-        new = edges.join(user_min, "user_name").groupBy("page_title").agg(F.min("ulabel").alias("label"))
-        path = f"{folder}/labels-{rnd:05d}"
-        new.write.mode("errorifexists").parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "page_title").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("page_title", F.col("label").alias("component"), "size")
+    page = F.xxhash64(F.lit("page"), F.col("page_title"))
+    nodes = connected_components(edges.select(F.xxhash64(F.lit("user"), F.col("user_name")), page))
+    pages = edges.select("page_title", page.alias("node")).distinct().join(nodes, "node")
+    groups = pages.groupBy("component").agg(F.min("page_title").alias("first"), F.count(F.lit(1)).alias("size"))
+    return pages.join(groups, "component").select("page_title", F.col("first").alias("component"), "size")

@@ -9,8 +9,8 @@ the two.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +30,9 @@ from wikipulse.sources import storage
 from wikipulse.sources.snapshots import SnapshotStore
 from wikipulse.sources import feeds as _feeds
 from wikipulse.sources.languages import with_language_by_label, with_language_by_substring
-from wikipulse.plans.snapshot_merge import MAX_LOG_PARTITIONS, merge_slice, publish_base
+from wikipulse.plans.snapshot_merge import merge_slice, publish_base
 from wikipulse.streaming.changes import read_latest
-from wikipulse.streaming.dedup import run_redelivery_dedup
+from wikipulse.streaming.dedup import kept_records, land_records
 from wikipulse.streaming.feeds import read_stream_events, run_feed_ingest_stream
 from wikipulse.streaming.statistics import (
     StatisticsStream, decode_to_folder, read_decoded_events, read_live_buckets, run_live_buckets, run_window_counts, trailing_counts_from_buckets,
@@ -56,17 +56,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def ensure_work_root(spark: SparkSession) -> str:
-    """The shared working folder; on a local session without one, a fresh folder is set."""
-    try:
-        return storage.work_root(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wikipulse-work-"))
-        return storage.work_root(spark)
-
-
 def _records(spark, tables_dir):
     return read_event_log(spark, table_path(tables_dir, "event_log"))
 
@@ -222,13 +211,13 @@ TOP_PAGES_SQL = _stat_sql(ranking.SQL_TOP_PAGES.format(k=5))
 # ---------------------------------------------------------------- stored statistics
 
 
-def _store_root(spark) -> str:
-    return f"{ensure_work_root(spark)}/wikipulse/statistics"
+def _store_root(spark, tables_dir: str) -> str:
+    """One store for each folder of tables."""
+    return f"{storage.work_root(spark)}/wikipulse/statistics-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
 def _build(spark, tables_dir, as_of=AS_OF, mode=MODE):
-    ensure_work_root(spark)
-    return build_statistics(spark, _records(spark, tables_dir), _store_root(spark), as_of, mode)
+    return build_statistics(spark, _records(spark, tables_dir), _store_root(spark, tables_dir), as_of, mode)
 
 
 def statistics_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +238,6 @@ STATISTICS_CUBE_LITERAL_SQL = _stat_sql("SELECT * FROM counts", AS_OF, "literal"
 
 def materialize_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store counts, user and page tallies as one snapshot version; read the counts back."""
-    ensure_work_root(spark)
     events = _windowed_events(spark, tables_dir)
     store = SnapshotStore(spark, storage.new_folder(spark, "materialized"))
     store.publish(AS_OF, MODE, {
@@ -263,14 +251,18 @@ def materialize_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 MATERIALIZE_STATISTICS_SQL = STATISTICS_BUILD_SQL
 
 
-def _stored(spark, tables_dir, table):
-    return _build(spark, tables_dir)[table]
+def _stored(spark, tables_dir) -> dict[str, DataFrame]:
+    """The stored statistics for the anchor; they are built only when there are none."""
+    store = SnapshotStore(spark, _store_root(spark, tables_dir))
+    if store.latest(AS_OF, MODE) is None:
+        return _build(spark, tables_dir)
+    return store.read_tables(AS_OF, MODE, ("counts", "users", "pages"))
 
 
 def count_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One key of one stored count result (English creations in the trailing week)."""
     time, dim, metric, key = LOOKUP
-    return answers.count_lookup(_stored(spark, tables_dir, "counts"), time, dim, metric, key)
+    return answers.count_lookup(_stored(spark, tables_dir)["counts"], time, dim, metric, key)
 
 
 COUNT_LOOKUP_SQL = _stat_sql(f"""
@@ -283,7 +275,7 @@ WHERE time_range = '{LOOKUP[0]}' AND dimension = '{LOOKUP[1]}' AND dim_key = '{L
 def count_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key of one stored count result (per-language modifications in the trailing day)."""
     time, dim, metric = SCAN
-    return answers.count_scan(_stored(spark, tables_dir, "counts"), time, dim, metric)
+    return answers.count_scan(_stored(spark, tables_dir)["counts"], time, dim, metric)
 
 
 COUNT_SCAN_SQL = _stat_sql(f"""
@@ -411,8 +403,10 @@ MESSAGE_FRAMES_SQL = _frame_sql("SELECT event_seq, feed, event, id, data, receiv
 
 
 def frame_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Message frames that cannot become events, with the first failing check."""
-    return _feeds.frame_rejects(_frames(spark, tables_dir))
+    """Message frames that cannot become events, with the first failing check; the frames are stored whole beside it."""
+    folder = storage.new_folder(spark, "frame-rejects")
+    _feeds.quarantined_frames(_feeds.classify_frames(_frames(spark, tables_dir))).write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine").select("event_seq", "feed", "reason")
 
 
 FRAME_REJECTS_SQL = _frame_sql("SELECT event_seq, feed, reason FROM fclassified WHERE reason IS NOT NULL")
@@ -474,7 +468,6 @@ FROM fclassified c WHERE c.has_uri
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest job (quarantine, events table, gzip log); return the accepted events."""
-    ensure_work_root(spark)
     out = run_feed_ingest(spark, _frames(spark, tables_dir), _languages(spark, tables_dir),
                           storage.new_folder(spark, "feed-ingest"))
     return out["events"]
@@ -485,7 +478,6 @@ FEED_INGEST_SQL = UNION_FEEDS_SQL
 
 def cap_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 1000 valid events of each feed in landing order."""
-    ensure_work_root(spark)
     return _feeds.cap_per_feed(_feeds.feed_ingest_events(_frames(spark, tables_dir), _languages(spark, tables_dir)),
                                CAP_N)
 
@@ -513,7 +505,6 @@ pairs AS (
 
 def cross_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page creation seen on both feeds, paired with its counterpart."""
-    ensure_work_root(spark)
     return _feeds.cross_feed_duplicates(_feed_events_with_host(spark, tables_dir))
 
 
@@ -522,7 +513,6 @@ CROSS_FEED_DUPLICATES_SQL = _frame_sql(_PAIRS_SQL + "SELECT * FROM pairs")
 
 def creations_missing_from_recent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page creations on the page-create feed with no matching recent-change creation."""
-    ensure_work_root(spark)
     return _feeds.creations_missing_from_recent_changes(_feed_events_with_host(spark, tables_dir))
 
 
@@ -568,7 +558,6 @@ def approx_distinct_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages drawing at least one percent of a range's events."""
-    ensure_work_root(spark)
     return activity.heavy_pages(_windowed_events(spark, tables_dir), AS_OF, MODE, 0.01)
 
 
@@ -657,7 +646,6 @@ FROM events GROUP BY user_name
 
 def creation_to_first_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time from each page creation to the first edit of the same page and language within a week."""
-    ensure_work_root(spark)
     return activity.creation_to_first_edit(_all_events(spark, tables_dir))
 
 
@@ -728,7 +716,6 @@ def editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stream appends decoded events once each to a folder; sessions are
     computed from that folder, so they depend only on the events received.
     """
-    ensure_work_root(spark)
     folder = storage.new_folder(spark, "session-events")
     decode_to_folder(_log_stream(spark, tables_dir), folder)
     return activity.editor_sessions(read_decoded_events(spark, folder))
@@ -780,7 +767,6 @@ def encode_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the encoded events to a fresh gzip log folder and read the folder back."""
-    ensure_work_root(spark)
     folder = storage.new_folder(spark, "published-log")
     sinks.publish_payloads(sinks.encode_wire_events(_all_events(spark, tables_dir)), folder)
     return sinks.read_published(spark, folder)
@@ -862,8 +848,13 @@ FROM p WHERE reason IS NULL GROUP BY time, filter, metric
 
 
 def api_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged request answered from the stored statistics for the anchor."""
-    tables = _build(spark, tables_dir)
+    """Every logged request answered from the stored statistics for the anchor.
+
+    Rejected requests go to a table of their own in the working folder, with the reason.
+    """
+    tables = _stored(spark, tables_dir)
+    rejects = requests.request_rejects(read_api_requests(spark, table_path(tables_dir, "api_requests")))
+    rejects.write.parquet(f"{storage.new_folder(spark, 'request-answers')}/rejects")
     users = tables["users"].select(*statistics.USER_COLUMNS)
     pages = tables["pages"].select(*statistics.PAGE_COLUMNS)
     return requests.answer_requests(read_api_requests(spark, table_path(tables_dir, "api_requests")),
@@ -915,10 +906,9 @@ LEFT JOIN boards b ON b.time = p.time AND b.filter = p.filter AND b.metric = p.m
 
 def frames_to_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: frames to events (quarantine, gzip log), then all statistics stored; the counts table."""
-    ensure_work_root(spark)
     out = run_feed_ingest(spark, _frames(spark, tables_dir), _languages(spark, tables_dir),
                           storage.new_folder(spark, "frames-ingest"))
-    tables = publish_statistics(spark, out["events"], _store_root(spark) + "-frames", AS_OF, MODE)
+    tables = publish_statistics(spark, out["events"], _store_root(spark, tables_dir) + "-frames", AS_OF, MODE)
     return stored_counts(tables)
 
 
@@ -934,7 +924,6 @@ def _log_stream(spark, tables_dir):
 
 
 def _stream_stats(spark, tables_dir, parts) -> StatisticsStream:
-    ensure_work_root(spark)
     job = StatisticsStream(spark, storage.new_folder(spark, "statistics-stream"), AS_OF, MODE)
     job.run(_log_stream(spark, tables_dir), parts)
     return job
@@ -971,7 +960,6 @@ STATISTICS_STREAM_SQL = STATISTICS_BUILD_SQL
 
 def statistics_live_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute activity buckets per group, kept from the stream without a fixed anchor."""
-    ensure_work_root(spark)
     folder = storage.new_folder(spark, "live-buckets")
     run_live_buckets(spark, _log_stream(spark, tables_dir), folder)
     return read_live_buckets(spark, folder, "counts").select(
@@ -992,7 +980,6 @@ FROM g GROUP BY ALL
 
 def hourly_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, creations and edits per language in hourly event-time windows, from the stream."""
-    ensure_work_root(spark)
     folder = storage.new_folder(spark, "hourly-windows")
     run_window_counts(_log_stream(spark, tables_dir), folder, "hourly")
     return read_latest(spark, folder, ["window_start", "lang"]).select(
@@ -1009,7 +996,6 @@ FROM events WHERE lang IS NOT NULL GROUP BY ALL
 
 def sliding_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot and human activity in one-hour windows sliding every ten minutes, from the stream."""
-    ensure_work_root(spark)
     folder = storage.new_folder(spark, "sliding-windows")
     run_window_counts(_log_stream(spark, tables_dir), folder, "sliding")
     return read_latest(spark, folder, ["window_start", "is_bot"]).select(
@@ -1028,7 +1014,6 @@ FROM s GROUP BY ALL
 
 def watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly creations and edits per language, final once the watermark closes each hour."""
-    ensure_work_root(spark)
     folder = storage.new_folder(spark, "watermarked-hourly")
     watermarked_hourly_counts_job(_log_stream(spark, tables_dir), folder)
     return spark.read.parquet(f"{folder}/out")
@@ -1036,7 +1021,6 @@ def watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames read as a stream into events, quarantine and a gzip log, each exactly once; the events."""
-    ensure_work_root(spark)
     folder = storage.new_folder(spark, "feed-ingest-stream")
     frames = read_feed_frames(spark, os.path.join(tables_dir, "feed_frames[.]parquet"), streaming=True)
     run_feed_ingest_stream(spark, frames, _languages(spark, tables_dir), folder)
@@ -1048,13 +1032,10 @@ FEED_INGEST_STREAM_SQL = UNION_FEEDS_SQL
 
 def statistics_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots of the log's first half per partition, then the rest merged in; the merged counts."""
-    ensure_work_root(spark)
     records = _records(spark, tables_dir)
     bounds = records.groupBy("log_partition").agg(
         ((F.min("log_offset") + F.max("log_offset")) / 2).cast("long").alias("_cut"))
-    # One row per log partition; broadcast only when that count is small.
-    small = bounds.limit(MAX_LOG_PARTITIONS + 1).count() <= MAX_LOG_PARTITIONS
-    cut = records.join(F.broadcast(bounds) if small else bounds, "log_partition")
+    cut = records.join(bounds, "log_partition")
     store = SnapshotStore(spark, storage.new_folder(spark, "snapshot-merge"))
     publish_base(spark, store, cut.where(F.col("log_offset") < F.col("_cut")).drop("_cut"), AS_OF, MODE)
     merged = merge_slice(spark, store, cut.where(F.col("log_offset") >= F.col("_cut")).drop("_cut"), AS_OF, MODE)
@@ -1066,23 +1047,20 @@ STATISTICS_SNAPSHOT_MERGE_SQL = STATISTICS_BUILD_SQL
 
 def editor_page_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages grouped into communities connected by shared human editors."""
-    ensure_work_root(spark)
     return components.connected_pages(spark, components.editor_page_edges(_all_events(spark, tables_dir)))
 
 
 def bot_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot probability per active user from activity alone, with a stored model and held-out AUC."""
-    ensure_work_root(spark)
     scores, _ = bot_classifier.train_and_score(bot_classifier.user_features(_all_events(spark, tables_dir)))
     return scores
 
 
 def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log stream without records landed twice or retried within ten minutes."""
-    ensure_work_root(spark)
     folder = storage.new_folder(spark, "redelivery-dedup")
-    run_redelivery_dedup(_log_stream(spark, tables_dir), folder)
-    return spark.read.parquet(f"{folder}/out")
+    land_records(_log_stream(spark, tables_dir), folder)
+    return kept_records(spark.read.parquet(f"{folder}/landed"))
 
 
 def live_bucket_trailing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -1092,7 +1070,6 @@ def live_bucket_trailing_counts(spark: SparkSession, tables_dir: str) -> DataFra
     is answered on read by summing buckets, and equals the counts that a batch
     build for that anchor returns.
     """
-    ensure_work_root(spark)
     folder = storage.new_folder(spark, "live-buckets")
     run_live_buckets(spark, _log_stream(spark, tables_dir), folder)
     buckets = read_live_buckets(spark, folder, "counts")

@@ -20,14 +20,10 @@ from wikipulse.operators.statistics import count_table, page_tally_table, user_t
 from wikipulse.sources.event_log import decode_events
 from wikipulse.sources.snapshots import SnapshotStore
 
-# Log partitions are few; their offsets travel in the commit marker.
-MAX_LOG_PARTITIONS = 100_000
-
 
 def _max_offsets(records: DataFrame) -> dict[str, int]:
-    rows = records.groupBy("log_partition").agg(F.max("log_offset").alias("m")).limit(MAX_LOG_PARTITIONS + 1).collect()
-    if len(rows) > MAX_LOG_PARTITIONS:
-        raise ValueError("too many log partitions to track merged offsets")
+    # One number for each partition of the topic, which travels in the commit marker.
+    rows = records.groupBy("log_partition").agg(F.max("log_offset").alias("m")).collect()
     return {str(r["log_partition"]): int(r["m"]) for r in rows}
 
 
@@ -65,7 +61,7 @@ def merge_slice(spark: SparkSession, store: SnapshotStore, records: DataFrame, a
     fresh = _unmerged(records, merged)
     offsets = _max_offsets(fresh)
     if offsets:
-        old = {name: store.read(as_of, mode, name) for name in ("counts", "users", "pages")}
+        old = store.read_tables(as_of, mode, ("counts", "users", "pages"))
         delta = _tables(decode_events(fresh), as_of, mode)
         g = ["time_range", "dimension", "dim_key"]
         counts = old["counts"].unionByName(delta["counts"]).groupBy(*g).agg(
@@ -79,5 +75,5 @@ def merge_slice(spark: SparkSession, store: SnapshotStore, records: DataFrame, a
         combined = dict(merged)
         for k, v in offsets.items():
             combined[k] = max(v, combined.get(k, v))
-        store.commit(as_of, mode, new_path, {"merged_offsets": combined})
-    return {name: store.read(as_of, mode, name) for name in ("counts", "users", "pages")}
+        store.commit(as_of, mode, new_path, {"merged_offsets": combined}, base=meta["commit"])
+    return store.read_tables(as_of, mode, ("counts", "users", "pages"))

@@ -20,7 +20,7 @@ from wikipulse.operators.ranges import check_mode, widest_range
 from wikipulse.operators.statistics import COUNT_COLUMNS, count_table, page_tally_table, user_tally_table
 from wikipulse.schemas import EVENT_COLUMNS
 from wikipulse.sources import storage
-from wikipulse.sources.event_log import classify_records, drop_copies, spread_scan
+from wikipulse.sources.event_log import classify_records, drop_copies
 from wikipulse.sources.snapshots import SnapshotStore
 
 
@@ -31,7 +31,7 @@ def stage_log(spark: SparkSession, records: DataFrame, folder: str, keep_events=
     are not staged (rejects always are).  Copies are identical, so filtering
     before dropping them is exact.
     """
-    classified = classify_records(spread_scan(records))
+    classified = classify_records(records)
     if keep_events is not None:
         classified = classified.where(F.col("reason").isNotNull() | keep_events)
     staged = classified.select(
@@ -68,7 +68,7 @@ def build_statistics(spark: SparkSession, records: DataFrame, store_root: str, a
         "pages": page_tally_table(events, as_of, mode),
         "rejects": staged_rejects(staged),
     })
-    return {name: store.read(as_of, mode, name) for name in ("counts", "users", "pages", "rejects")}
+    return store.read_tables(as_of, mode, ("counts", "users", "pages", "rejects"))
 
 
 def stored_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -86,4 +86,4 @@ def publish_statistics(spark: SparkSession, events: DataFrame, store_root: str,
         "users": user_tally_table(events, as_of, mode, with_last_seq=True),
         "pages": page_tally_table(events, as_of, mode),
     })
-    return {name: store.read(as_of, mode, name) for name in ("counts", "users", "pages")}
+    return store.read_tables(as_of, mode, ("counts", "users", "pages"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wikipulse.functions import variants as V
 from wikipulse.functions.instants import parse_iso_instant
 from wikipulse.schemas import EVENT_COLUMNS, FEED_EVENT_COLUMNS
-from wikipulse.sources.event_log import spread_scan
 from wikipulse.sources.languages import uri_host, with_language_by_label
 
 RECENT_CHANGE = "recentchange"
@@ -32,7 +31,7 @@ def message_frames(frames: DataFrame) -> DataFrame:
 
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Message frames with host, typed event fields and a reason (null when valid)."""
-    parsed = message_frames(spread_scan(frames)).withColumn("_d", V.parse_object(F.col("data")))
+    parsed = message_frames(frames).withColumn("_d", V.parse_object(F.col("data")))
     d = F.col("_d")
     rc = F.col("feed") == RECENT_CHANGE
     event_time = parse_iso_instant(V.text(d, "$.meta.dt"))
@@ -42,7 +41,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
                   | V.is_absent(d, "$.performer.user_text") | V.is_absent(d, "$.performer.user_is_bot"))
     is_bot = F.when(rc, V.boolean(d, "$.bot")).otherwise(V.boolean(d, "$.performer.user_is_bot"))
     reason = (
-        F.when(F.try_parse_json(F.col("id")).isNull(), "bad_id")
+        F.when(V.parse_json(F.col("id")).isNull(), "bad_id")
         .when(d.isNull(), "bad_data")
         .when(V.is_absent(d, "$.meta.uri"), "missing_uri")
         .when(V.is_absent(d, "$.meta.dt"), "missing_date")
@@ -126,17 +125,12 @@ def cap_per_feed(events: DataFrame, n: int = 1000, bucket_size: int = 1 << 20) -
     earlier = Window.partitionBy("feed").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_bucket.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where(
         F.col("_before") < n).select("feed", "_b", "_before")
-    # Each kept bucket holds at least one of the first n events of its feed.
-    small = starts.limit(MAX_CAP_BUCKETS + 1).count() <= MAX_CAP_BUCKETS
-    chosen = keyed.join(F.broadcast(starts) if small else starts, ["feed", "_b"])
+    chosen = keyed.join(starts, ["feed", "_b"])
     in_bucket = Window.partitionBy("feed", "_b").orderBy("event_seq")
     return chosen.withColumn("_r", F.row_number().over(in_bucket)).where(
         F.col("_r") + F.col("_before") <= n).select(*events.columns)
 
 
-MAX_CAP_BUCKETS = 1_000_000
-
-
 def cross_feed_pairs(events_with_host: DataFrame) -> DataFrame:
     """Page-create events paired with the matching 'new' recent changes.
 

@@ -15,9 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LANGUAGE = "English"
-# A language table is a small lookup list; it is broadcast or inlined only
-# after its size is checked against this bound.
-MAX_LANGUAGES = 10_000
 
 
 def uri_host(uri: Column) -> Column:
@@ -25,19 +22,12 @@ def uri_host(uri: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(uri, r"://([^/:?]*)", 1), F.lit("")))
 
 
-def _bounded(languages: DataFrame) -> DataFrame:
-    n = languages.count()
-    if n > MAX_LANGUAGES:
-        raise ValueError(f"language table has {n} rows; at most {MAX_LANGUAGES} are supported")
-    return languages
-
-
 def with_language_by_label(df: DataFrame, languages: DataFrame, host_col: str = "host",
                            out_col: str = "lang") -> DataFrame:
-    """Add the language whose code equals the first host label (broadcast lookup)."""
-    lookup = _bounded(languages).select(F.col("code").alias("_code"), F.col("name").alias("_lang_name"))
+    """Add the language whose code equals the first host label."""
+    lookup = languages.select(F.col("code").alias("_code"), F.col("name").alias("_lang_name"))
     label = F.substring_index(F.col(host_col), ".", 1)
-    joined = df.withColumn("_label", label).join(F.broadcast(lookup), F.col("_label") == F.col("_code"), "left")
+    joined = df.withColumn("_label", label).join(lookup, F.col("_label") == F.col("_code"), "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_lang_name"), F.lit(DEFAULT_LANGUAGE))).drop(
         "_label", "_code", "_lang_name"
     )
@@ -47,11 +37,15 @@ def with_language_by_substring(df: DataFrame, languages: DataFrame, host_col: st
                                out_col: str = "lang") -> DataFrame:
     """Add the first language, by priority, whose code occurs anywhere in the host.
 
-    The checked, small table is inlined as an ordered constant array, so the
-    rule is one JVM expression per row with no join.
+    Each distinct host is cut into its substrings of up to the longest code's
+    length, which are joined with the codes; the events then look up their host.
     """
-    rows = _bounded(languages).orderBy("priority").select("code", "name").collect()
-    table = F.array(*[F.struct(F.lit(r["code"]).alias("code"), F.lit(r["name"]).alias("name")) for r in rows])
-    host = F.col(host_col)
-    first = F.get(F.filter(table, lambda x: F.contains(host, x["code"])), 0)
-    return df.withColumn(out_col, F.coalesce(first["name"], F.lit(DEFAULT_LANGUAGE)))
+    longest = languages.agg(F.max(F.length("code"))).first()[0] or 0
+    hosts = df.select(F.col(host_col).alias("_host")).where(F.length("_host") > 0).distinct()
+    starts = hosts.select("_host", F.explode(F.sequence(F.lit(1), F.length("_host"))).alias("_at"))
+    pieces = starts.select("_host", F.explode(F.sequence(F.lit(1), F.lit(max(1, longest)))).alias("_n"), "_at").select(
+        "_host", F.substring(F.col("_host"), F.col("_at"), F.col("_n")).alias("_piece")).distinct()
+    found = pieces.join(languages, F.col("_piece") == F.col("code")).groupBy("_host").agg(
+        F.min_by("name", "priority").alias("_lang_name"))
+    return df.join(found, F.col(host_col) == F.col("_host"), "left").withColumn(
+        out_col, F.coalesce("_lang_name", F.lit(DEFAULT_LANGUAGE))).drop("_host", "_lang_name")

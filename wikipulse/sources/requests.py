@@ -67,14 +67,6 @@ def route_usage(requests: DataFrame) -> DataFrame:
     )
 
 
-# Answers are small (one row per route and key), so they are broadcast after a size check.
-MAX_BROADCAST_ANSWERS = 1_000_000
-
-
-def _broadcast_if_small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ANSWERS else df
-
-
 def answer_requests(requests: DataFrame, counts: DataFrame, top_users: DataFrame, top_pages: DataFrame) -> DataFrame:
     """Status and answer per distinct request: 400 for bad paths, 200 with shares or a board, 404 for no board."""
     from wikipulse.operators.answers import share_table
@@ -96,9 +88,8 @@ def answer_requests(requests: DataFrame, counts: DataFrame, top_users: DataFrame
                                                                                       F.lit("mostActivePages"))
     boards = users.unionByName(pages).groupBy("time_range", "dimension", "dim_key", "metric").agg(
         F.array_sort(F.collect_list(board_row)).alias("board"))
-    shares = _broadcast_if_small(shares.withColumnsRenamed({"time_range": "time", "dimension": "filter"}))
-    boards = _broadcast_if_small(boards.withColumnsRenamed(
-        {"time_range": "time", "dimension": "filter", "dim_key": "key"}))
+    shares = shares.withColumnsRenamed({"time_range": "time", "dimension": "filter"})
+    boards = boards.withColumnsRenamed({"time_range": "time", "dimension": "filter", "dim_key": "key"})
     joined = reqs.join(shares, ["time", "filter", "metric"], "left").join(
         boards, ["time", "filter", "metric", "key"], "left")
     is_count = F.col("metric").isin(*COUNT_METRICS)

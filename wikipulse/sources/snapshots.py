@@ -62,6 +62,10 @@ def new_version() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+class StaleSnapshot(RuntimeError):
+    """The snapshot that a change builds on is no longer the current one."""
+
+
 class SnapshotStore:
     """Statistics snapshots under one root folder."""
 
@@ -84,11 +88,23 @@ class SnapshotStore:
             writer.parquet(f"{base}/{name}")
         return base
 
-    def commit(self, as_of, mode: str, version_path: str, extra: dict | None = None) -> None:
-        version = version_path.rstrip("/").rsplit("/", 1)[1]
-        meta = {"as_of": to_utc_datetime(as_of).isoformat(), "mode": mode, "version": version}
-        meta.update(extra or {})
-        storage.create_text(self.spark, f"{self.folder(as_of, mode)}/_commits/{version}", json.dumps(meta))
+    def _commits(self, as_of, mode: str) -> list[str]:
+        return [n for n in storage.list_names(self.spark, f"{self.folder(as_of, mode)}/_commits") if not n.startswith(".")]
+
+    def commit(self, as_of, mode: str, version_path: str, extra: dict | None = None, base: str | None = None) -> None:
+        """Make a written version the current one.
+
+        Commits are numbered in the order in which they happen.  With `base`, the
+        commit that the new version builds on, it fails if another one came first.
+        """
+        meta = {"as_of": to_utc_datetime(as_of).isoformat(), "mode": mode, "version": version_path.rstrip("/").rsplit("/", 1)[1], **(extra or {})}
+        while True:
+            names = [base] if base else self._commits(as_of, mode)
+            name = f"{int(names[-1]) + 1 if names else 1:012d}"
+            if storage.create_text(self.spark, f"{self.folder(as_of, mode)}/_commits/{name}", json.dumps(meta)):
+                return
+            if base:
+                raise StaleSnapshot(f"{snapshot_key(as_of, mode)} has changed since commit {base}")
 
     def publish(self, as_of, mode: str, tables: dict[str, DataFrame], extra: dict | None = None) -> str:
         path = self.write_version(as_of, mode, tables)
@@ -96,18 +112,24 @@ class SnapshotStore:
         return path
 
     def latest(self, as_of, mode: str) -> tuple[str, dict] | None:
-        names = [n for n in storage.list_names(self.spark, f"{self.folder(as_of, mode)}/_commits")
-                 if not n.startswith(".")]
+        """Folder and metadata (with the commit's name as `commit`) of the current version."""
+        names = self._commits(as_of, mode)
         if not names:
             return None
         meta = json.loads(storage.read_text(self.spark, f"{self.folder(as_of, mode)}/_commits/{names[-1]}"))
-        return f"{self.folder(as_of, mode)}/{names[-1]}", meta
+        return f"{self.folder(as_of, mode)}/{meta['version']}", {**meta, "commit": names[-1]}
 
-    def read(self, as_of, mode: str, table: str) -> DataFrame:
+    def read_tables(self, as_of, mode: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+        """Several tables of one version, however many commits happen meanwhile."""
         found = self.latest(as_of, mode)
         if found is None:
             raise FileNotFoundError(f"no committed snapshot for {snapshot_key(as_of, mode)} under {self.root}")
-        path, _ = found
+        return {t: self._read(found[0], t) for t in tables}
+
+    def read(self, as_of, mode: str, table: str) -> DataFrame:
+        return self.read_tables(as_of, mode, (table,))[table]
+
+    def _read(self, path: str, table: str) -> DataFrame:
         reader = self.spark.read
         if table in TABLE_SCHEMAS:
             reader = reader.schema(TABLE_SCHEMAS[table])

@@ -6,6 +6,7 @@ Also locates the shared working folder: the session's checkpoint folder
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -83,11 +84,19 @@ def new_suffix() -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared working folder named by the session's checkpoint setting."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    """The shared working folder named by the session's checkpoint setting.
+
+    A local session without that setting uses the folder in WIKIPULSE_LOCAL_WORK.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+            root = os.environ.get("WIKIPULSE_LOCAL_WORK")
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

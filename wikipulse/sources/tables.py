@@ -14,6 +14,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, streaming: bo
 
     A stream needs a folder or a glob; each new file is picked up once.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # JSON objects may repeat a key
     if streaming:
         reader = spark.readStream.schema(schema).format(fmt)
         if max_files_per_trigger:

@@ -1,103 +1,51 @@
 """Dropping redelivered records from the log stream.
 
-Rows with the same log_offset are one record.  Records with equal payload
-text are taken in (log_time, log_offset) order, and a record is kept unless a
-kept record with that payload has a log_time within the ten minutes before
-(or at) its own.  Records with a null payload are all kept, once per offset.
-
-The rule is a greedy chain per payload, which no built-in operator states, so
-it runs in applyInPandasWithState.  Payloads are identified by their SHA-256
-and spread over a fixed number of hash buckets; one call handles all rows of
-a bucket in a micro-batch, and the bucket's state maps payload hashes to the
-last kept time.  Entries older than the watermark minus the horizon can no
-longer affect anything and are dropped, so state is bounded by the payloads
-seen within the horizon; a bucket whose entries have all expired is removed
-by its event-time timeout.
+Rows with the same log_offset are one record.  Records with equal payload text
+are taken in (log_time, log_offset) order, and a record is kept unless a kept
+record with that payload has a log_time within the ten minutes before (or at)
+its own.  Records with a null payload are all kept, once per offset.
+
+The stream only lands records, so it holds no state and loses nothing that
+arrives late.  The rule is applied to what has landed, which makes the result
+the same for any arrival order, batching, restart or replay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wikipulse.streaming.changes import run_to_completion
 
 HORIZON_MICROS = 10 * 60 * 1_000_000
-DEFAULT_BUCKETS = 256
-OUTPUT_SCHEMA = "log_offset long, log_partition int, log_time timestamp, payload string"
-STATE_SCHEMA = "keys array<string>, last_kept array<long>"
-
-
-def keep_first_per_horizon(rows: pd.DataFrame, last_kept: int | None,
-                           horizon: int = HORIZON_MICROS) -> tuple[pd.DataFrame, int | None]:
-    """Apply the greedy rule to one payload's rows (log_time as epoch micros in column _t)."""
-    rows = rows.sort_values(["_t", "log_offset"], kind="stable")
-    keep = []
-    for t in rows["_t"].tolist():
-        ok = last_kept is None or t - last_kept > horizon
-        keep.append(ok)
-        if ok:
-            last_kept = t
-    return rows[keep], last_kept
-
-
-def keep_per_bucket(rows: pd.DataFrame, last: dict[str, int],
-                    horizon: int = HORIZON_MICROS) -> pd.DataFrame:
-    """Apply the rule to the rows of many payloads at once; updates `last` in place."""
-    rows = rows.sort_values(["_key", "_t", "log_offset"], kind="stable")
-    keep = []
-    for key, t in zip(rows["_key"].tolist(), rows["_t"].tolist()):
-        prev = last.get(key)
-        ok = prev is None or t - prev > horizon
-        keep.append(ok)
-        if ok:
-            last[key] = t
-    return rows[keep]
 
 
-def _dedup_bucket(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last: dict[str, int] = {}
-    if state.exists:
-        keys, times = state.get
-        last = dict(zip(keys, times))
-    rows = pd.concat(list(batches), ignore_index=True)
-    kept = keep_per_bucket(rows, last)
-    live = {k: t for k, t in last.items() if t + HORIZON_MICROS >= watermark_us}
-    if live:
-        state.update((list(live), [int(t) for t in live.values()]))
-        expiry_ms = (max(live.values()) + HORIZON_MICROS) // 1000 + 1
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-    elif state.exists:
-        state.remove()
-    if len(kept):
-        yield kept[["log_offset", "log_partition", "log_time", "payload"]]
-
-
-def redelivery_dedup_stream(records: DataFrame, delay: str = "10 minutes", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The kept records of a record stream (append mode)."""
-    key = F.coalesce(F.sha2(F.col("payload"), 256), F.concat(F.lit("offset:"), F.col("log_offset").cast("string")))
-    keyed = records.withWatermark("log_time", delay).select(
-        "log_offset", "log_partition", "log_time", "payload", key.alias("_key"),
-        F.unix_micros("log_time").alias("_t"))
-    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)))
-    return keyed.groupBy("_bucket").applyInPandasWithState(
-        _dedup_bucket, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def run_redelivery_dedup(records: DataFrame, folder: str, trigger: dict | None = None, wait: bool = True,
-                         buckets: int = DEFAULT_BUCKETS):
-    """Write kept records to folder/out, checkpointed; returns the query."""
-    q = redelivery_dedup_stream(records, buckets=buckets).writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", f"{folder}/_checkpoints").trigger(**(trigger or {"availableNow": True})).start(
-        f"{folder}/out")
+def land_records(records: DataFrame, folder: str, trigger: dict | None = None, wait: bool = True):
+    """Append a record stream to folder/landed, checkpointed; returns the query."""
+    q = records.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", f"{folder}/_checkpoints").trigger(**(trigger or {"availableNow": True})).start(f"{folder}/landed")
     if wait:
         run_to_completion(q)
     return q
+
+
+def kept_records(landed: DataFrame, horizon: int = HORIZON_MICROS) -> DataFrame:
+    """The records that the rule keeps, one row per log_offset.
+
+    A record that follows the one before it by more than the horizon is always
+    kept, so a payload's records fall into pieces that are judged apart: a piece
+    holds records that follow each other closely, mostly one.  Only offsets,
+    times and payload digests take part; payloads join the result at the end.
+    """
+    narrow = landed.where("payload IS NOT NULL").select(
+        "log_offset", F.unix_micros("log_time").alias("t"), F.sha2("payload", 256).alias("digest")).distinct()
+    order = Window.partitionBy("digest").orderBy("t", "log_offset")
+    first = F.coalesce(F.col("t") - F.lag("t").over(order) > horizon, F.lit(True))
+    pieces = narrow.withColumn("first", first.cast("int")).withColumn("piece", F.sum("first").over(order))
+    kept = pieces.groupBy("digest", "piece").agg(F.array_sort(F.collect_list(F.struct("t", "log_offset"))).alias("rows")).select(F.explode(F.expr(f"""
+        aggregate(rows, named_struct('last', CAST(NULL AS BIGINT), 'kept', CAST(array() AS array<bigint>)),
+          (s, r) -> IF(s.last IS NULL OR r.t - s.last > {horizon},
+                       named_struct('last', r.t, 'kept', concat(s.kept, array(r.log_offset))), s)).kept""")).alias("log_offset"))
+    records = landed.dropDuplicates(["log_offset"])
+    return records.where("payload IS NULL").unionByName(records.join(kept, "log_offset", "left_semi")).select(
+        "log_offset", "log_partition", "log_time", "payload")

@@ -61,15 +61,12 @@ def _flagged(events: DataFrame, as_of, mode: str, columns: list[str]) -> DataFra
 
 
 def running_count_updates(events: DataFrame, as_of, mode: str) -> DataFrame:
-    """Streaming counts per range and group; each micro-batch emits the changed groups."""
+    """Streaming counts per range and group; each micro-batch emits only the totals that it changed."""
     keyed = _flagged(events.where(F.col("change_type").isin("new", "edit")), as_of, mode, ["change_type"])
-    aggs = []
-    for r in RANGES:
-        inr = F.col(f"_in_{r}")
-        aggs.append(F.count_if(inr & (F.col("change_type") == "new")).alias(f"c_{r}"))
-        aggs.append(F.count_if(inr & (F.col("change_type") == "edit")).alias(f"m_{r}"))
-    wide = keyed.groupBy("dimension", "dim_key").agg(*aggs)
-    return _unpivot(wide, ["dimension", "dim_key"], {"pages_created": "c", "pages_modified": "m"})
+    ranges = F.array_compact(F.array(*[F.when(F.col(f"_in_{r}"), F.lit(r)) for r in RANGES]))
+    return keyed.withColumn("time_range", F.explode(ranges)).groupBy("dimension", "dim_key", "time_range").agg(
+        F.count_if(F.col("change_type") == "new").alias("pages_created"),
+        F.count_if(F.col("change_type") == "edit").alias("pages_modified"))
 
 
 def running_tally_updates(events: DataFrame, as_of, mode: str, entity: str) -> DataFrame:
