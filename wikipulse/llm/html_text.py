@@ -39,10 +39,11 @@ _NAMED = re.compile(
 def _end_of(page: str, name: str, at: int) -> int:
     """Where the element that opened before `at` closes; the page's end if it never does."""
     depth = 1
-    for m in re.finditer(rf"(?i)<(/?){name}(?![a-z0-9-])[^>]*>", page[at:]) if name not in _RAW else re.finditer(rf"(?i)<(/){name}(?![a-z0-9-])[^>]*>", page[at:]):
+    tags = re.compile(rf"(?i)<({'/' if name in _RAW else '/?'}){name}(?![a-z0-9-])[^>]*>")
+    for m in tags.finditer(page, at):
         depth += -1 if m[1] else 1
         if not depth:
-            return at + m.end()
+            return m.end()
     return len(page) if name in _RAW else at
 
 

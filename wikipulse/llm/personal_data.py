@@ -56,7 +56,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all fixed forms, by kind and start, in code points."""
     spans = list(_emails(text)) if "@" in text else []
     if _DIGIT.search(text):
-        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) < 20 and int(p) <= 255 for p in m[0].split("."))]
+        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(int(p.lstrip("0")[:4] or 0) <= 255 for p in m[0].split("."))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 16 <= len(digits) <= 19 and _luhn(digits):
