@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 
 
 class _TokenIds(dict):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 
 
 class WordHashes(dict):
