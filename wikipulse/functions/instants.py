@@ -69,6 +69,11 @@ def ceil_to(ts: Column, micros: int) -> Column:
     return F.timestamp_micros(F.when(rem == 0, us).otherwise(us - rem + F.lit(micros)))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+
+
 def utc_text(ts: Column, spark: SparkSession, pattern: str) -> Column:
     """Render an instant as UTC wall-clock text, whatever the session zone."""
     zone = spark.conf.get("spark.sql.session.timeZone") or "UTC"

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.operators import (
-    accounting, activity, answers, bot_classifier, components, documents, ranking, statistics,
+    accounting, activity, answers, bot_classifier, components, content, documents, forecast, ranking, retention, statistics,
 )
 from wikipulse.operators.dimensions import dimension_keys as _dimension_keys
 from wikipulse.operators.ranges import range_filter as _range_filter
 from wikipulse.operators.ranges import range_tags as _range_tags
 from wikipulse.operators.ranges import sql_in_range, widest_range
+from wikipulse.plans.event_history import build_event_history
 from wikipulse.plans.feed_ingest import run_feed_ingest
 from wikipulse.plans.statistics_build import build_statistics, publish_statistics, stored_counts
 from wikipulse.sources import event_log as log
@@ -35,7 +36,7 @@ from wikipulse.streaming.changes import read_latest
 from wikipulse.streaming.dedup import kept_records, land_records
 from wikipulse.streaming.feeds import read_stream_events, run_feed_ingest_stream
 from wikipulse.streaming.statistics import (
-    StatisticsStream, decode_to_folder, read_decoded_events, read_live_buckets, run_live_buckets, run_window_counts, trailing_counts_from_buckets,
+    StatisticsStream, decode_to_folder, leaderboards_from_buckets, read_decoded_events, read_live_buckets, run_live_buckets, run_window_counts, trailing_counts_from_buckets,
 )
 from wikipulse.streaming.statistics import watermarked_hourly_counts as watermarked_hourly_counts_job
 from wikipulse.sources.tables import read_api_requests, read_event_log, read_feed_frames, read_languages
@@ -50,6 +51,8 @@ USER_TYPE_KEY = "true"
 LOOKUP = ("week", "per-language", "countPagesCreated", "English")
 SCAN = ("day", "per-language", "countPagesModified")
 RANGE_FILTER_RANGE = "day"
+BOARD_ANCHORS = ("2026-10-15T12:00:00Z", AS_OF)
+FORECAST_CUT = "2026-10-31T00:00:00Z"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -961,7 +964,7 @@ STATISTICS_STREAM_SQL = STATISTICS_BUILD_SQL
 def statistics_live_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute activity buckets per group, kept from the stream without a fixed anchor."""
     folder = storage.new_folder(spark, "live-buckets")
-    run_live_buckets(spark, _log_stream(spark, tables_dir), folder)
+    run_live_buckets(spark, _log_stream(spark, tables_dir), folder, parts=("counts",))
     return read_live_buckets(spark, folder, "counts").select(
         "bucket_end", "dimension", "dim_key", "events", "pages_created", "pages_modified", "max_event_seq")
 
@@ -1071,7 +1074,7 @@ def live_bucket_trailing_counts(spark: SparkSession, tables_dir: str) -> DataFra
     build for that anchor returns.
     """
     folder = storage.new_folder(spark, "live-buckets")
-    run_live_buckets(spark, _log_stream(spark, tables_dir), folder)
+    run_live_buckets(spark, _log_stream(spark, tables_dir), folder, parts=("counts",))
     buckets = read_live_buckets(spark, folder, "counts")
     return trailing_counts_from_buckets(buckets, AS_OF)
 
@@ -1090,3 +1093,69 @@ SELECT lang, hour(event_time)::INTEGER AS hour_of_day, count(*)::BIGINT AS event
        (count(*) FILTER (WHERE is_bot))::DOUBLE / count(*)::DOUBLE AS bot_share
 FROM events WHERE lang IS NOT NULL GROUP BY ALL
 """
+
+
+def live_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaderboards for several anchors, answered on read from per-minute tallies kept by the stream."""
+    folder = storage.new_folder(spark, "live-boards")
+    run_live_buckets(spark, _log_stream(spark, tables_dir), folder, parts=("users", "pages"))
+    return leaderboards_from_buckets(read_live_buckets(spark, folder, "users"), read_live_buckets(spark, folder, "pages"), BOARD_ANCHORS, 5)
+
+
+def _boards_at_sql(as_of: str) -> str:
+    at = f"TIMESTAMP '{as_of[:19].replace('T', ' ')}' AS as_of"
+    return f"""
+SELECT * FROM ({_stat_sql(f"""
+SELECT {at}, 'users' AS board, time_range, dimension, dim_key, rank, user_name AS entity, is_bot, num_commits AS score
+FROM ({ranking.SQL_TOP_USERS.format(k=5)})
+UNION ALL
+SELECT {at}, 'pages', time_range, dimension, dim_key, rank, page_title, NULL::BOOLEAN, num_modifications
+FROM ({ranking.SQL_TOP_PAGES.format(k=5)})""", as_of)})"""
+
+
+LIVE_LEADERBOARDS_SQL = " UNION ALL ".join(_boards_at_sql(a) for a in BOARD_ANCHORS)
+
+# ---------------------------------------------------------------- growth, retention, forecast, history
+
+
+def content_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Characters that each wiki language gained and lost per day."""
+    return content.content_growth(_frames(spark, tables_dir), _languages(spark, tables_dir))
+
+
+CONTENT_GROWTH_SQL = _frame_sql("""
+, lengths AS (
+  SELECT DISTINCT k.id, k.data, e.event_time::DATE AS day, e.lang,
+         json_type(k.d, '$.length.new') AS new_kind, json_type(k.d, '$.length.old') AS old_kind,
+         json_extract_string(k.d, '$.length.new') AS new, json_extract_string(k.d, '$.length.old') AS old
+  FROM fevents e JOIN fparsed k USING (event_seq) WHERE e.feed = 'recentchange' AND e.change_type IN ('edit', 'new')),
+grown AS (
+  SELECT day, lang, new::BIGINT - coalesce(old::BIGINT, 0) AS n FROM lengths
+  WHERE new_kind IN ('UBIGINT', 'BIGINT') AND coalesce(old_kind, 'NULL') IN ('UBIGINT', 'BIGINT', 'NULL'))
+SELECT day, lang, count(*)::BIGINT AS changes, sum(greatest(n, 0))::BIGINT AS added, sum(greatest(-n, 0))::BIGINT AS removed
+FROM grown GROUP BY day, lang
+""")
+
+
+def editor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each week's new human editors are active again in later weeks."""
+    return retention.editor_retention(log.classify_records(_records(spark, tables_dir)).where("reason IS NULL"))
+
+
+EDITOR_RETENTION_SQL = _ev_sql("""
+, weeks AS (SELECT DISTINCT user_name, date_trunc('week', event_time)::DATE AS week FROM events WHERE NOT is_bot AND user_name <> ''),
+cohorts AS (SELECT *, min(week) OVER (PARTITION BY user_name) AS cohort_week FROM weeks),
+sizes AS (SELECT cohort_week, count(DISTINCT user_name) AS editors FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS week_no, editors, count(*)::BIGINT AS active, count(*)::DOUBLE / editors AS share
+FROM cohorts JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, editors
+""")
+
+
+def hourly_activity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual events of each language in every hour of the log's last day."""
+    return forecast.hourly_activity_forecast(_all_events(spark, tables_dir, keep_log_columns=True), FORECAST_CUT)
+
+
+def event_history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log as a history of real changes, stored by day, with rejected records in quarantine."""
+    return build_event_history(spark, _records(spark, tables_dir), _languages(spark, tables_dir), storage.new_folder(spark, "history"))

@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.functions.instants import MICROS_PER_MINUTE, ceil_to
+from wikipulse.functions.instants import MICROS_PER_MINUTE, ceil_to, epoch_micros
 from wikipulse.operators.dimensions import with_dimension_keys
-from wikipulse.operators.ranges import RANGES, check_mode, range_flags, widest_range
-from wikipulse.operators.ranking import top_pages, top_users
+from wikipulse.operators.ranges import RANGES, TRAILING_LENGTH, check_mode, range_flags, widest_range
+from wikipulse.operators.ranking import page_order, top_k, top_pages, top_users, user_order
 from wikipulse.operators.statistics import GROUP
 from wikipulse.schemas import EVENT_COLUMNS
+from wikipulse.sources import storage
 from wikipulse.sources.event_log import classify_records, drop_copies
 from wikipulse.streaming.changes import change_writer, check_params, read_latest, run_to_completion
 
@@ -116,6 +117,13 @@ def read_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).select(F.col("log_offset").alias("event_seq"), *EVENT_COLUMNS[1:])
 
 
+def stream_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid events of a decoded folder as a stream, so several totals share one parse and one offset state."""
+    storage.make_folder(spark, f"{folder}/decoded")
+    decoded = spark.readStream.schema(DECODED_SCHEMA).parquet(f"{folder}/decoded")
+    return decoded.where(F.col("reason").isNull()).select(F.col("log_offset").alias("event_seq"), *EVENT_COLUMNS[1:])
+
+
 class StatisticsStream:
     """The 48 results kept current from a record stream, under one output folder.
 
@@ -140,12 +148,7 @@ class StatisticsStream:
         return decode_to_folder(records, self.folder, trigger, wait=False)
 
     def _aggregate_queries(self, trigger: dict | None, parts):
-        from wikipulse.sources import storage
-
-        storage.make_folder(self.spark, f"{self.folder}/decoded")
-        decoded = self.spark.readStream.schema(DECODED_SCHEMA).parquet(f"{self.folder}/decoded")
-        events = decoded.where(F.col("reason").isNull()).select(
-            F.col("log_offset").alias("event_seq"), *EVENT_COLUMNS[1:])
+        events = stream_decoded_events(self.spark, self.folder)
         cp = f"{self.folder}/_checkpoints"
         queries = []
         if "counts" in parts:
@@ -225,16 +228,17 @@ BUCKET_KEYS = {
 
 
 def run_live_buckets(spark: SparkSession, records: DataFrame, folder: str, trigger: dict | None = None,
-                     wait: bool = True):
-    """Keep per-minute buckets of counts and tallies current; answer any trailing range on read."""
-    events = stream_events(records)
-    queries = [
-        _start(df, f"{folder}/{name}", f"{folder}/_checkpoints/{name}", trigger, None)
-        for name, df in live_bucket_updates(events).items()
-    ]
-    if wait:
-        for q in queries:
-            run_to_completion(q)
+                     wait: bool = True, parts=("counts", "users", "pages")):
+    """Keep per-minute buckets of counts and tallies current; answer any trailing range on read.
+
+    Records are decoded once into folder/decoded, from which all buckets stream.
+    """
+    queries = [decode_to_folder(records, folder, trigger, wait)]
+    buckets = live_bucket_updates(stream_decoded_events(spark, folder))
+    for name in parts:
+        queries.append(_start(buckets[name], f"{folder}/{name}", f"{folder}/_checkpoints/{name}", trigger, None))
+        if wait:
+            run_to_completion(queries[-1])
     return queries
 
 
@@ -312,8 +316,6 @@ def trailing_counts_from_buckets(buckets: DataFrame, as_of) -> DataFrame:
     anchor the buckets with as_of - L < bucket_end <= as_of hold exactly the
     events of the range.
     """
-    from wikipulse.functions.instants import epoch_micros
-
     if epoch_micros(as_of) % MICROS_PER_MINUTE:
         raise ValueError("buckets answer whole-minute anchors only")
     flags = range_flags(F.col("bucket_end"), as_of, "trailing")
@@ -327,3 +329,33 @@ def trailing_counts_from_buckets(buckets: DataFrame, as_of) -> DataFrame:
     return long.where((F.col("pages_created") > 0) | (F.col("pages_modified") > 0)).select(
         *GROUP, F.col("pages_created").cast("long").alias("pages_created"),
         F.col("pages_modified").cast("long").alias("pages_modified"))
+
+
+def _bucket_board(buckets: DataFrame, anchors: list[int], entity: str, score: str, flagged: bool, order: list, k: int) -> DataFrame:
+    """The top k of one kind of entity for every anchor (epoch microseconds), range and group."""
+    end = F.unix_micros("bucket_end")
+    length = {r: int(TRAILING_LENGTH[r].total_seconds()) * 1_000_000 for r in RANGES}
+    answered = F.filter(F.array(*[F.lit(a) for a in anchors]), lambda a: (end <= a) & (end > a - length["month"]))
+    aggs = []
+    for r in RANGES:
+        inside = end > F.col("anchor") - length[r]
+        aggs.append(F.sum(F.when(inside, F.col(score)).otherwise(0)).alias(f"n_{r}"))
+        aggs.append((F.max_by("is_bot", F.when(inside, F.col("last_seq"))) if flagged else F.lit(None).cast("boolean")).alias(f"b_{r}"))
+    wide = buckets.withColumn("anchor", F.explode(answered)).groupBy("anchor", "dimension", "dim_key", entity).agg(*aggs)
+    tallies = _unpivot(wide, ["anchor", "dimension", "dim_key", entity], {score: "n", "is_bot": "b"}).where(F.col(score) > 0)
+    return top_k(tallies, order, k, ["anchor", *GROUP]).select(
+        F.timestamp_micros("anchor").alias("as_of"), F.lit("users" if flagged else "pages").alias("board"), *GROUP, "rank",
+        F.col(entity).alias("entity"), "is_bot", F.col(score).cast("long").alias("score"))
+
+
+def leaderboards_from_buckets(users: DataFrame, pages: DataFrame, anchors: list, k: int = 5) -> DataFrame:
+    """Leaderboards for any whole-minute anchors, from per-minute tallies and in one pass over them.
+
+    (as_of, board, time_range, dimension, dim_key, rank, entity, is_bot, score);
+    `board` is users or pages.  An anchor given twice counts once.
+    """
+    micros = sorted({epoch_micros(a) for a in anchors})
+    if not micros or any(a % MICROS_PER_MINUTE for a in micros):
+        raise ValueError("leaderboards need at least one anchor, each a whole minute")
+    return _bucket_board(users, micros, "user_name", "num_commits", True, user_order(), k).unionByName(
+        _bucket_board(pages, micros, "page_title", "num_modifications", False, page_order(), k))
