@@ -8,7 +8,6 @@ texts' resemblance, containment and number of distinct shingles.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,11 +73,11 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
     blocks = max(1, min(n // _ROWS_PER_BLOCK, _MOST_BLOCKS))
     width = (high - low + 2) // blocks + 1
     placed = docs.withColumn("place", F.coalesce(F.col("doc_id") - low + 1, F.lit(0))).withColumn("block", F.floor(F.col("place") / width))
-    heads = sorted((r["block"], r["head"]) for r in placed.groupBy("block").agg(F.max("place").alias("head")).collect())
-    # At most 65,536 pairs of numbers, so the small side may be sent to every task.
-    follow = pa.table({"to": pa.array([b for b, _ in heads], pa.int64()),
-                       "head": pa.array([heads[k - 1][1] for k in range(len(heads))], pa.int64())})
-    follow = docs.sparkSession.createDataFrame(follow).groupBy("head").agg(F.collect_list("to").alias("to"))
+    # At most 65,537 rows of two numbers, so one task can order them and every task may hold them.
+    heads = placed.groupBy("block").agg(F.max("place").alias("last"))
+    every = Window.partitionBy(F.lit(1))
+    follow = heads.select(F.col("block").alias("to"), F.coalesce(F.lag("last").over(every.orderBy("block")), F.max("last").over(every)).alias("head"))
+    follow = follow.groupBy("head").agg(F.collect_list("to").alias("to"))
     copies = F.transform(F.coalesce("to", F.array().cast("array<bigint>")), lambda b: F.struct(b.alias("block"), F.lit(True).alias("copy")))
     own = F.array(F.struct(F.col("block").alias("block"), F.lit(False).alias("copy")))
     return placed.join(F.broadcast(follow), F.col("place") == F.col("head"), "left").select(
