@@ -38,3 +38,14 @@ def test_cap_per_feed_ranks_within_buckets_not_whole_feeds(spark, data_dir):
     plan = _plan(catalog.cap_per_feed(spark, os.path.join(data_dir, "sf0.001")))
     ranking_windows = re.findall(r"Window \[row_number\(\)[^\n]*?\], \[([^\]]*)\]", plan)
     assert ranking_windows and all("_b#" in keys for keys in ranking_windows)
+
+
+def test_counts_shuffle_no_titles_or_names(spark, data_dir):
+    import re
+
+    from wikipulse.plans import catalog
+
+    tables = os.path.join(data_dir, "sf0.001")
+    for q in (catalog.pages_created_counts, catalog.revert_rate_per_language):
+        keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(q(spark, tables)))
+        assert keys and not any("page_title" in k or "user_name" in k for k in keys)

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.operators import (
-    accounting, activity, answers, bot_classifier, components, content, documents, forecast, ranking, retention, statistics,
+    accounting, activity, answers, bot_classifier, components, content, documents, forecast, ranking, replay, retention, statistics,
 )
 from wikipulse.operators.dimensions import dimension_keys as _dimension_keys
+from wikipulse.operators.dimensions import sql_dimension_keys
 from wikipulse.operators.ranges import range_filter as _range_filter
 from wikipulse.operators.ranges import range_tags as _range_tags
 from wikipulse.operators.ranges import sql_in_range, widest_range
+from wikipulse.plans.daily_archive import archive_slice, read_activity
 from wikipulse.plans.event_history import build_event_history
 from wikipulse.plans.feed_ingest import run_feed_ingest
 from wikipulse.plans.statistics_build import build_statistics, publish_statistics, stored_counts
@@ -54,6 +56,11 @@ RANGE_FILTER_RANGE = "day"
 BOARD_ANCHORS = ("2026-10-15T12:00:00Z", AS_OF)
 FORECAST_CUT = "2026-10-31T00:00:00Z"
 
+# Event columns that each kind of statistic reads.
+COUNTED = ["event_time", "change_type", "lang", "is_bot"]
+BY_USER = ["event_time", "lang", "is_bot", "user_name"]
+BY_PAGE = ["event_time", "lang", "is_bot", "page_title"]
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -63,15 +70,15 @@ def _records(spark, tables_dir):
     return read_event_log(spark, table_path(tables_dir, "event_log"))
 
 
-def _events(spark, tables_dir, where=None):
-    return log.decode_events(_records(spark, tables_dir), where=where)
+def _events(spark, tables_dir, where=None, columns=None):
+    return log.decode_events(_records(spark, tables_dir), where=where, columns=columns)
 
 
-def _windowed_events(spark, tables_dir, as_of=AS_OF, mode=MODE, extra=None):
+def _windowed_events(spark, tables_dir, as_of=AS_OF, mode=MODE, extra=None, columns=None):
     cond = widest_range(F.col("event_time"), as_of, mode)
     if extra is not None:
         cond = cond & extra
-    return _events(spark, tables_dir, cond)
+    return _events(spark, tables_dir, cond, columns)
 
 
 def _stat_sql(select: str, as_of=AS_OF, mode=MODE) -> str:
@@ -112,7 +119,7 @@ FROM events WHERE {sql_in_range(RANGE_FILTER_RANGE, AS_OF, MODE)}
 
 def range_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(event_seq, time_range) for every trailing range each event falls in."""
-    return _range_tags(_windowed_events(spark, tables_dir, AS_OF, "trailing"), AS_OF, "trailing")
+    return _range_tags(_windowed_events(spark, tables_dir, AS_OF, "trailing", columns=["event_time"]), AS_OF, "trailing")
 
 
 RANGE_TAGS_SQL = "WITH " + log.DECODED_EVENTS_SQL + statistics.sql_statistics_ctes(AS_OF, "trailing") + """
@@ -122,7 +129,7 @@ SELECT event_seq, time_range FROM ranged
 
 def range_tags_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(event_seq, time_range) for every range the literal date test lets through."""
-    return _range_tags(_windowed_events(spark, tables_dir, AS_OF, "literal"), AS_OF, "literal")
+    return _range_tags(_windowed_events(spark, tables_dir, AS_OF, "literal", columns=["event_time"]), AS_OF, "literal")
 
 
 RANGE_TAGS_LITERAL_SQL = "WITH " + log.DECODED_EVENTS_SQL + statistics.sql_statistics_ctes(AS_OF, "literal") + """
@@ -132,7 +139,7 @@ SELECT event_seq, time_range FROM ranged
 
 def dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(event_seq, dimension, dim_key) for the all, per-language and per-userType groups."""
-    return _dimension_keys(_events(spark, tables_dir))
+    return _dimension_keys(_events(spark, tables_dir, columns=["lang", "is_bot"]))
 
 
 DIMENSION_KEYS_SQL = "WITH " + log.DECODED_EVENTS_SQL + """
@@ -144,7 +151,7 @@ UNION ALL SELECT event_seq, 'per-userType', CASE WHEN is_bot THEN 'true' ELSE 'f
 
 def range_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, creations and modifications in each range; every range has a row."""
-    return statistics.range_event_counts(_windowed_events(spark, tables_dir), AS_OF, MODE)
+    return statistics.range_event_counts(_windowed_events(spark, tables_dir, columns=["event_time", "change_type"]), AS_OF, MODE)
 
 
 RANGE_EVENT_COUNTS_SQL = "WITH " + log.DECODED_EVENTS_SQL + statistics.sql_statistics_ctes(AS_OF, MODE) + """
@@ -159,7 +166,7 @@ FROM names n LEFT JOIN ranged r ON r.time_range = n.time_range GROUP BY n.time_r
 
 
 def _counted_events(spark, tables_dir, as_of=AS_OF, mode=MODE):
-    return _windowed_events(spark, tables_dir, as_of, mode, F.col("change_type").isin("new", "edit"))
+    return _windowed_events(spark, tables_dir, as_of, mode, F.col("change_type").isin("new", "edit"), COUNTED)
 
 
 def pages_created_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +189,7 @@ PAGES_MODIFIED_COUNTS_SQL = _stat_sql(
 
 def user_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's events per range and group, with the latest bot flag."""
-    return statistics.user_tally_table(_windowed_events(spark, tables_dir), AS_OF, MODE)
+    return statistics.user_tally_table(_windowed_events(spark, tables_dir, columns=BY_USER), AS_OF, MODE)
 
 
 USER_TALLIES_SQL = _stat_sql("SELECT * FROM user_tallies")
@@ -190,7 +197,7 @@ USER_TALLIES_SQL = _stat_sql("SELECT * FROM user_tallies")
 
 def page_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page title's events per range and group."""
-    return statistics.page_tally_table(_windowed_events(spark, tables_dir), AS_OF, MODE)
+    return statistics.page_tally_table(_windowed_events(spark, tables_dir, columns=BY_PAGE), AS_OF, MODE)
 
 
 PAGE_TALLIES_SQL = _stat_sql("SELECT * FROM page_tallies")
@@ -241,8 +248,10 @@ STATISTICS_CUBE_LITERAL_SQL = _stat_sql("SELECT * FROM counts", AS_OF, "literal"
 
 def materialize_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store counts, user and page tallies as one snapshot version; read the counts back."""
-    events = _windowed_events(spark, tables_dir)
-    store = SnapshotStore(spark, storage.new_folder(spark, "materialized"))
+    folder = storage.new_folder(spark, "materialized")
+    _windowed_events(spark, tables_dir, columns=["event_time", "change_type", "lang", "is_bot", "user_name", "page_title"]).write.parquet(f"{folder}/events")
+    events = spark.read.parquet(f"{folder}/events")  # three tables from one decode
+    store = SnapshotStore(spark, f"{folder}/store")
     store.publish(AS_OF, MODE, {
         "counts": statistics.count_table(events, AS_OF, MODE),
         "users": statistics.user_tally_table(events, AS_OF, MODE, with_last_seq=True),
@@ -530,8 +539,8 @@ ROLLUP_TIME = "week"
 SERIES_START, SERIES_END = "2026-10-02T00:00:00Z", "2026-11-01T00:00:00Z"
 
 
-def _all_events(spark, tables_dir, keep_log_columns=False):
-    return log.decode_events(_records(spark, tables_dir), keep_log_columns=keep_log_columns)
+def _all_events(spark, tables_dir, keep_log_columns=False, columns=None):
+    return log.decode_events(_records(spark, tables_dir), keep_log_columns=keep_log_columns, columns=columns)
 
 
 def _ev_sql(select: str) -> str:
@@ -544,7 +553,7 @@ def _ranged_sql(select: str, as_of=AS_OF, mode=MODE) -> str:
 
 def distinct_editors_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, distinct editors and distinct bot editors per range and language."""
-    return activity.distinct_editors_per_language(_windowed_events(spark, tables_dir), AS_OF, MODE)
+    return activity.distinct_editors_per_language(_windowed_events(spark, tables_dir, columns=BY_USER), AS_OF, MODE)
 
 
 DISTINCT_EDITORS_PER_LANGUAGE_SQL = _ranged_sql("""
@@ -556,12 +565,12 @@ FROM ranged WHERE lang IS NOT NULL GROUP BY time_range, lang
 
 def approx_distinct_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct editors per range and language, from mergeable sketches."""
-    return activity.approx_distinct_editors(_windowed_events(spark, tables_dir), AS_OF, MODE)
+    return activity.approx_distinct_editors(_windowed_events(spark, tables_dir, columns=BY_USER), AS_OF, MODE)
 
 
 def approx_heavy_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages drawing at least one percent of a range's events."""
-    return activity.heavy_pages(_windowed_events(spark, tables_dir), AS_OF, MODE, 0.01)
+    return activity.heavy_pages(_windowed_events(spark, tables_dir, columns=["event_time", "page_title"]), AS_OF, MODE, 0.01)
 
 
 APPROX_HEAVY_PAGES_SQL = _ranged_sql("""
@@ -579,7 +588,7 @@ def edits_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_user_type_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, creations and modifications per range, language and bot flag."""
-    return activity.language_user_type_cross(_windowed_events(spark, tables_dir), AS_OF, MODE)
+    return activity.language_user_type_cross(_windowed_events(spark, tables_dir, columns=COUNTED), AS_OF, MODE)
 
 
 LANGUAGE_USER_TYPE_CROSS_SQL = _ranged_sql("""
@@ -605,7 +614,7 @@ FROM r GROUP BY ROLLUP (lang, is_bot, change_type)
 
 def revert_rate_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of page-create events that are reverts, per language, over the whole log."""
-    return activity.revert_rate_per_language(_all_events(spark, tables_dir))
+    return activity.revert_rate_per_language(_all_events(spark, tables_dir, columns=["lang", "is_revert"]))
 
 
 REVERT_RATE_PER_LANGUAGE_SQL = _ev_sql("""
@@ -617,7 +626,7 @@ FROM events WHERE is_revert IS NOT NULL AND lang IS NOT NULL GROUP BY lang
 
 def weekly_share_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in each language's share of creations between the trailing week and the week before."""
-    return activity.weekly_share_change(_all_events(spark, tables_dir), AS_OF)
+    return activity.weekly_share_change(_all_events(spark, tables_dir, columns=COUNTED), AS_OF)
 
 
 _PREV_AS_OF = "2026-10-25T00:00:00Z"
@@ -637,7 +646,7 @@ SELECT lang, pct_now, pct_prev, pct_now - pct_prev AS change FROM (
 
 def user_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: first and last activity, events, language wikis and latest bot flag."""
-    return activity.user_first_last_seen(_all_events(spark, tables_dir))
+    return activity.user_first_last_seen(_all_events(spark, tables_dir, columns=BY_USER))
 
 
 USER_FIRST_LAST_SEEN_SQL = _ev_sql("""
@@ -649,7 +658,7 @@ FROM events GROUP BY user_name
 
 def creation_to_first_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time from each page creation to the first edit of the same page and language within a week."""
-    return activity.creation_to_first_edit(_all_events(spark, tables_dir))
+    return activity.creation_to_first_edit(_all_events(spark, tables_dir, columns=["event_time", "change_type", "lang", "page_title"]))
 
 
 CREATION_TO_FIRST_EDIT_SQL = _ev_sql("""
@@ -682,7 +691,7 @@ FROM l GROUP BY hour_start
 
 def trailing_day_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing-day creations and modifications per language for each daily anchor of the span."""
-    return activity.trailing_day_series(_all_events(spark, tables_dir), SERIES_START, SERIES_END)
+    return activity.trailing_day_series(_all_events(spark, tables_dir, columns=COUNTED), SERIES_START, SERIES_END)
 
 
 TRAILING_DAY_SERIES_SQL = _ev_sql("""
@@ -1084,7 +1093,7 @@ LIVE_BUCKET_TRAILING_COUNTS_SQL = STATISTICS_BUILD_SQL
 
 def bot_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each language's activity bots send at each UTC hour of the day, over the whole log."""
-    return activity.bot_share_by_hour(_all_events(spark, tables_dir))
+    return activity.bot_share_by_hour(_all_events(spark, tables_dir, columns=COUNTED))
 
 
 BOT_SHARE_BY_HOUR_SQL = "WITH " + log.DECODED_EVENTS_SQL + """
@@ -1159,3 +1168,53 @@ def hourly_activity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log as a history of real changes, stored by day, with rejected records in quarantine."""
     return build_event_history(spark, _records(spark, tables_dir), _languages(spark, tables_dir), storage.new_folder(spark, "history"))
+
+
+# ---------------------------------------------------------------- restated days, replayed requests
+
+
+def daily_activity_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity per UTC day as first published at midnight and after all late events.
+
+    The log is archived in two slices, before and after FORECAST_CUT, so the
+    second one restates the days that its late events belong to.
+    """
+    folder, records = storage.new_folder(spark, "daily-activity"), _records(spark, tables_dir)
+    early = F.coalesce(F.col("log_time") < F.lit(FORECAST_CUT).cast("timestamp"), F.lit(False))
+    for part in (early, ~early):
+        archive_slice(spark, records.where(part), folder)
+    return read_activity(spark, folder)
+
+
+DAILY_ACTIVITY_RESTATEMENT_SQL = "WITH " + log.DECODED_EVENTS_SQL + f"""
+, grouped AS ({sql_dimension_keys("events")})
+SELECT event_time::DATE AS day, dimension, dim_key,
+       count(*) FILTER (WHERE change_type = 'new' AND log_time < event_time::DATE + 1) AS created_first,
+       count(*) FILTER (WHERE change_type = 'new') AS created_final,
+       count(*) FILTER (WHERE change_type = 'edit' AND log_time < event_time::DATE + 1) AS modified_first,
+       count(*) FILTER (WHERE change_type = 'edit') AS modified_final, max(log_time) AS settled_at
+FROM grouped WHERE change_type IN ('new', 'edit') GROUP BY ALL
+"""
+
+
+def request_time_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shares that a live service would have returned to each logged request at its moment."""
+    events = _all_events(spark, tables_dir, keep_log_columns=True, columns=COUNTED)
+    return replay.request_time_shares(
+        read_api_requests(spark, table_path(tables_dir, "api_requests")), events, storage.new_folder(spark, "request-shares"))
+
+
+REQUEST_TIME_SHARES_SQL = _REQUESTS_SQL + """
+, """ + log.DECODED_EVENTS_SQL + """
+, asked AS (
+  SELECT request_id, requested_at AS t, filter, metric,
+         CASE time WHEN 'hour' THEN 1 WHEN 'day' THEN 24 WHEN 'week' THEN 168 ELSE 720 END AS hours
+  FROM p WHERE reason IS NULL AND metric IN ('countPagesCreated', 'countPagesModified')),
+counted AS (
+  SELECT a.request_id, CASE WHEN a.filter = 'per-language' THEN e.lang WHEN e.is_bot THEN 'true' ELSE 'false' END AS dim_key, count(*) AS count
+  FROM asked a JOIN events e ON e.log_time <= a.t AND e.event_time <= a.t AND e.event_time > a.t - to_hours(a.hours)
+   AND e.change_type = CASE a.metric WHEN 'countPagesCreated' THEN 'new' ELSE 'edit' END
+  GROUP BY ALL),
+shares AS (SELECT *, count * 100.0::DOUBLE / sum(count) OVER (PARTITION BY request_id) AS pct FROM counted)
+SELECT request_id, dim_key, count, pct FROM shares WHERE dim_key IS NOT NULL
+"""

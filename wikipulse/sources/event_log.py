@@ -61,18 +61,21 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 
 def decode_events(records: DataFrame, where: Column | None = None,
-                  keep_log_columns: bool = False) -> DataFrame:
+                  keep_log_columns: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Valid typed events, one per distinct log_offset.
 
     where: an optional predicate on event columns applied before copies are
     removed (exact, since copies are identical), so the dedup shuffle only
     carries rows the caller needs.
+    columns: the event columns wanted beside event_seq; the shuffle carries no
+    others.  Queries that read a result twice should ask for one set.
     """
     extra = ["log_partition", "log_time"] if keep_log_columns else []
     valid = classify_records(records).where(F.col("reason").isNull())
     if where is not None:
         valid = valid.where(where)
-    return drop_copies(valid.select(*EVENT_COLUMNS, *extra))
+    wanted = EVENT_COLUMNS if columns is None else ["event_seq", *[c for c in columns if c != "event_seq"]]
+    return drop_copies(valid.select(*wanted, *extra))
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
