@@ -36,6 +36,7 @@ BANDS, ROWS = 51, 5
 MANTISSA_BITS = 10
 BLOCK = 2048
 PIVOTS = 16
+COPY_PARTS = 256
 _REGISTERS = BANDS * ROWS
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, _REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 #: Chance that two registers of different minima agree: half of the minima share a leading-zero count, a quarter the next ...
@@ -179,8 +180,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     signatures = spark.read.parquet(f"{folder}/signatures")
 
     named = signatures.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
-    classes = named.groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    same = named.select("doc_id", "set_key").join(classes, "set_key").where("doc_id != first").select("first", "doc_id")
+    # A class may hold any number of copies, so they meet in parts first, and then only the parts' smallest ids.
+    dealt = named.select("doc_id", "set_key", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part"))
+    heads = dealt.groupBy("set_key", "part").agg(F.min("doc_id").alias("head"))
+    classes = heads.groupBy("set_key").agg(F.min("head").alias("first"))
+    same = dealt.join(heads, ["set_key", "part"]).where("doc_id != head").select("head", "doc_id").union(
+        heads.join(classes, "set_key").where("head != first").select("first", "head"))
     firsts = named.join(classes.select(F.col("first").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     chain = banded.select("doc_id", F.lag("doc_id").over(Window.partitionBy("band").orderBy("doc_id")).alias("before"))
