@@ -1,30 +1,34 @@
 """Main text of web pages, without menus, notices and what a site repeats on its pages.
 
-Markup decides where it can: text inside an article (or main) element is the
-page's own, and elements that are chrome by their tag, role or class are not.
-Whatever else a page shows is judged by its host.  The token streams of a
-host's pages are concatenated and sorted into a suffix array; runs of tokens
-that several distinct pages share are the site's boilerplate, and the unique
-runs between them are the page's text.
-
-Articles take no part in that comparison: sites publish copies of their own
-articles, and those would vanish as boilerplate.
+Markup is the first judge: where a page has an article (or main) element, only
+text inside it can be the page's own, and elements that are chrome by their
+tag, role or class are not.  What is left of every page is compared within its
+host.  The token streams of the host's texts are concatenated and sorted into a
+suffix array; long runs of tokens that several distinct texts share are the
+site's boilerplate, and so are shorter ones that fill a whole block of markup.
+Short phrases inside a paragraph stay, however often people write them.
+
+Sites publish copies of their own articles.  Pages with equal text count as one,
+so copies do not make each other boilerplate.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEAST_RUN = 5
+LEAST_RUN = 32  # tokens, a power of two
+LEAST_BLOCK = 5
 LEAST_PAGES = 3
-PART_PAGES = 20_000
+PART_BYTES = 1 << 25
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][a-zA-Z0-9-]*)?((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>", re.S)
 _RAW = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe"}
 _CHROME = {"nav", "footer", "header", "aside", "form", "button", "select", "menu", "dialog", "head"} | _RAW
@@ -85,87 +89,115 @@ def blocks_of(page: str) -> tuple[list[str], bool]:
     return (inside, True) if seen else (outside, False)
 
 
-def suffix_array(tokens: np.ndarray) -> np.ndarray:
-    """Order of all suffixes of an integer sequence, by doubling the sorted length."""
+def _ranked(tokens: np.ndarray, depth: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Order of all suffixes of an integer sequence, by doubling the sorted length, and the rank of each.
+
+    With a `depth`, a power of two, suffixes that share so many tokens have one rank.
+    """
     rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64)
-    length = 1
-    while True:
-        after = np.full(len(rank), -1, np.int64)
-        after[: len(rank) - length] = rank[length:] if length < len(rank) else []
-        order = np.lexsort((after, rank))
-        new = np.r_[0, ((rank[order][1:] != rank[order][:-1]) | (after[order][1:] != after[order][:-1])).cumsum()] if len(order) else order
-        rank[order] = new
+    order, length = np.argsort(rank, kind="stable"), 1
+    while length < min(len(rank), depth or len(rank)):
+        key = rank * (len(rank) + 1)
+        key[: len(rank) - length] += rank[length:] + 1
+        order = np.argsort(key)
+        key = key[order]
+        rank[order] = np.r_[0, (key[1:] != key[:-1]).cumsum()]
         length *= 2
-        if not len(order) or new[-1] == len(order) - 1 or length >= len(order):
-            return order
-
-
-def repeated_tokens(streams: list[list[str]], least_run: int = LEAST_RUN, least_pages: int = LEAST_PAGES) -> list[np.ndarray]:
-    """For each page's tokens, which lie in a run of `least_run` or more that `least_pages` distinct pages share."""
-    lengths = [len(s) for s in streams]
-    words = {w: k for k, w in enumerate(sorted({w for s in streams for w in s}))}
-    # A number of its own ends every page, so no run crosses from one to the next.
-    tokens = np.array([t for k, s in enumerate(streams) for t in (*(words[w] for w in s), len(words) + k)], np.int64)
-    page = np.repeat(np.arange(len(streams)), np.array(lengths, np.int64) + 1)
-    order = suffix_array(tokens)
-    same = np.ones(max(0, len(order) - 1), bool)  # neighbours in the array that share their first tokens
-    for k in range(least_run):
-        a, b = order[:-1] + k, order[1:] + k
-        fits = (a < len(tokens)) & (b < len(tokens))
-        same &= fits & (tokens[np.minimum(a, len(tokens) - 1)] == tokens[np.minimum(b, len(tokens) - 1)])
-    group = np.r_[0, (~same).cumsum()] if len(order) else order
-    pairs = np.unique(np.stack([group, page[order]], 1), axis=0) if len(order) else np.empty((0, 2), np.int64)
-    wide = np.bincount(pairs[:, 0].astype(np.int64), minlength=len(group) + 1) >= least_pages
-    starts = order[wide[group]] if len(order) else order
-    edge = np.zeros(len(tokens) + least_run + 1, np.int64)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + least_run, -1)
-    covered = edge.cumsum()[: len(tokens)] > 0
-    return [covered[e - n - 1 : e - 1] for n, e in zip(lengths, np.cumsum(np.array(lengths, np.int64) + 1))]
-
-
-def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parsed = [blocks_of(page or "") for page in batch.column(2).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([b for b, _ in parsed], pa.list_(pa.string())), pa.array([a for _, a in parsed], pa.bool_())],
-                                         ["page_id", "url", "blocks", "article"])
+        if rank[order[-1]] == len(order) - 1:
+            break
+    return order, rank
 
 
-def _unique_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[dict] = []
+def suffix_array(tokens: np.ndarray) -> np.ndarray:
+    """Order of all suffixes of an integer sequence."""
+    return _ranked(tokens)[0]
+
+
+class _Runs:
+    """Runs of LEAST_RUN tokens and whole blocks in distinct texts, each given as its blocks."""
+
+    def __init__(self, texts: list[tuple[str, ...]]):
+        self.texts, self.words = texts, {}
+        number = self.words.setdefault
+        streams = [[number(w, len(self.words)) for b in t for w in b.split(" ")] for t in texts]
+        lengths = np.array([len(s) + 1 for s in streams], np.int64)
+        # A number of its own ends every text, so no run crosses from one to the next.
+        self.tokens = np.concatenate([np.array([*s, -1 - k], np.int64) for k, s in enumerate(streams)])
+        self.ends = lengths.cumsum()
+        self.text = np.repeat(np.arange(len(texts)), lengths)
+        self.rank = _ranked(self.tokens, LEAST_RUN)[1]
+        self.full = np.arange(len(self.tokens)) + LEAST_RUN < self.ends[self.text]
+        self.blocks = Counter(b for t in texts for b in set(t) if b.count(" ") >= LEAST_BLOCK - 1)
+
+    def counts(self, least: int) -> np.ndarray:
+        """For each rank the number of distinct texts, where the run occurs `least` times or more."""
+        often = np.flatnonzero(self.full & (np.bincount(self.rank)[self.rank] >= least))
+        pairs = np.unique(self.rank[often] * len(self.texts) + self.text[often])
+        return np.bincount(pairs // len(self.texts), minlength=len(self.tokens))
+
+    def without(self, starts: np.ndarray, blocks: set[str]) -> Iterator[str]:
+        """Each text without the runs that start at the marked positions and without the given blocks."""
+        edge = np.zeros(len(self.tokens) + LEAST_RUN + 1, np.int64)
+        edge[np.flatnonzero(starts)] += 1
+        edge[np.flatnonzero(starts) + LEAST_RUN] -= 1
+        covered = edge.cumsum() > 0
+        at = 0
+        for blocks_of_text, end in zip(self.texts, self.ends.tolist()):
+            kept, any_run = [], covered[at:end].any()
+            for block in blocks_of_text:
+                n = block.count(" ") + 1
+                if block not in blocks:
+                    kept += [w for w, c in zip(block.split(" "), covered[at : at + n].tolist()) if not c] if any_run else [block]
+                at += n
+            at = end
+            yield " ".join(kept)
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks = [blocks_of(page or "")[0] for page in batch.column(2).to_pylist()]
+        keys = [xxhash.xxh3_64_intdigest("\n".join(b).encode("utf-8", "replace")) - 2**63 for b in blocks]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(blocks, pa.list_(pa.string())), pa.array(keys, pa.int64()), batch.column(3), batch.column(4)],
+                                         ["page_id", "url", "blocks", "key", "host", "parts"])
 
-    def judged() -> pa.RecordBatch:
-        streams = [" ".join(r["blocks"]).split(" ") if r["blocks"] else [] for r in held]
-        texts = [" ".join(w for w, c in zip(s, covered) if not c) for s, covered in zip(streams, repeated_tokens(streams))]
-        return pa.RecordBatch.from_arrays([pa.array([r["page_id"] for r in held], pa.int64()), pa.array([r["url"] for r in held], pa.string()), pa.array(texts, pa.string())],
-                                          ["page_id", "url", "text"])
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[tuple[str, ...]], list[int]]]:
+    """For each part its pages, their distinct texts and the text of each page."""
+    part, pages, texts = None, [], {}
     for row in (r for batch in batches for r in batch.to_pylist()):
-        if held and row["part"] != held[0]["part"]:
-            yield judged()
-            held.clear()
-        held.append(row)
-    if held:
-        yield judged()
+        if row["part"] != part:
+            if pages:
+                yield pages, list(texts), [p.pop("text") for p in pages]
+            part, pages, texts = row["part"], [], {}
+        pages.append(row | {"text": texts.setdefault(tuple(row.pop("blocks")), len(texts))})
+    if pages:
+        yield pages, list(texts), [p.pop("text") for p in pages]
+
+
+def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages, texts, text_of in _parts(batches):
+        runs = _Runs(texts)
+        starts = runs.full & (runs.counts(LEAST_PAGES) >= LEAST_PAGES)[runs.rank]
+        blocks = {b for b, n in runs.blocks.items() if n >= LEAST_PAGES}
+        own = list(runs.without(starts, blocks))
+        for at in range(0, len(pages), 1000):
+            some = pages[at : at + 1000]
+            yield pa.RecordBatch.from_arrays([pa.array([p["page_id"] for p in some], pa.int64()), pa.array([p["url"] for p in some], pa.string()),
+                                              pa.array([own[k] for k in text_of[at : at + 1000]], pa.string())], ["page_id", "url", "text"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page.
 
-    Null html gives an empty text.  Hosts with many pages without an article
-    element are dealt into parts of about 20,000 pages, each compared by itself;
-    pages without a host form a site together.  Repeated rows are kept and
-    count as pages of their own.
+    Null html gives an empty text.  Pages without a host form a site together.
+    Hosts with more than PART_BYTES of html are dealt into parts by their texts,
+    so that equal ones meet, and each part is compared by itself.
     """
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    marked = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)[\s/>]"), F.lit(False))
-    schema = "page_id long, url string, blocks array<string>, article boolean"
-    own = rows.where(marked).mapInArrow(_articles, schema)
-    loose = rows.where(~marked).mapInArrow(_articles, schema).withColumn(
-        "host", F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
-    sizes = loose.groupBy(F.col("host").alias("site")).agg(F.ceil(F.count(F.lit(1)) / PART_PAGES).alias("parts"))
-    dealt = loose.join(sizes, F.col("host") == F.col("site")).withColumn("part", F.concat_ws(" ", "host", F.pmod(F.xxhash64("page_id", "url"), F.col("parts"))))
-    unique = dealt.select("part", "page_id", "url", "blocks").repartition("part").sortWithinPartitions("part").mapInArrow(
-        _unique_runs, "page_id long, url string, text string")
-    texts = own.select("page_id", "url", F.array_join("blocks", " ").alias("text")).union(unique)
-    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+    host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")).withColumn("host", host)
+    large = F.broadcast(rows.groupBy(F.col("host").alias("site")).agg(F.ceil(F.sum(F.octet_length("html")) / PART_BYTES).alias("parts")).where("parts > 1"))
+
+    sized = rows.join(large, F.col("host") == F.col("site"), "left").select("page_id", "url", "html", "host", F.coalesce("parts", F.lit(1)).cast("long").alias("parts"))
+    parsed = sized.mapInArrow(_parsed, "page_id long, url string, blocks array<string>, key long, host string, parts long")
+    dealt = parsed.select(F.concat_ws(" ", "host", F.pmod("key", "parts")).alias("part"), "page_id", "url", "blocks").repartition("part").sortWithinPartitions("part")
+    return dealt.mapInArrow(_own_texts, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
