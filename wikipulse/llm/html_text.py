@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAST_RUN = 32  # tokens, a power of two
@@ -135,6 +135,16 @@ class _Runs:
         pairs = np.unique(self.rank[often] * len(self.texts) + self.text[often])
         return np.bincount(pairs // len(self.texts), minlength=len(self.tokens))
 
+    def hashes(self) -> np.ndarray:
+        """A hash of the run at each position, equal in all parts of a host."""
+        known = np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in self.words] + [0], np.uint64)
+        found, length = known[np.maximum(self.tokens, -1)], 1
+        while length < LEAST_RUN:
+            after = np.r_[found[length:], np.zeros(min(length, len(found)), np.uint64)]
+            found = (found ^ (found >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + after
+            length *= 2
+        return found.view(np.int64)
+
     def without(self, starts: np.ndarray, blocks: set[str]) -> Iterator[str]:
         """Each text without the runs that start at the marked positions and without the given blocks."""
         edge = np.zeros(len(self.tokens) + LEAST_RUN + 1, np.int64)
@@ -153,6 +163,10 @@ class _Runs:
             yield " ".join(kept)
 
 
+def _block_hash(block: str) -> int:
+    return xxhash.xxh3_64_intdigest(b"\n" + block.encode("utf-8", "replace")) - 2**63
+
+
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = [blocks_of(page or "")[0] for page in batch.column(2).to_pylist()]
@@ -161,24 +175,43 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["page_id", "url", "blocks", "key", "host", "parts"])
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[tuple[str, ...]], list[int]]]:
-    """For each part its pages, their distinct texts and the text of each page."""
-    part, pages, texts = None, [], {}
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[tuple[str, ...]], list[int], set[int]]]:
+    """For each part its pages, their distinct texts, the text of each page, and the hashes of runs known to repeat on the host."""
+    part, pages, texts, known = None, [], {}, set()
     for row in (r for batch in batches for r in batch.to_pylist()):
         if row["part"] != part:
             if pages:
-                yield pages, list(texts), [p.pop("text") for p in pages]
-            part, pages, texts = row["part"], [], {}
-        pages.append(row | {"text": texts.setdefault(tuple(row.pop("blocks")), len(texts))})
+                yield pages, list(texts), [p.pop("text") for p in pages], known
+            part, pages, texts, known = row["part"], [], {}, set()
+        if row["run"] is not None:
+            known.add(row["run"])
+        else:
+            pages.append(row | {"text": texts.setdefault(tuple(row.pop("blocks")), len(texts))})
     if pages:
-        yield pages, list(texts), [p.pop("text") for p in pages]
+        yield pages, list(texts), [p.pop("text") for p in pages], known
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many distinct texts of a part have each run and each whole block."""
+    for pages, texts, _, _ in _parts(batches):
+        runs = _Runs(texts)
+        ranks, first = np.unique(np.where(runs.full, runs.rank, -1), return_index=True)
+        first = first[ranks >= 0]
+        found = np.r_[runs.hashes()[first], np.array([_block_hash(b) for b in runs.blocks], np.int64)]
+        n = np.r_[runs.counts(1)[runs.rank[first]], np.array([*runs.blocks.values()], np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array([pages[0]["host"]] * len(n), pa.string()), pa.array([pages[0]["part"]] * len(n), pa.string()), pa.array(found), pa.array(n)],
+                                         ["host", "part", "run", "n"])
 
 
 def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pages, texts, text_of in _parts(batches):
+    for pages, texts, text_of, known in _parts(batches):
         runs = _Runs(texts)
-        starts = runs.full & (runs.counts(LEAST_PAGES) >= LEAST_PAGES)[runs.rank]
-        blocks = {b for b, n in runs.blocks.items() if n >= LEAST_PAGES}
+        if pages[0]["parts"] == 1:
+            starts = runs.full & (runs.counts(LEAST_PAGES) >= LEAST_PAGES)[runs.rank]
+            blocks = {b for b, n in runs.blocks.items() if n >= LEAST_PAGES}
+        else:
+            starts = runs.full & np.isin(runs.hashes(), np.array([*known], np.int64))
+            blocks = {b for b in runs.blocks if _block_hash(b) in known}
         own = list(runs.without(starts, blocks))
         for at in range(0, len(pages), 1000):
             some = pages[at : at + 1000]
@@ -191,13 +224,19 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Null html gives an empty text.  Pages without a host form a site together.
     Hosts with more than PART_BYTES of html are dealt into parts by their texts,
-    so that equal ones meet, and each part is compared by itself.
+    so that equal ones meet; the parts' counts of each run then add up to those
+    of the host, and the result is the same as if all its pages were compared at once.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")).withColumn("host", host)
     large = F.broadcast(rows.groupBy(F.col("host").alias("site")).agg(F.ceil(F.sum(F.octet_length("html")) / PART_BYTES).alias("parts")).where("parts > 1"))
 
-    sized = rows.join(large, F.col("host") == F.col("site"), "left").select("page_id", "url", "html", "host", F.coalesce("parts", F.lit(1)).cast("long").alias("parts"))
-    parsed = sized.mapInArrow(_parsed, "page_id long, url string, blocks array<string>, key long, host string, parts long")
-    dealt = parsed.select(F.concat_ws(" ", "host", F.pmod("key", "parts")).alias("part"), "page_id", "url", "blocks").repartition("part").sortWithinPartitions("part")
-    return dealt.mapInArrow(_own_texts, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    def dealt(how: str) -> DataFrame:
+        sized = rows.join(large, F.col("host") == F.col("site"), how).select("page_id", "url", "html", "host", F.coalesce("parts", F.lit(1)).cast("long").alias("parts"))
+        parsed = sized.mapInArrow(_parsed, "page_id long, url string, blocks array<string>, key long, host string, parts long")
+        return parsed.select(F.concat_ws(" ", "host", F.pmod("key", "parts")).alias("part"), "host", "parts", "page_id", "url", "blocks", F.lit(None).cast("long").alias("run"))
+
+    counts = dealt("inner").repartition("part").sortWithinPartitions("part").mapInArrow(_counted, "host string, part string, run long, n long")
+    known = counts.withColumn("n", F.sum("n").over(Window.partitionBy("host", "run"))).where(F.col("n") >= LEAST_PAGES).select("part", "run")
+    together = dealt("left").unionByName(known, allowMissingColumns=True).repartition("part").sortWithinPartitions("part")
+    return together.mapInArrow(_own_texts, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
