@@ -35,9 +35,11 @@ _CHROME = {"nav", "footer", "header", "aside", "form", "button", "select", "menu
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
            "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+_NAMES = re.compile(r"(?i)(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 _NAMED = re.compile(
-    r"(?i)(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav\w*|menu|breadcrumbs?|"
-    r"sidebar|footer|header|masthead|comments?|replies|respond|share|social|related|newsletter|subscribe|popup|modal|complementary|contentinfo|search)(?![a-z])")
+    r"(?i)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav\w*|menu|breadcrumbs?|"
+    r"sidebar|footer|header|masthead|comments?|replies|respond|share|social|related|newsletter|subscribe|popup|modal|complementary|contentinfo|search)")
+_ARTICLE = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(article|main)(?=[\s/>])")
 
 
 def _end_of(page: str, name: str, at: int) -> int:
@@ -51,12 +53,19 @@ def _end_of(page: str, name: str, at: int) -> int:
     return len(page) if name in _RAW else at
 
 
+def _named_chrome(attributes: str) -> bool:
+    """Whether a whole class name, id or role says that the element is chrome; has-sidebar only describes a layout."""
+    return any(_NAMED.fullmatch(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+
+
 def blocks_of(page: str) -> tuple[list[str], bool]:
     """Text blocks outside chrome, in page order, and whether they come from an article or main element.
 
     References are decoded, white space inside a block becomes one space, and
     empty blocks are left out.  A chrome element that never closes only loses
-    its tag; script, style and the like run to the end of the page.
+    its tag; script, style and the like run to the end of the page.  A form, or
+    an element that is chrome by its name only, is entered if an article or main
+    element lies in it.
     """
     inside, outside, parts = [], [], []
     depth, at, seen = 0, 0, False
@@ -82,9 +91,12 @@ def blocks_of(page: str) -> tuple[list[str], bool]:
         elif name not in _INLINE:
             close()
         if not m[1] and name not in _VOID and name not in ("article", "main", "body", "html"):
-            if name in _CHROME and not (name == "header" and depth) or _NAMED.search(m[3]):
+            tagged = name in _CHROME and not (name == "header" and depth)
+            if tagged or _named_chrome(m[3]):
                 close()
-                at = _end_of(page, name, at)
+                end = _end_of(page, name, at)
+                if tagged and name != "form" or not any(a[2] for a in _ARTICLE.finditer(page, at, end)):
+                    at = end
     close()
     return (inside, True) if seen else (outside, False)
 
