@@ -8,6 +8,9 @@ each group is packed online by best fit with a fixed number of open sequences:
   shift and one lowest-set-bit away;
 * when the limit of open sequences is reached, the fullest one closes first.
 
+Documents that were written in a mix of sources keep its order: they are packed
+inside large consecutive ranges of the mix, and sequences are numbered by range.
+
 Only piece lengths travel to the packer.  `assemble_sequences` joins token ids
 back to the placements where the sequences themselves are wanted.
 """
@@ -18,16 +21,18 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 _CACHED_WORDS = 200_000
+RANGE_BYTES = 1 << 25
 
 
 class _TokenIds(dict):
@@ -76,25 +81,28 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, wit
     one piece that holds id 0 alone.  The file at `tokenizer_path` must be
     readable on the executors; its tokenizer must lower-case, split at white
     space and between letters and marks, and merge bytes (word_bpe_49k.json does).
+    A column mix_range of the documents passes to their pieces.
     """
+    ranged = "mix_range" in docs.columns
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _token_ids(tokenizer_path)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ranges = batch.column(2).to_pylist() if ranged else [None] * batch.num_rows
+            for doc_id, text, mix_range in zip(batch.column(0).to_pylist(), batch.column(1), ranges):
                 words = (text.as_py() or "").replace("\n", " ").split(" ")
                 ids = b"".join(map(known.__getitem__, words)) + bytes(4)
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else [])))
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else []), *([mix_range] if ranged else [])))
             columns = list(zip(*rows)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * with_ids
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, schema)
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids + ", mix_range long" * ranged
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * with_ids + [pa.int64()] * ranged
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids + ["mix_range"] * ranged
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *["mix_range"] * ranged).mapInArrow(pieces, schema)
 
 
 class BestFit:
@@ -135,25 +143,33 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, open_sequences: int = 1
 
     Sequences hold at most `capacity` tokens and have no gaps.  Other columns
     pass through, but for columns named sequence_id or offset, which are
-    replaced.  Lengths must lie between 1 and `capacity`.
+    replaced.  Lengths must lie between 1 and `capacity`.  Pieces with a column
+    mix_range are packed range by range, and sequence_id rises with the range.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    at = pieces.columns.index("length")
+    at, ranged = pieces.columns.index("length"), "mix_range" in pieces.columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        first = TaskContext.get().partitionId() << 40
-        packer = BestFit(capacity, open_sequences)
+        group, packer = TaskContext.get().partitionId(), BestFit(capacity, open_sequences)
         for batch in batches:
-            places = [packer.place(n) for n in batch.column(at).to_pylist()]
+            places = []
+            for n, mix_range in zip(batch.column(at).to_pylist(), batch.column("mix_range").to_pylist() if ranged else repeat(group)):
+                if mix_range != group:
+                    group, packer = mix_range, BestFit(capacity, open_sequences)
+                number, offset = packer.place(n)
+                places.append(((group << 40) + number, offset))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([first + p[0] for p in places], pa.int64()), pa.array([p[1] for p in places], pa.int64())],
+                [*batch.columns, pa.array([p[0] for p in places], pa.int64()), pa.array([p[1] for p in places], pa.int64())],
                 [*batch.schema.names, "sequence_id", "offset"])
 
     schema = T.StructType(list(pieces.schema)).add("sequence_id", T.LongType()).add("offset", T.LongType())
     # Longest first inside a group: the short pieces that come last fill what the long ones left.
-    grouped = pieces.repartition(F.xxhash64("doc_id", "piece")).sortWithinPartitions(F.desc("length"))
+    if ranged:
+        grouped = pieces.repartition("mix_range").sortWithinPartitions("mix_range", F.desc("length"))
+    else:
+        grouped = pieces.repartition(F.xxhash64("doc_id", "piece")).sortWithinPartitions(F.desc("length"))
     return grouped.mapInArrow(pack, schema)
 
 
@@ -171,3 +187,18 @@ def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, capacit
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_pieces(token_pieces(docs, path, capacity), capacity)
+
+
+def with_mix_ranges(docs: DataFrame) -> DataFrame:
+    """The documents with mix_range, the number of the consecutive range of about RANGE_BYTES in which they were written.
+
+    `docs` must be read from files that Spark wrote in sorted order, as the
+    numbers in their names tell the place of each file.
+    """
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    placed = docs.select("*", number.alias("_file"))
+    files = docs.select(number.alias("_number"), F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_size").alias("size")).distinct()
+    before = Window.orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = files.groupBy("_number").agg(F.sum("size").alias("size")).select(
+        "_number", F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / RANGE_BYTES).alias("mix_range"))
+    return placed.join(F.broadcast(ranges), F.col("_file") == F.col("_number")).select(*docs.columns, "mix_range")
