@@ -5,7 +5,8 @@ secrets that their own name gives away, they are the seeds of a bootstrapped
 extraction: the words before a seed make a pattern, patterns and the strings
 they introduce form a graph, and scores pass between both sides for a few
 rounds.  Patterns that mostly introduce known identifiers then reveal the
-unknown ones that follow them.
+unknown ones that follow them: the table of patterns, of any size, is joined
+with the strings that could be identifiers.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -97,58 +99,76 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.bool_()))], ["pattern", "instance", "seed"])
 
 
-def learn_patterns(docs: DataFrame, rounds: int = 3, least: int = 5, confidence: float = 0.8, most: int = 10_000) -> list[str]:
-    """Contexts that introduce identifiers, found from the seeds in all texts.
+def learn_patterns(docs: DataFrame, rounds: int = 3, least: int = 5, confidence: float = 0.8) -> DataFrame:
+    """Contexts (pattern) that introduce identifiers, found from the seeds in all texts.
 
     In each round a pattern scores the mean of its distinct instances, and an
     instance that is no seed the mean of its patterns.  Patterns need `least`
-    distinct instances, a letter and a score of `confidence`.  The `most` best ones are
-    returned, which bounds what the tasks receive.
+    distinct instances, a letter and a score of `confidence`.  Those that stand
+    before seeds only are left out, as they have nothing to reveal in these texts.
     """
     spark, folder = docs.sparkSession, storage.new_folder(docs.sparkSession, "identifier-patterns")
     edges = docs.select(F.col("text").cast("string")).mapInArrow(_edges, "pattern string, instance long, seed boolean")
-    edges.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")).write.parquet(f"{folder}/graph")
+    edges.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.max(~F.col("seed")).alias("open")).write.parquet(f"{folder}/graph")
     graph = spark.read.parquet(f"{folder}/graph")
     scored = graph.withColumn("score", F.col("seed").cast("double"))
     for step in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count(F.lit(1)).alias("n"))
+        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count(F.lit(1)).alias("n"), F.max("open").alias("open"))
         patterns.write.parquet(f"{folder}/patterns-{step}")
         patterns = spark.read.parquet(f"{folder}/patterns-{step}")
         if step + 1 < rounds:
-            instances = graph.join(patterns.where(F.col("n") >= least), "pattern").groupBy("instance").agg(F.avg("trust").alias("trust"))
+            instances = graph.join(patterns.where(F.col("n") >= least).select("pattern", "trust"), "pattern").groupBy("instance").agg(F.avg("trust").alias("trust"))
             scored = graph.join(instances, "instance", "left").withColumn(
                 "score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))))
-    chosen = patterns.where(F.col("pattern").rlike(r"\p{L}") & (F.col("n") >= least) & (F.col("trust") >= confidence)).orderBy(F.desc("trust"), F.desc("n"), "pattern")
-    return [r["pattern"] for r in chosen.limit(most).collect()]
+    return patterns.where(F.col("open") & F.col("pattern").rlike(r"\p{L}") & (F.col("n") >= least) & (F.col("trust") >= confidence)).select("pattern")
 
 
-def spans_of(text: str, patterns: frozenset[str]) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """Fixed forms, and the further identifiers: named secrets and what follows a learned pattern."""
+def _open_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            if text and _DIGIT.search(text):
+                rows += [(doc, key, _pattern(text, s), s, e) for s, e in _candidates(text, _known(text))]
+        columns = list(zip(*rows)) or [[]] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32()))],
+                                         ["_of", "_key", "pattern", "start", "end"])
+
+
+def _with_learned(docs: DataFrame, patterns: DataFrame | None) -> DataFrame:
+    """The documents with _learned, the starts and ends of what follows a learned pattern, as one flat array or null."""
+    patterns = learn_patterns(docs) if patterns is None else patterns.select("pattern").distinct()
+    # Equal rows have equal spans, so an id and a hash of the text tell enough.
+    of, key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.xxhash64(F.col("text").cast("string"))
+    spans = docs.select(of.alias("_of"), key.alias("_key"), F.col("text").cast("string")).mapInArrow(_open_spans, "_of long, _key long, pattern string, start int, end int")
+    learned = spans.join(patterns, "pattern").groupBy("_of", "_key").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_set(F.struct("start", "end"))), lambda s: F.array(s["start"], s["end"]))).alias("_learned"))
+    return docs.join(learned, (of == F.col("_of")) & (key == F.col("_key")), "left").select(*[docs[c] for c in docs.columns], "_learned")
+
+
+def spans_of(text: str, learned: list[int] | None = None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
+    """Fixed forms, and the further identifiers: named secrets and the learned spans, given as starts and ends in turn."""
     base = base_spans(text)
     if not _DIGIT.search(text):
         return base, []
-    known = _known(text)[len(base) :]
-    free = [s for s in known if not any(a < s[2] and s[1] < b for _, a, b in base)]
-    new = [(s, e) for _, s, e in free] + [(s, e) for s, e in _candidates(text, base + known) if _pattern(text, s) in patterns]
-    return base, [(LEARNED, s, e) for s, e in sorted(new)]
+    free = [(s, e) for _, s, e in _known(text)[len(base) :] if not any(a < e and s < b for _, a, b in base)]
+    learned = [] if learned is None else [int(x) for x in learned]
+    return base, [(LEARNED, s, e) for s, e in sorted(free + list(zip(learned[::2], learned[1::2])))]
 
 
 def _written(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
 
 
-def find_personal_data(docs: DataFrame, patterns: list[str] | None = None) -> DataFrame:
+def find_personal_data(docs: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
     """doc_id, counts of the fixed forms, base_sha256 and spans of every document.
 
-    `patterns` are learned from the same documents unless given.  A null text is
+    `patterns` (pattern) are learned from the same documents unless given.  A null text is
     empty and has no spans.  Repeated rows are reported one by one.
     """
-    learned = frozenset(learn_patterns(docs) if patterns is None else patterns)
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, digests, written = {k: [] for k in KINDS}, [], []
-            for text in batch.column(1).to_pylist():
+            for text, learned in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 base, more = spans_of(text or "", learned)
                 for kind in KINDS:
                     counts[kind].append(sum(s[0] == kind for s in base))
@@ -157,17 +177,16 @@ def find_personal_data(docs: DataFrame, patterns: list[str] | None = None) -> Da
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, pa.int64()) for c in counts.values()], pa.array(digests, pa.string()), pa.array(written, pa.string())],
                                              ["doc_id", *[f"n_{k}" for k in KINDS], "base_sha256", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return _with_learned(texts, patterns).mapInArrow(
         find, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
-def mask_personal_data(docs: DataFrame, patterns: list[str] | None = None) -> DataFrame:
+def mask_personal_data(docs: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
     """The documents with every span replaced by its kind in brackets; n_chars follows the new text where it exists."""
-    learned = frozenset(learn_patterns(docs) if patterns is None else patterns)
-
     @F.pandas_udf("string")
-    def masked(texts):
-        def mask(text):
+    def masked(texts, spans):
+        def mask(text, learned):
             if not text:
                 return text
             base, more = spans_of(text, learned)
@@ -178,9 +197,9 @@ def mask_personal_data(docs: DataFrame, patterns: list[str] | None = None) -> Da
                     at = end
             return "".join(parts) + text[at:] if parts else text
 
-        return texts.map(mask, na_action="ignore")
+        return pd.Series([mask(*x) for x in zip(texts, spans)], dtype="object")
 
-    out = docs.withColumn("text", masked(F.col("text").cast("string")))
+    out = _with_learned(docs, patterns).withColumn("text", masked(F.col("text").cast("string"), F.col("_learned")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
