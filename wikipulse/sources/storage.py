@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -102,3 +102,9 @@ def work_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the working folder."""
     return f"{work_root(spark)}/wikipulse/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of df kept in the working folder, so that several readers compute them once and a lost executor loses nothing."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
