@@ -5,10 +5,14 @@ Each takes (spark, tables_dir), where tables_dir holds <table>.parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikipulse.llm import fingerprints, html_text, language_model, mixing, near_duplicates, packing, personal_data, sharding, vectors, warc
+from wikipulse.llm import (
+    byte_pairs, fill_in_middle, fingerprints, html_text, language_model, mixing, near_duplicates, packing, personal_data, resampling, sharding, vectors, warc,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +72,23 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order in which documents of all sources interleave to tempered weights, in blocks of 256 KiB."""
     docs = _table(spark, tables_dir, "documents")
     return mixing.mixed_order(docs, mixing.tempered_weights(docs), block_bytes=1 << 18)
+
+
+def fill_documents_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fill-in-middle form, with digests of the output and of the text rebuilt from it."""
+    changed = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return changed.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                          digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents that most resembles the benchmark texts, by weighted random draw."""
+    return resampling.resampled(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as byte-level BPE ids and back, with digests of both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encoded_documents(_table(spark, tables_dir, "documents"), ranks).withColumn("ids_sha256", F.sha2("ids", 256))
+    return byte_pairs.decoded_documents(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
