@@ -77,13 +77,13 @@ class PerfectHash:
                 self.seeds[bucket] = -1 - next(left)
 
     def _place(self, key: int, seed: int) -> int:
-        return ((key ^ seed * _SPREAD & 0xFFFFFFFFFFFFFFFF) * _STIR & 0xFFFFFFFFFFFFFFFF) % self.size
+        return ((key ^ seed * _SPREAD & 0xFFFFFFFFFFFFFFFF) * _STIR % 2**64 >> 32) % self.size
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key; a key outside the set gets the slot of some other."""
         seeds = self.seeds[keys % np.uint64(self.size)]
-        placed = (keys ^ seeds.astype(np.uint64) * np.uint64(_SPREAD)) * np.uint64(_STIR) % np.uint64(self.size)
-        return np.where(seeds < 0, -1 - seeds, placed.astype(np.int64))
+        placed = (keys ^ seeds.astype(np.uint64) * np.uint64(_SPREAD)) * np.uint64(_STIR) >> np.uint64(32)
+        return np.where(seeds < 0, -1 - seeds, (placed % np.uint64(self.size)).astype(np.int64))
 
 
 def merged_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
