@@ -5,9 +5,10 @@ import os
 import pytest
 
 from tests.sql_compare import diff, duck
-from wikipulse.plans import catalog
+from wikipulse.plans import catalog, editor_catalog
 
-NAMES = sorted(n[:-4].lower() for n in dir(catalog) if n.endswith("_SQL") and hasattr(catalog, n[:-4].lower()))
+QUERIES = [(module, n[:-4].lower()) for module in (catalog, editor_catalog) for n in sorted(dir(module))
+           if n.endswith("_SQL") and hasattr(module, n[:-4].lower())]
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -20,10 +21,9 @@ def tables(request, data_dir):
     return path, duck(path)
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_query_matches_sql(spark, tables, name):
+@pytest.mark.parametrize("module, name", QUERIES, ids=[name for _, name in QUERIES])
+def test_query_matches_sql(spark, tables, module, name):
     path, con = tables
-    only_spark, only_sql, n_spark, n_sql = diff(getattr(catalog, name)(spark, path), con,
-                                                  getattr(catalog, name.upper() + "_SQL"))
+    only_spark, only_sql, n_spark, n_sql = diff(getattr(module, name)(spark, path), con, getattr(module, name.upper() + "_SQL"))
     assert not only_spark and not only_sql, (name, only_spark, only_sql)
     assert n_spark == n_sql

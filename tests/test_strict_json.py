@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from wikipulse import schemas
@@ -17,23 +18,25 @@ EVENT = '"Date":"2026-10-05T00:00:00Z","IsBot":false,"Lang":"English"'
 def test_trailing_text_is_not_json(spark):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payloads = {1: f"{{{EVENT}}} tail", 2: f"{{{EVENT}}}{{{EVENT}}}", 3: f"{{{EVENT}}}}}", 4: f"{{{EVENT}}}]", 5: f" {{{EVENT}}} \n", 6: f'{{{EVENT},"Lang":"German"}}',
-                7: "[1]", 8: "", 9: None}
+                7: "[1]", 8: "", 9: None, 10: f'{{{EVENT}}},"x":1', 11: f"{{{EVENT}}},2"}
     log = spark.createDataFrame([(k, 0, T0, p) for k, p in payloads.items()], schemas.EVENT_LOG)
     assert {r.log_offset: r.reason for r in event_log.wire_event_rejects(log).collect()} == {
-        1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 7: "not_json", 8: "not_json", 9: "null_payload"}
+        1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 7: "not_json", 8: "not_json", 9: "null_payload", 10: "not_json", 11: "not_json"}
 
 
 def test_frames_with_trailing_text_are_rejected(spark):
-    frames = spark.createDataFrame([(1, "page-create", "message", "[1] x", "{}", T0), (2, "page-create", "message", "[1]", "{} x", T0)], schemas.FEED_FRAMES)
-    assert {r.event_seq: r.reason for r in feeds.frame_rejects(frames).collect()} == {1: "bad_id", 2: "bad_data"}
+    frames = spark.createDataFrame([(1, "page-create", "message", "[1] x", "{}", T0), (2, "page-create", "message", "[1]", "{} x", T0),
+                                    (3, "page-create", "message", '[1],"x":1', "{}", T0), (4, "page-create", "message", "[1]", '{},"x":1', T0)], schemas.FEED_FRAMES)
+    assert {r.event_seq: r.reason for r in feeds.frame_rejects(frames).collect()} == {1: "bad_id", 2: "bad_data", 3: "bad_id", 4: "bad_data"}
 
 
-def test_text_that_starts_like_an_object_survives_encoding(spark):
-    event = (1, T0, "new", "English", "u", False, "p", True, '{"a":1} tail')
+@pytest.mark.parametrize("details", ['{"a":1} tail', '{"a":1},"x":1'])
+def test_text_that_starts_like_an_object_survives_encoding(spark, details):
+    event = (1, T0, "new", "English", "u", False, "p", True, details)
     payload = sinks.encode_wire_events(spark.createDataFrame(
         [event], "event_seq long, event_time timestamp, change_type string, lang string, user_name string, is_bot boolean, page_title string, is_revert boolean, revert_details string")).first().payload
     log = spark.createDataFrame([(1, 0, T0, payload)], schemas.EVENT_LOG)
-    assert event_log.decode_wire_events(log).first().revert_details == '{"a":1} tail'
+    assert event_log.decode_wire_events(log).first().revert_details == details
 
 
 def _events(spark, rows):

@@ -17,14 +17,17 @@ def parse_json(text: Column) -> Column:
     """The VARIANT of a text that is one JSON value and nothing else; null otherwise.
 
     The parser stops after the first value it can read, so the text is parsed as
-    a member of an object whose last member can only be reached when nothing
-    follows the value.  Repeated keys are accepted where the session sets
+    the first element of an array.  Its second and last element is the text's
+    hash, which the text itself can't hold: it is reached only when the text is
+    one whole value.  Repeated keys are accepted where the session sets
     spark.sql.variant.allowDuplicateKeys, as the table readers do.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end of text":true}')))
+    end = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
     # Filtering an array of one names the parsed value, so it is parsed once.
-    ended = F.get(F.filter(F.array(whole), lambda v: F.try_variant_get(v, '$["end of text"]', "boolean")), 0)
-    return F.try_variant_get(ended, "$.value", "variant")
+    ended = F.get(F.filter(F.array(whole), lambda v: (F.try_variant_get(v, "$[1]", "bigint") == end)
+                           & F.try_variant_get(v, "$[2]", "variant").isNull()), 0)
+    return F.try_variant_get(ended, "$[0]", "variant")
 
 
 def parse_object(text: Column) -> Column:

@@ -85,24 +85,22 @@ def merge_editor_sketches(parts: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_editors"))
 
 
-def heavy_pages(events: DataFrame, as_of, mode: str = "trailing", share: float = 0.01) -> DataFrame:
-    """Pages with at least `share` of a range's events, with their event counts.
+def heavy_pages(events: DataFrame, as_of, mode: str = "trailing", share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Pages with about `share` of a range's events or more, found in memory that does not grow with the titles.
 
-    Counts are exact (one aggregation over (page, per-range counts) with
-    map-side combining); exact counts meet any approximation bound.  The
-    per-range totals are four rows, broadcast to the filter.
+    Each task keeps a sketch of the `tracked` most frequent titles per range, and
+    only these sketches are shuffled.  Estimates err by at most 3.5 / (1.3 *
+    tracked) of the range's events, 0.03% here.  Pages are returned from
+    `share` less 0.05% of the events, so none that reaches `share` is missed.
     """
     flags = range_flags(F.col("event_time"), as_of, mode)
-    ev = events.where(widest_range(F.col("event_time"), as_of, mode))
-    # Counts per title (the null title included, for the totals) are computed
-    # once and checkpointed; the per-range totals are summed from them.
-    per_page = ev.groupBy("page_title").agg(*[F.count_if(flags[r]).alias(f"n_{r}") for r in RANGES]).checkpoint()
-    totals = _unpivot(per_page.agg(*[F.sum(f"n_{r}").alias(f"t_{r}") for r in RANGES]), [], {"total": "t"})
-    long = _unpivot(per_page.where(F.col("page_title").isNotNull()), ["page_title"], {"est_events": "n"})
-    # At most four total rows are broadcast.
-    return long.join(F.broadcast(totals), "time_range").where(
-        (F.col("est_events") > 0) & (F.col("est_events") >= F.lit(share) * F.col("total"))
-    ).select("time_range", "page_title", "est_events")
+    rows = events.where(widest_range(F.col("event_time"), as_of, mode)).select("page_title", *[flags[r].alias(f"in_{r}") for r in RANGES])
+    most = int(2 / share)  # no more pages can have half of the share
+    sketched = rows.agg(*[agg for r in RANGES for agg in (
+        F.count_if(f"in_{r}").alias(f"t_{r}"),
+        F.expr(f"approx_top_k(page_title, {most}, {tracked}) FILTER (WHERE in_{r} AND page_title IS NOT NULL)").alias(f"p_{r}"))])
+    heavy = _unpivot(sketched, [], {"total": "t", "pages": "p"}).select("time_range", "total", F.inline("pages"))
+    return heavy.where(F.col("count") >= (share - 0.0005) * F.col("total")).select("time_range", F.col("item").alias("page_title"), F.col("count").alias("est_events"))
 
 
 def edits_per_user_quantiles(events: DataFrame, as_of, accuracy: int = 10_000) -> DataFrame:

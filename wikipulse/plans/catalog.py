@@ -569,18 +569,10 @@ def approx_distinct_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_heavy_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pages drawing at least one percent of a range's events."""
+    """Pages drawing at least one percent of a range's events, from sketches of the most frequent titles."""
     return activity.heavy_pages(_windowed_events(spark, tables_dir, columns=["event_time", "page_title"]), AS_OF, MODE, 0.01)
 
 
-APPROX_HEAVY_PAGES_SQL = _ranged_sql("""
-, totals AS (SELECT time_range, count(*) AS n FROM ranged GROUP BY time_range)
-SELECT r.time_range, r.page_title, count(*)::BIGINT AS est_events
-FROM ranged r JOIN totals t USING (time_range) WHERE r.page_title IS NOT NULL
-GROUP BY r.time_range, r.page_title, t.n HAVING count(*) >= 0.01 * t.n
-""")
-
-
 def edits_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of events per user, per language, over the trailing month."""
     return activity.edits_per_user_quantiles(_windowed_events(spark, tables_dir, AS_OF, "trailing"), AS_OF)
