@@ -5,9 +5,9 @@ import os
 import pytest
 
 from tests.sql_compare import diff, duck
-from wikipulse.plans import catalog, editor_catalog
+from wikipulse.plans import catalog, editor_catalog, live_catalog
 
-QUERIES = [(module, n[:-4].lower()) for module in (catalog, editor_catalog) for n in sorted(dir(module))
+QUERIES = [(module, n[:-4].lower()) for module in (catalog, editor_catalog, live_catalog) for n in sorted(dir(module))
            if n.endswith("_SQL") and hasattr(module, n[:-4].lower())]
 
 

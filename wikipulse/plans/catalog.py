@@ -222,12 +222,13 @@ TOP_PAGES_SQL = _stat_sql(ranking.SQL_TOP_PAGES.format(k=5))
 
 
 def _store_root(spark, tables_dir: str) -> str:
-    """One store for each folder of tables."""
-    return f"{storage.work_root(spark)}/wikipulse/statistics-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    """One store for each folder of tables; later sessions find it again."""
+    return f"{storage.lasting_root(spark)}/statistics-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
 def _build(spark, tables_dir, as_of=AS_OF, mode=MODE):
-    return build_statistics(spark, _records(spark, tables_dir), _store_root(spark, tables_dir), as_of, mode)
+    source = {"source": storage.fingerprint(spark, table_path(tables_dir, "event_log"))}
+    return build_statistics(spark, _records(spark, tables_dir), _store_root(spark, tables_dir), as_of, mode, extra=source)
 
 
 def statistics_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,26 +248,18 @@ STATISTICS_CUBE_LITERAL_SQL = _stat_sql("SELECT * FROM counts", AS_OF, "literal"
 
 
 def materialize_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store counts, user and page tallies as one snapshot version; read the counts back."""
-    folder = storage.new_folder(spark, "materialized")
-    _windowed_events(spark, tables_dir, columns=["event_time", "change_type", "lang", "is_bot", "user_name", "page_title"]).write.parquet(f"{folder}/events")
-    events = spark.read.parquet(f"{folder}/events")  # three tables from one decode
-    store = SnapshotStore(spark, f"{folder}/store")
-    store.publish(AS_OF, MODE, {
-        "counts": statistics.count_table(events, AS_OF, MODE),
-        "users": statistics.user_tally_table(events, AS_OF, MODE, with_last_seq=True),
-        "pages": statistics.page_tally_table(events, AS_OF, MODE),
-    })
-    return store.read(AS_OF, MODE, "counts").select(*statistics.COUNT_COLUMNS)
+    """Store counts, user and page tallies in place of the earlier snapshot for the anchor; read the counts back."""
+    return stored_counts(_build(spark, tables_dir))
 
 
 MATERIALIZE_STATISTICS_SQL = STATISTICS_BUILD_SQL
 
 
-def _stored(spark, tables_dir) -> dict[str, DataFrame]:
-    """The stored statistics for the anchor; they are built only when there are none."""
+def stored_statistics(spark, tables_dir) -> dict[str, DataFrame]:
+    """The stored statistics for the anchor; they are built only where there are none, or the log's files have changed since."""
     store = SnapshotStore(spark, _store_root(spark, tables_dir))
-    if store.latest(AS_OF, MODE) is None:
+    found = store.latest(AS_OF, MODE)
+    if found is None or found[1].get("source") != storage.fingerprint(spark, table_path(tables_dir, "event_log")):
         return _build(spark, tables_dir)
     return store.read_tables(AS_OF, MODE, ("counts", "users", "pages"))
 
@@ -274,7 +267,7 @@ def _stored(spark, tables_dir) -> dict[str, DataFrame]:
 def count_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One key of one stored count result (English creations in the trailing week)."""
     time, dim, metric, key = LOOKUP
-    return answers.count_lookup(_stored(spark, tables_dir)["counts"], time, dim, metric, key)
+    return answers.count_lookup(stored_statistics(spark, tables_dir)["counts"], time, dim, metric, key)
 
 
 COUNT_LOOKUP_SQL = _stat_sql(f"""
@@ -287,7 +280,7 @@ WHERE time_range = '{LOOKUP[0]}' AND dimension = '{LOOKUP[1]}' AND dim_key = '{L
 def count_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key of one stored count result (per-language modifications in the trailing day)."""
     time, dim, metric = SCAN
-    return answers.count_scan(_stored(spark, tables_dir)["counts"], time, dim, metric)
+    return answers.count_scan(stored_statistics(spark, tables_dir)["counts"], time, dim, metric)
 
 
 COUNT_SCAN_SQL = _stat_sql(f"""
@@ -856,7 +849,7 @@ def api_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rejected requests go to a table of their own in the working folder, with the reason.
     """
-    tables = _stored(spark, tables_dir)
+    tables = stored_statistics(spark, tables_dir)
     rejects = requests.request_rejects(read_api_requests(spark, table_path(tables_dir, "api_requests")))
     rejects.write.parquet(f"{storage.new_folder(spark, 'request-answers')}/rejects")
     users = tables["users"].select(*statistics.USER_COLUMNS)

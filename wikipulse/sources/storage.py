@@ -6,6 +6,7 @@ Also locates the shared working folder: the session's checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -99,6 +100,21 @@ def work_root(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The folder that holds the working folders of all sessions; what lies here outlives them."""
+    return f"{work_root(spark).rsplit('/', 1)[0]}/wikipulse"
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files under path, which changes when files come, go or are rewritten."""
+    fs, p = _path(spark, path)
+    files, seen = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the working folder."""
     return f"{work_root(spark)}/wikipulse/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -14,6 +14,7 @@ restart with different parameters is refused.
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,18 @@ def compact(spark: SparkSession, folder: str, keys: list[str]) -> int | None:
     return int(top)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, not in executor memory; the session's own setting returns afterwards."""
+    name, rocks = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rocks)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_to_completion(query) -> None:
     """Wait for an availableNow query and raise its failure, if any."""
     query.awaitTermination()

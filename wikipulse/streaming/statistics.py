@@ -2,8 +2,7 @@
 
 Every job reads the log as a file stream, decodes each record once, drops
 copies by log_offset (streaming dropDuplicates; like the source, nothing
-expires, so the offset state grows with the log; a RocksDB state store keeps
-it on disk), and keeps its totals in Spark's state store.  After each
+expires, so the offset state grows with the log and lies on disk, in RocksDB), and keeps its totals in Spark's state store.  After each
 micro-batch the changed totals are written as a change batch (see changes),
 so a stop, restart from the checkpoint or replay leaves the final snapshot
 equal to the batch result.
@@ -22,7 +21,7 @@ from wikipulse.operators.statistics import GROUP
 from wikipulse.schemas import EVENT_COLUMNS
 from wikipulse.sources import storage
 from wikipulse.sources.event_log import classify_records, drop_copies
-from wikipulse.streaming.changes import change_writer, check_params, read_latest, run_to_completion
+from wikipulse.streaming.changes import change_writer, check_params, read_latest, run_to_completion, state_on_disk
 
 
 def stream_events(records: DataFrame, keep_log_columns: bool = False) -> DataFrame:
@@ -38,13 +37,11 @@ def stream_rejects(records: DataFrame) -> DataFrame:
     return drop_copies(rejects)
 
 
-def _start(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None, name: str):
-    writer = df.writeStream.outputMode("update").foreachBatch(change_writer(folder)).option(
-        "checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    trigger = trigger or {"availableNow": True}
-    return writer.trigger(**trigger).start()
+def start_updates(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None):
+    """Start an aggregation whose changed totals go to folder after every micro-batch; its state lies on disk."""
+    writer = df.writeStream.outputMode("update").foreachBatch(change_writer(folder)).option("checkpointLocation", checkpoint)
+    with state_on_disk(df.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def _unpivot(wide: DataFrame, keys: list[str], fields: dict[str, str]) -> DataFrame:
@@ -103,9 +100,11 @@ def decoded_records(records: DataFrame) -> DataFrame:
 
 def decode_to_folder(records: DataFrame, folder: str, trigger: dict | None = None, wait: bool = True):
     """Append each record of a stream, decoded once and without copies, to folder/decoded."""
-    q = decoded_records(records).writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", f"{folder}/_checkpoints/decoded").trigger(
-        **(trigger or {"availableNow": True})).start(f"{folder}/decoded")
+    with state_on_disk(spark := records.sparkSession):
+        storage.make_folder(spark, f"{folder}/decoded")
+        q = decoded_records(records).writeStream.format("parquet").outputMode("append").option(
+            "checkpointLocation", f"{folder}/_checkpoints/decoded").trigger(
+            **(trigger or {"availableNow": True})).start(f"{folder}/decoded")
     if wait:
         run_to_completion(q)
     return q
@@ -152,14 +151,14 @@ class StatisticsStream:
         cp = f"{self.folder}/_checkpoints"
         queries = []
         if "counts" in parts:
-            queries.append(_start(running_count_updates(events, self.as_of, self.mode),
-                                  f"{self.folder}/counts", f"{cp}/counts", trigger, None))
+            queries.append(start_updates(running_count_updates(events, self.as_of, self.mode),
+                                  f"{self.folder}/counts", f"{cp}/counts", trigger))
         if "users" in parts:
-            queries.append(_start(running_tally_updates(events, self.as_of, self.mode, "user_name"),
-                                  f"{self.folder}/users", f"{cp}/users", trigger, None))
+            queries.append(start_updates(running_tally_updates(events, self.as_of, self.mode, "user_name"),
+                                  f"{self.folder}/users", f"{cp}/users", trigger))
         if "pages" in parts:
-            queries.append(_start(running_tally_updates(events, self.as_of, self.mode, "page_title"),
-                                  f"{self.folder}/pages", f"{cp}/pages", trigger, None))
+            queries.append(start_updates(running_tally_updates(events, self.as_of, self.mode, "page_title"),
+                                  f"{self.folder}/pages", f"{cp}/pages", trigger))
         return queries
 
     def start(self, records: DataFrame, trigger: dict, parts=("counts", "users", "pages")):
@@ -236,7 +235,7 @@ def run_live_buckets(spark: SparkSession, records: DataFrame, folder: str, trigg
     queries = [decode_to_folder(records, folder, trigger, wait)]
     buckets = live_bucket_updates(stream_decoded_events(spark, folder))
     for name in parts:
-        queries.append(_start(buckets[name], f"{folder}/{name}", f"{folder}/_checkpoints/{name}", trigger, None))
+        queries.append(start_updates(buckets[name], f"{folder}/{name}", f"{folder}/_checkpoints/{name}", trigger))
         if wait:
             run_to_completion(queries[-1])
     return queries
@@ -280,7 +279,7 @@ def run_window_counts(records: DataFrame, folder: str, kind: str = "hourly", tri
     """Keep hourly (per language) or sliding (per bot flag) window counts current from the stream."""
     events = stream_events(records)
     df = hourly_window_updates(events) if kind == "hourly" else sliding_window_updates(events)
-    q = _start(df, folder, f"{folder}/_checkpoints", trigger, None)
+    q = start_updates(df, folder, f"{folder}/_checkpoints", trigger)
     if wait:
         run_to_completion(q)
     return q
