@@ -4,32 +4,33 @@ Markup is the first judge: where a page has an article (or main) element, only
 text inside it can be the page's own, and elements that are chrome by their
 tag, role or class are not.  What is left of every page is compared within its
 host.  The token streams of the host's texts are concatenated and sorted into a
-suffix array; long runs of tokens that several distinct texts share are the
+suffix array.  Long runs of tokens that most of the host's stories share are the
 site's boilerplate, and so are shorter ones that fill a whole block of markup.
-Short phrases inside a paragraph stay, however often people write them.
 
-Sites publish copies of their own articles.  Pages with equal text count as one,
-so copies do not make each other boilerplate.
+A passage that only some pages share belongs to their articles and stays.  Copies
+and near copies of a page are one story, so a site that publishes an article
+several times does not make it boilerplate.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST_RUN = 32  # tokens, a power of two
 LEAST_BLOCK = 5
-LEAST_PAGES = 3
-PART_BYTES = 1 << 25
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][a-zA-Z0-9-]*)?((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>", re.S)
+LEAST_STORIES, LEAST_SHARE = 3, 2 / 3
+PART_BYTES = 1 << 24
+_SKETCH, _ALIKE = 16, 12  # texts are near copies if so many of their smallest hashes agree
+# A comment, a tag, or a declaration; a "<" before anything else is text.
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>|<[!?/][^>]*>", re.S)
 _RAW = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe"}
 _CHROME = {"nav", "footer", "header", "aside", "form", "button", "select", "menu", "dialog", "head"} | _RAW
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -39,6 +40,9 @@ _NAMES = re.compile(r"(?i)(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^
 _NAMED = re.compile(
     r"(?i)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav\w*|menu|breadcrumbs?|"
     r"sidebar|footer|header|masthead|comments?|replies|respond|share|social|related|newsletter|subscribe|popup|modal|complementary|contentinfo|search)")
+# Words that say so as a part of a name, like comment-list, and first parts that make it a description of the page, like has-sidebar.
+_NAMED_PART = re.compile(r"(?i)(?:ads?|advert\w*|sponsor\w*|promo|cookies?|consent|nav|navbar|menu|breadcrumbs?|sidebar|comments?|replies|newsletter|popup|modal)")
+_DESCRIBED = {"has", "no", "with", "without", "is", "not", "hide", "show"}
 _ARTICLE = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(article|main)(?=[\s/>])")
 
 
@@ -54,8 +58,13 @@ def _end_of(page: str, name: str, at: int) -> int:
 
 
 def _named_chrome(attributes: str) -> bool:
-    """Whether a whole class name, id or role says that the element is chrome; has-sidebar only describes a layout."""
-    return any(_NAMED.fullmatch(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+    """Whether a class name, id or role says that the element is chrome; has-sidebar only describes a layout."""
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            parts = re.split("[-_]+", name)
+            if _NAMED.fullmatch(name) or parts[0].lower() not in _DESCRIBED and any(map(_NAMED_PART.fullmatch, parts)):
+                return True
+    return False
 
 
 def blocks_of(page: str) -> tuple[list[str], bool]:
@@ -83,9 +92,12 @@ def blocks_of(page: str) -> tuple[list[str], bool]:
         parts.append(page[at : m.start()])
         at = m.end()
         name = (m[2] or "").lower()
-        if not name or m[1] in ("!", "?"):
+        if not name:
             continue
-        if name in ("article", "main"):
+        if name == "article" and depth and not m[1] and _named_chrome(m[3]):  # a reader's comment
+            close()
+            at = _end_of(page, name, at)
+        elif name in ("article", "main"):
             close()
             depth, seen = max(0, depth + (-1 if m[1] else 1)), True
         elif name not in _INLINE:
@@ -125,130 +137,102 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return _ranked(tokens)[0]
 
 
-class _Runs:
-    """Runs of LEAST_RUN tokens and whole blocks in distinct texts, each given as its blocks."""
-
-    def __init__(self, texts: list[tuple[str, ...]]):
-        self.texts, self.words = texts, {}
-        number = self.words.setdefault
-        streams = [[number(w, len(self.words)) for b in t for w in b.split(" ")] for t in texts]
-        lengths = np.array([len(s) + 1 for s in streams], np.int64)
-        # A number of its own ends every text, so no run crosses from one to the next.
-        self.tokens = np.concatenate([np.array([*s, -1 - k], np.int64) for k, s in enumerate(streams)])
-        self.ends = lengths.cumsum()
-        self.text = np.repeat(np.arange(len(texts)), lengths)
-        self.rank = _ranked(self.tokens, LEAST_RUN)[1]
-        self.full = np.arange(len(self.tokens)) + LEAST_RUN < self.ends[self.text]
-        self.blocks = Counter(b for t in texts for b in set(t) if b.count(" ") >= LEAST_BLOCK - 1)
-
-    def counts(self, least: int) -> np.ndarray:
-        """For each rank the number of distinct texts, where the run occurs `least` times or more."""
-        often = np.flatnonzero(self.full & (np.bincount(self.rank)[self.rank] >= least))
-        pairs = np.unique(self.rank[often] * len(self.texts) + self.text[often])
-        return np.bincount(pairs // len(self.texts), minlength=len(self.tokens))
-
-    def hashes(self) -> np.ndarray:
-        """A hash of the run at each position, equal in all parts of a host."""
-        known = np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in self.words] + [0], np.uint64)
-        found, length = known[np.maximum(self.tokens, -1)], 1
-        while length < LEAST_RUN:
-            after = np.r_[found[length:], np.zeros(min(length, len(found)), np.uint64)]
-            found = (found ^ (found >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + after
-            length *= 2
-        return found.view(np.int64)
-
-    def without(self, starts: np.ndarray, blocks: set[str]) -> Iterator[str]:
-        """Each text without the runs that start at the marked positions and without the given blocks."""
-        edge = np.zeros(len(self.tokens) + LEAST_RUN + 1, np.int64)
-        edge[np.flatnonzero(starts)] += 1
-        edge[np.flatnonzero(starts) + LEAST_RUN] -= 1
-        covered = edge.cumsum() > 0
-        at = 0
-        for blocks_of_text, end in zip(self.texts, self.ends.tolist()):
-            kept, any_run = [], covered[at:end].any()
-            for block in blocks_of_text:
-                n = block.count(" ") + 1
-                if block not in blocks:
-                    kept += [w for w, c in zip(block.split(" "), covered[at : at + n].tolist()) if not c] if any_run else [block]
-                at += n
-            at = end
-            yield " ".join(kept)
-
-
-def _block_hash(block: str) -> int:
-    return xxhash.xxh3_64_intdigest(b"\n" + block.encode("utf-8", "replace")) - 2**63
+def _stories(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A number for each text of a token stream; near copies, which share most runs of three tokens, have the same."""
+    padded = np.r_[tokens, 0, 0].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    triples = (padded[:-2] ^ padded[:-2] >> np.uint64(29)) * np.uint64(3) + (padded[1:-1] ^ padded[1:-1] >> np.uint64(31)) * np.uint64(5) + padded[2:]
+    sketches = []
+    for k in range(_SKETCH):
+        mixed = (triples ^ triples >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93 + 2 * k * 0x9E3779B97F4A)
+        sketches.append(np.minimum.reduceat(mixed ^ mixed >> np.uint64(32), starts))
+    found, story = np.array(sketches), list(range(len(starts)))
+
+    def first(k: int) -> int:
+        while story[k] != k:
+            story[k] = k = story[story[k]]
+        return k
+
+    for hashes in found:
+        order = np.argsort(hashes, kind="stable")
+        a, b = order[:-1], order[1:]
+        alike = (hashes[a] == hashes[b]) & ((found[:, a] == found[:, b]).sum(0) >= _ALIKE)
+        for x, y in zip(a[alike].tolist(), b[alike].tolist()):
+            story[max(first(x), first(y))] = min(first(x), first(y))
+    return np.array([first(k) for k in range(len(story))])
+
+
+def own_texts(texts: list[tuple[str, ...]]) -> list[str]:
+    """The texts of one host, each given as its blocks, without what most of its stories share."""
+    words: dict[str, int] = {}
+    streams = [[words.setdefault(w, len(words)) for b in t for w in b.split(" ")] for t in texts]
+    # A number of its own ends every text, so no run crosses from one to the next.
+    tokens = np.concatenate([np.array([*s, -1 - k], np.int64) for k, s in enumerate(streams)])
+    lengths = np.array([len(s) + 1 for s in streams], np.int64)
+    ends = lengths.cumsum()
+    story = _stories(tokens, ends - lengths)
+    least = max(LEAST_STORIES, LEAST_SHARE * len(np.unique(story)))
+
+    held: dict[str, set[int]] = {}
+    for blocks, number in zip(texts, story.tolist()):
+        for block in blocks:
+            if block.count(" ") >= LEAST_BLOCK - 1:
+                held.setdefault(block, set()).add(number)
+    shared = {block for block, numbers in held.items() if len(numbers) >= least}
+
+    rank, text = _ranked(tokens, LEAST_RUN)[1], np.repeat(np.arange(len(texts)), lengths)
+    full = np.arange(len(tokens)) + LEAST_RUN < ends[text]
+    often = np.flatnonzero(full & (np.bincount(rank)[rank] >= least))
+    pairs = np.unique(rank[often] * len(texts) + story[text[often]])
+    repeated = np.bincount(pairs // len(texts), minlength=len(tokens)) >= least
+    edge, starts = np.zeros(len(tokens) + LEAST_RUN + 1, np.int64), np.flatnonzero(full & repeated[rank])
+    edge[starts] += 1
+    edge[starts + LEAST_RUN] -= 1
+    covered = edge.cumsum() > 0
+
+    own = []
+    for blocks, at, end in zip(texts, (ends - lengths).tolist(), ends.tolist()):
+        kept, any_run = [], covered[at:end].any()
+        for block in blocks:
+            n = block.count(" ") + 1
+            if block not in shared:
+                kept += [w for w, c in zip(block.split(" "), covered[at : at + n].tolist()) if not c] if any_run else [block]
+            at += n
+        own.append(" ".join(kept))
+    return own
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        blocks = [blocks_of(page or "")[0] for page in batch.column(2).to_pylist()]
-        keys = [xxhash.xxh3_64_intdigest("\n".join(b).encode("utf-8", "replace")) - 2**63 for b in blocks]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(blocks, pa.list_(pa.string())), pa.array(keys, pa.int64()), batch.column(3), batch.column(4)],
-                                         ["page_id", "url", "blocks", "key", "host", "parts"])
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[tuple[str, ...]], list[int], set[int]]]:
-    """For each part its pages, their distinct texts, the text of each page, and the hashes of runs known to repeat on the host."""
-    part, pages, texts, known = None, [], {}, set()
-    for row in (r for batch in batches for r in batch.to_pylist()):
-        if row["part"] != part:
-            if pages:
-                yield pages, list(texts), [p.pop("text") for p in pages], known
-            part, pages, texts, known = row["part"], [], {}, set()
-        if row["run"] is not None:
-            known.add(row["run"])
-        else:
-            pages.append(row | {"text": texts.setdefault(tuple(row.pop("blocks")), len(texts))})
-    if pages:
-        yield pages, list(texts), [p.pop("text") for p in pages], known
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many distinct texts of a part have each run and each whole block."""
-    for pages, texts, _, _ in _parts(batches):
-        runs = _Runs(texts)
-        ranks, first = np.unique(np.where(runs.full, runs.rank, -1), return_index=True)
-        first = first[ranks >= 0]
-        found = np.r_[runs.hashes()[first], np.array([_block_hash(b) for b in runs.blocks], np.int64)]
-        n = np.r_[runs.counts(1)[runs.rank[first]], np.array([*runs.blocks.values()], np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array([pages[0]["host"]] * len(n), pa.string()), pa.array([pages[0]["part"]] * len(n), pa.string()), pa.array(found), pa.array(n)],
-                                         ["host", "part", "run", "n"])
-
-
-def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pages, texts, text_of, known in _parts(batches):
-        runs = _Runs(texts)
-        if pages[0]["parts"] == 1:
-            starts = runs.full & (runs.counts(LEAST_PAGES) >= LEAST_PAGES)[runs.rank]
-            blocks = {b for b, n in runs.blocks.items() if n >= LEAST_PAGES}
-        else:
-            starts = runs.full & np.isin(runs.hashes(), np.array([*known], np.int64))
-            blocks = {b for b in runs.blocks if _block_hash(b) in known}
-        own = list(runs.without(starts, blocks))
-        for at in range(0, len(pages), 1000):
-            some = pages[at : at + 1000]
-            yield pa.RecordBatch.from_arrays([pa.array([p["page_id"] for p in some], pa.int64()), pa.array([p["url"] for p in some], pa.string()),
-                                              pa.array([own[k] for k in text_of[at : at + 1000]], pa.string())], ["page_id", "url", "text"])
+        blocks = [blocks_of(page or "")[0] for page in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("part"), pa.array(blocks, pa.list_(pa.string()))], ["page_id", "url", "part", "blocks"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The own text of every page, part by part; equal texts are compared once."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, pages in groupby(rows, key=lambda row: row["part"]):
+        texts: dict[tuple[str, ...], int] = {}
+        places = [(p["page_id"], p["url"], texts.setdefault(tuple(p["blocks"]), len(texts))) for p in pages]
+        own = own_texts(list(texts))
+        for at in range(0, len(places), 1000):
+            ids, urls, numbers = zip(*places[at : at + 1000])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array([own[k] for k in numbers], pa.string())], ["page_id", "url", "text"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars (code points) of every page.
+    """page_id, url, text and n_chars (code points) of every page; an empty table gives an empty one.
 
     Null html gives an empty text.  Pages without a host form a site together.
-    Hosts with more than PART_BYTES of html are dealt into parts by their texts,
-    so that equal ones meet; the parts' counts of each run then add up to those
-    of the host, and the result is the same as if all its pages were compared at once.
+    Hosts with more than PART_BYTES of html are dealt into parts of thousands of
+    pages each.  What most of a host's stories share, most stories of each part
+    share too, so a part is judged like the host.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")).withColumn("host", host)
-    large = F.broadcast(rows.groupBy(F.col("host").alias("site")).agg(F.ceil(F.sum(F.octet_length("html")) / PART_BYTES).alias("parts")).where("parts > 1"))
-
-    def dealt(how: str) -> DataFrame:
-        sized = rows.join(large, F.col("host") == F.col("site"), how).select("page_id", "url", "html", "host", F.coalesce("parts", F.lit(1)).cast("long").alias("parts"))
-        parsed = sized.mapInArrow(_parsed, "page_id long, url string, blocks array<string>, key long, host string, parts long")
-        return parsed.select(F.concat_ws(" ", "host", F.pmod("key", "parts")).alias("part"), "host", "parts", "page_id", "url", "blocks", F.lit(None).cast("long").alias("run"))
-
-    counts = dealt("inner").repartition("part").sortWithinPartitions("part").mapInArrow(_counted, "host string, part string, run long, n long")
-    known = counts.withColumn("n", F.sum("n").over(Window.partitionBy("host", "run"))).where(F.col("n") >= LEAST_PAGES).select("part", "run")
-    together = dealt("left").unionByName(known, allowMissingColumns=True).repartition("part").sortWithinPartitions("part")
-    return together.mapInArrow(_own_texts, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    # One row for each host above PART_BYTES, so at most one for every 16 MB of html.
+    large = rows.groupBy(F.col("host").alias("site")).agg(F.ceil(F.sum(F.octet_length("html")) / PART_BYTES).alias("parts")).where("parts > 1")
+    part = F.concat_ws(" ", "host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))
+    dealt = rows.join(F.broadcast(large), F.col("host") == F.col("site"), "left").select("page_id", "url", "html", part.alias("part"))
+    parsed = dealt.mapInArrow(_parsed, "page_id long, url string, part string, blocks array<string>")
+    compared = parsed.repartition("part").sortWithinPartitions("part").mapInArrow(_compared, "page_id long, url string, text string")
+    return compared.withColumn("n_chars", F.char_length("text").cast("long"))
