@@ -7,13 +7,15 @@ than both covering radii and the threshold allow, so what is skipped cannot
 hold a link.  Pairs are counted inside the task that finds them; what leaves it
 is one row for each linked vector.
 
-Every vector can be far from all others in high dimensions; then little can be
-skipped among the blocks, and the work grows with the square of their number.
+In high dimensions, vectors that are far from each other all lie near a right
+angle.  Little can then be skipped among the blocks, and their number squared
+counts matrix products; the levels still leave nothing but those to compute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,9 @@ from wikipulse.sources import storage
 BLOCK = 4096
 MOST_BLOCKS = 1 << 14
 MOST_PIVOTS = 256
-_RADII = (1.0, 0.5, 0.25, 0.125)
+# Two nodes of a larger radius can't be skipped: unit vectors are never further apart than both radii and the threshold allow.
+_RADII = (0.5, 0.25, 0.125)
+_MOST_PAIRS = 1 << 20
 _SLACK = 1e-9
 
 
@@ -58,7 +62,6 @@ def cover_levels(x: np.ndarray) -> np.ndarray:
 class _Tree:
     def __init__(self, row: dict):
         self.x = _unit(np.frombuffer(row["vectors"], np.float32).reshape(row["n"], -1).astype(np.float64))
-        self.rows = np.arange(row["n"])
         self.levels = np.frombuffer(row["levels"], np.int64).reshape(len(_RADII), -1)
         self.nodes, self.radius, self.children = [], [], []
         for depth, centre in enumerate(self.levels):
@@ -66,60 +69,69 @@ class _Tree:
             np.maximum.at(reach, centre, np.sqrt(np.maximum(0, 2 - 2 * np.einsum("ij,ij->i", self.x, self.x[centre]))))
             self.nodes.append(np.unique(centre))
             self.radius.append(reach)
-            members = self.rows if depth + 1 == len(self.levels) else np.unique(self.levels[depth + 1])
+            members = np.arange(len(self.x)) if depth + 1 == len(self.levels) else np.unique(self.levels[depth + 1])
             order = members[np.argsort(centre[members], kind="stable")]
-            starts = np.flatnonzero(np.r_[True, np.diff(centre[order]) != 0])
-            self.children.append(dict(zip(centre[order[starts]].tolist(), np.split(order, starts[1:]))))
-
-
-def _near_nodes(a: _Tree, b: _Tree, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Members of the lowest nodes that may hold a link, pair by pair."""
-    pairs = []
-    for at in range(0, len(a.nodes[0]), 1024):
-        top = a.nodes[0][at : at + 1024]
-        close = _distance(a.x[top], b.x[b.nodes[0]]) <= a.radius[0][top][:, None] + b.radius[0][b.nodes[0]] + reach
-        i, j = np.nonzero(close)
-        pairs += zip(top[i].tolist(), b.nodes[0][j].tolist())
-    for depth in range(1, len(_RADII)):
-        lower = []
-        for i, j in pairs:
-            below, beside = a.children[depth - 1][i], b.children[depth - 1][j]
-            close = _distance(a.x[below], b.x[beside]) <= a.radius[depth][below][:, None] + b.radius[depth][beside] + reach
-            p, q = np.nonzero(close)
-            lower += zip(below[p].tolist(), beside[q].tolist())
-        pairs = lower
-    for i, j in pairs:
-        yield a.children[-1][i], b.children[-1][j]
+            size = np.bincount(centre[members], minlength=len(self.x))
+            self.children.append((order, size.cumsum() - size, size))
+
+
+def _below(a: _Tree, b: _Tree, i: np.ndarray, j: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """All pairs of a child of i and a child of j for each pair of nodes, or None if there are too many for arrays."""
+    (order_a, first_a, size_a), (order_b, first_b, size_b) = a.children[depth], b.children[depth]
+    n = size_a[i] * size_b[j]
+    if n.sum() > _MOST_PAIRS:
+        return None
+    pair = np.repeat(np.arange(len(i)), n)
+    at = np.arange(len(pair)) - np.repeat(n.cumsum() - n, n)
+    wide = size_b[j][pair]
+    return order_a[first_a[i][pair] + at // wide], order_b[first_b[j][pair] + at % wide]
+
+
+def _linked_pairs(a: _Tree, b: _Tree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Arrays of all linked pairs (a row of a, a row of b), level by level; products outright where the levels skip little."""
+    reach = np.sqrt(2 - 2 * cosine) + _SLACK
+    for at in range(0, len(a.nodes[0]), 512):
+        top = a.nodes[0][at : at + 512]
+        allowed = a.radius[0][top][:, None] + b.radius[0][b.nodes[0]] + reach
+        i, j = np.nonzero(a.x[top] @ b.x[b.nodes[0]].T >= 1 - allowed**2 / 2 - _SLACK)
+        found = top[i], b.nodes[0][j]
+        for depth in range(len(_RADII)):
+            if (found := _below(a, b, *found, depth)) is None:
+                break
+            i, j = found
+            near = np.einsum("ij,ij->i", a.x[i], b.x[j])
+            last = depth + 1 == len(_RADII)
+            close = near >= cosine if last else near >= 1 - (a.radius[depth + 1][i] + b.radius[depth + 1][j] + reach) ** 2 / 2 - _SLACK
+            found = i[close], j[close]
+        if found is not None:
+            yield found
+            continue
+        rows = np.flatnonzero(np.isin(a.levels[0], top))
+        for some in np.split(rows, range(256, len(rows), 256)):
+            i, j = np.nonzero(a.x[some] @ b.x.T >= cosine)
+            yield some[i], j
 
 
 def _links(a: _Tree, b: _Tree, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Links per vector and a root per vector (a's rows, then b's) over the links between two blocks."""
     same, n = a is b, len(a.x)
-    counts, roots = np.zeros(n + len(b.x) * (not same), np.int64), np.arange(n + len(b.x) * (not same))
-
-    def root(k: int) -> int:
-        while roots[k] != k:
-            roots[k] = k = roots[roots[k]]
-        return k
-
-    shift = 0 if same else n
-    for left, right in _near_nodes(a, b, np.sqrt(2 - 2 * cosine) + _SLACK):
-        found = a.x[left] @ b.x[right].T >= cosine
+    size = n + len(b.x) * (not same)
+    counts, roots = np.zeros(size, np.int64), np.arange(size)
+    for left, right in _linked_pairs(a, b, cosine):
         if same:
-            found &= left[:, None] != right[None, :]
-        counts[left] += found.sum(1)
-        if not same:
-            counts[right + shift] += found.sum(0)
-        left, found = left[found.any(1)], found[found.any(1)]
-        while len(left):  # one round for each group of rows that share partners
-            group, partners = np.zeros(len(left), bool), found[0]
-            while (grown := found[:, partners].any(1)).sum() > group.sum():
-                group, partners = grown, found[grown].any(0)
-            top = min(root(k) for k in (*left[group].tolist(), *(right[partners] + shift).tolist()))
-            for k in (*left[group].tolist(), *(right[partners] + shift).tolist()):
-                roots[root(k)] = top
-            left, found = left[~group], found[~group]
-    return counts, np.array([root(k) for k in range(len(roots))], np.int64)
+            left, right = left[left != right], right[left != right]
+            counts += np.bincount(left, minlength=size)
+        else:
+            right = right + n
+            counts += np.bincount(left, minlength=size) + np.bincount(right, minlength=size)
+        while len(left):  # both ends, and the roots they had, take the smaller root until all agree
+            x, y = roots[left], roots[right]
+            apart = x != y
+            left, right, x, y = left[apart], right[apart], x[apart], y[apart]
+            np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
+            while (higher := roots[roots] != roots).any():
+                roots[higher] = roots[roots[higher]]
+    return counts, roots
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
@@ -170,26 +182,11 @@ def _linked(cosine: float) -> Callable:
     return linked
 
 
-def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
-    """vec_id, n_links, component_id and kept for every row.
-
-    Two vectors are linked when their cosine is at least `cosine`.  Vectors that
-    are null, empty, all zero, or hold null or non-finite components are linked
-    with nothing, as are vectors of another length than most pivots.  Rows that
-    repeat a vec_id and its vector count once; `component_id` is the smallest
-    vec_id that links reach.
-    """
-    spark, folder = embeddings.sparkSession, storage.new_folder(embeddings.sparkSession, "vectors")
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"),
-                             F.xxhash64("embedding").alias("tie"))
-    sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
-    usable = rows.where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))).dropDuplicates(["vec_id", "tie"])
-    width = usable.groupBy(F.size("embedding").alias("w")).count().orderBy(F.desc("count"), "w").first()
-    if width is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("embedding") == width["w"])
-    size = max(BLOCK, -(-width["count"] // MOST_BLOCKS))
-    found = usable.orderBy("tie").limit(min(MOST_PIVOTS, -(-width["count"] // size))).select("embedding").collect()
+def _links_of_length(usable: DataFrame, n: int, cosine: float) -> DataFrame:
+    """(vec_id, tie, n, root) of the linked ones among n vectors of one length."""
+    spark, folder = usable.sparkSession, storage.new_folder(usable.sparkSession, "vectors")
+    size = max(BLOCK, -(-n // MOST_BLOCKS))
+    found = usable.orderBy("tie").limit(min(MOST_PIVOTS, -(-n // size))).select("embedding").collect()
     pivots = _unit(np.array([r[0] for r in found], np.float64))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +210,25 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     met = blocks.repartition("block").mapInArrow(meet, "meeting string, block long, n long, keys binary, vectors binary, levels binary")
     met.repartition("meeting").sortWithinPartitions("meeting", "block").mapInArrow(
         _linked(cosine), "vec_id long, tie long, n long, root long").write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    return spark.read.parquet(f"{folder}/links")
+
+
+def near_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
+    """vec_id, n_links, component_id and kept for every row.
+
+    Two vectors are linked when they have the same length and their cosine is at
+    least `cosine`.  Vectors that are null, empty, all zero, or hold null or
+    non-finite components are linked with nothing.  Rows that repeat a vec_id and
+    its vector count once; `component_id` is the smallest vec_id that links reach.
+    """
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"),
+                             F.xxhash64("embedding").alias("tie"))
+    sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
+    usable = rows.where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))).dropDuplicates(["vec_id", "tie"])
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count().collect()  # a row for each length, mostly one in all
+    if not lengths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    links = reduce(DataFrame.union, [_links_of_length(usable.where(F.size("embedding") == r["length"]), r["count"], cosine) for r in lengths])
     components = connected_components(links.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
     counts = links.groupBy("vec_id", "tie").agg(F.sum("n").alias("n_links"))
     return rows.join(counts, ["vec_id", "tie"], "left").join(components, "vec_id", "left").select(
