@@ -62,17 +62,27 @@ def containment(a: Column, b: Column, size: int = SIZE) -> Column:
     return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), shared / distinct_shingles(a, size)))
 
 
+def _block(doc_id: Column, cuts: list[int]) -> Column:
+    """How many of the ascending cuts lie below doc_id: first among every 256th, then among the 256 after the last of those."""
+    if not cuts:
+        return F.lit(0)
+    numbers = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+    below = lambda values: F.size(F.filter(values, lambda cut: cut < doc_id))
+    steps = below(numbers(cuts[255::256])) if len(cuts) > 255 else F.lit(0)
+    return steps * 256 + below(F.slice(numbers(cuts), steps * 256 + 1, F.lit(256)))
+
+
 def _in_blocks(docs: DataFrame) -> DataFrame:
     """Documents in blocks of neighbouring ids; each block also holds a copy of the document that follows it.
 
     Descending doc_id is the order, rows without one come last, and the first
-    document follows the last.
+    document follows the last.  Blocks end at quantiles of the ids, so they hold
+    about as many documents each, however the ids are spread.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    low, high = low or 0, high or 0
-    blocks = max(1, min(n // _ROWS_PER_BLOCK, _MOST_BLOCKS))
-    width = (high - low + 2) // blocks + 1
-    placed = docs.withColumn("place", F.coalesce(F.col("doc_id") - low + 1, F.lit(0))).withColumn("block", F.floor(F.col("place") / width))
+    blocks = max(1, min(docs.count() // _ROWS_PER_BLOCK, _MOST_BLOCKS))
+    shares = [k / blocks for k in range(1, blocks)]
+    cuts = docs.agg(F.percentile_approx("doc_id", shares, 4 * blocks)).first()[0] if shares else None
+    placed = docs.withColumn("place", F.coalesce("doc_id", F.lit(-(2**63)))).withColumn("block", _block(F.col("doc_id"), sorted({*(cuts or [])})))
     # At most 65,537 rows of two numbers, so one task can order them and every task may hold them.
     heads = placed.groupBy("block").agg(F.max("place").alias("last"))
     every = Window.partitionBy(F.lit(1))
@@ -93,7 +103,7 @@ def edited_fingerprints(docs: DataFrame, size: int = SIZE) -> DataFrame:
     near_edited, near_next and n_shingles (estimated).  A null text is empty;
     rows that share a doc_id follow each other by their texts' hashes.
     """
-    order = Window.partitionBy("block").orderBy("copy", F.desc("place"), "tie")
+    order = Window.partitionBy("block").orderBy("copy", F.desc("place"), F.col("doc_id").isNull(), "tie")
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = _in_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))).withColumn("tie", F.xxhash64("text"))
     rows = rows.withColumn("next_text", F.coalesce(F.lead("text").over(order), F.lit(""))).withColumn("n_chars", F.char_length("text").cast("long"))

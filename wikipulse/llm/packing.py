@@ -51,7 +51,8 @@ class _TokenIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip("!#$%&*,.:;?")
-        if letters != word and letters[-1:].isalpha():
+        # Lower case may end in a combining mark, which does join the mark after it.
+        if letters != word and letters[-1:].lower()[-1:].isalpha():
             found = self[letters] + self[word[len(letters) :]]
             if len(self) < _CACHED_WORDS // 2:
                 self[word] = found
