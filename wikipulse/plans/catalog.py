@@ -35,7 +35,7 @@ from wikipulse.sources import feeds as _feeds
 from wikipulse.sources.languages import with_language_by_label, with_language_by_substring
 from wikipulse.plans.snapshot_merge import merge_slice, publish_base
 from wikipulse.streaming.changes import read_latest
-from wikipulse.streaming.dedup import kept_records, land_records
+from wikipulse.streaming.dedup import read_kept, run_redelivery
 from wikipulse.streaming.feeds import read_stream_events, run_feed_ingest_stream
 from wikipulse.streaming.statistics import (
     StatisticsStream, decode_to_folder, leaderboards_from_buckets, read_decoded_events, read_live_buckets, run_live_buckets, run_window_counts, trailing_counts_from_buckets,
@@ -1056,8 +1056,8 @@ def bot_account_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log stream without records landed twice or retried within ten minutes."""
     folder = storage.new_folder(spark, "redelivery-dedup")
-    land_records(_log_stream(spark, tables_dir), folder)
-    return kept_records(spark.read.parquet(f"{folder}/landed"))
+    run_redelivery(_log_stream(spark, tables_dir), folder)
+    return read_kept(spark, folder)
 
 
 def live_bucket_trailing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
