@@ -22,8 +22,11 @@ _COUNT = ["time", "filter", "metric"]
 _KEY = [*_COUNT, "dim_key"]
 
 
-def count_steps(events: DataFrame) -> DataFrame:
-    """(time, filter, metric, dim_key, at, n): by how much each key's count changes at which microsecond."""
+def count_steps(events: DataFrame, asked: DataFrame) -> DataFrame:
+    """(time, filter, metric, dim_key, at, n): by how much each key's count changes at which microsecond.
+
+    Hours in which nothing is asked (time, filter, metric, at) have one sum each, at their start.
+    """
     metric = F.coalesce(*[F.when(F.col("change_type") == kind, name) for name, kind in METRIC_TYPES.items()])
     ranges = F.array(*[F.struct(F.lit(name).alias("time"), F.lit(length // timedelta(microseconds=1)).alias("length"))
                        for name, length in TRAILING_LENGTH.items()])
@@ -34,7 +37,11 @@ def count_steps(events: DataFrame) -> DataFrame:
     steps = lasting.select("time", "metric", "lang", "bot", F.inline(F.expr("array(struct(first AS at, 1L AS n), struct(since + length AS at, -1L AS n))")))
     keyed = steps.select("time", "metric", "at", "n", F.inline(F.expr(
         "array(struct('per-language' AS filter, lang AS dim_key), struct('per-userType' AS filter, bot AS dim_key))")))
-    return keyed.groupBy(*_KEY, "at").agg(F.sum("n").alias("n"))
+    hour = F.floor(F.col("at") / _HOUR)
+    # At most 16 rows for each hour of the calendar, so every executor can hold them.
+    hours = F.broadcast(asked.select(*_COUNT, hour.alias("hour")).distinct().withColumn("single", F.lit(True)))
+    return keyed.withColumn("hour", hour).join(hours, [*_COUNT, "hour"], "left").withColumn(
+        "at", F.when(F.col("single"), F.col("at")).otherwise(F.col("hour") * _HOUR)).groupBy(*_KEY, "at").agg(F.sum("n").alias("n"))
 
 
 def request_time_shares(requests: DataFrame, events: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +54,7 @@ def request_time_shares(requests: DataFrame, events: DataFrame, folder: str) ->
     """
     asked = parse_requests(requests).where(F.col("reason").isNull() & F.col("metric").isin(*METRIC_TYPES)).select(
         "request_id", *_COUNT, F.unix_micros("requested_at").alias("at"))
-    count_steps(events).write.parquet(f"{folder}/steps")
+    count_steps(events, asked).write.parquet(f"{folder}/steps")
     steps = events.sparkSession.read.parquet(f"{folder}/steps")
     moments = steps.select(*_KEY).distinct().join(asked.select(*_COUNT, "at").distinct(), _COUNT)
     rows = steps.withColumn("asked", F.lit(False)).unionByName(

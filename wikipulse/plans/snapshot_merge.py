@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from wikipulse.operators.ranges import widest_range
 from wikipulse.operators.statistics import count_table, page_tally_table, user_tally_table
-from wikipulse.sources.event_log import decode_events
+from wikipulse.plans.statistics_build import stage_log, staged_events
+from wikipulse.sources import storage
 from wikipulse.sources.snapshots import SnapshotStore
 
 
@@ -27,8 +28,10 @@ def _max_offsets(records: DataFrame) -> dict[str, int]:
     return {str(r["log_partition"]): int(r["m"]) for r in rows}
 
 
-def _tables(events: DataFrame, as_of, mode: str) -> dict[str, DataFrame]:
-    events = events.where(widest_range(F.col("event_time"), as_of, mode))
+def _tables(spark: SparkSession, records: DataFrame, as_of, mode: str, folder: str) -> dict[str, DataFrame]:
+    """The statistics of records, which are decoded once, into folder."""
+    window = widest_range(F.col("event_time"), as_of, mode)
+    events = staged_events(stage_log(spark, records, folder, keep_events=window)).where(window)
     return {
         "counts": count_table(events, as_of, mode),
         "users": user_tally_table(events, as_of, mode, with_last_seq=True),
@@ -38,7 +41,8 @@ def _tables(events: DataFrame, as_of, mode: str) -> dict[str, DataFrame]:
 
 def publish_base(spark: SparkSession, store: SnapshotStore, records: DataFrame, as_of, mode: str = "trailing") -> str:
     """Store statistics of records as a snapshot that remembers their offsets."""
-    path = store.write_version(as_of, mode, _tables(decode_events(records), as_of, mode))
+    with storage.passing_folder(spark, "staged-log") as folder:
+        path = store.write_version(as_of, mode, _tables(spark, records, as_of, mode, folder))
     store.commit(as_of, mode, path, {"merged_offsets": _max_offsets(records)})
     return path
 
@@ -61,17 +65,18 @@ def merge_slice(spark: SparkSession, store: SnapshotStore, records: DataFrame, a
     fresh = _unmerged(records, merged)
     offsets = _max_offsets(fresh)
     if offsets:
-        old = store.read_tables(as_of, mode, ("counts", "users", "pages"))
-        delta = _tables(decode_events(fresh), as_of, mode)
-        g = ["time_range", "dimension", "dim_key"]
-        counts = old["counts"].unionByName(delta["counts"]).groupBy(*g).agg(
-            F.sum("pages_created").alias("pages_created"), F.sum("pages_modified").alias("pages_modified"))
-        users = old["users"].unionByName(delta["users"]).groupBy(*g, "user_name").agg(
-            F.sum("num_commits").alias("num_commits"), F.max_by("is_bot", "last_seq").alias("is_bot"),
-            F.max("last_seq").alias("last_seq")).select(*g, "user_name", "is_bot", "num_commits", "last_seq")
-        pages = old["pages"].unionByName(delta["pages"]).groupBy(*g, "page_title").agg(
-            F.sum("num_modifications").alias("num_modifications"))
-        new_path = store.write_version(as_of, mode, {"counts": counts, "users": users, "pages": pages})
+        with storage.passing_folder(spark, "staged-log") as folder:
+            old = store.read_tables(as_of, mode, ("counts", "users", "pages"))
+            delta = _tables(spark, fresh, as_of, mode, folder)
+            g = ["time_range", "dimension", "dim_key"]
+            counts = old["counts"].unionByName(delta["counts"]).groupBy(*g).agg(
+                F.sum("pages_created").alias("pages_created"), F.sum("pages_modified").alias("pages_modified"))
+            users = old["users"].unionByName(delta["users"]).groupBy(*g, "user_name").agg(
+                F.sum("num_commits").alias("num_commits"), F.max_by("is_bot", "last_seq").alias("is_bot"),
+                F.max("last_seq").alias("last_seq")).select(*g, "user_name", "is_bot", "num_commits", "last_seq")
+            pages = old["pages"].unionByName(delta["pages"]).groupBy(*g, "page_title").agg(
+                F.sum("num_modifications").alias("num_modifications"))
+            new_path = store.write_version(as_of, mode, {"counts": counts, "users": users, "pages": pages})
         combined = dict(merged)
         for k, v in offsets.items():
             combined[k] = max(v, combined.get(k, v))

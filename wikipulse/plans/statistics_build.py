@@ -54,20 +54,20 @@ def staged_rejects(staged: DataFrame) -> DataFrame:
 
 
 def build_statistics(spark: SparkSession, records: DataFrame, store_root: str, as_of,
-                     mode: str = "trailing", staging_folder: str | None = None, extra: dict | None = None) -> dict[str, DataFrame]:
+                     mode: str = "trailing", extra: dict | None = None) -> dict[str, DataFrame]:
     """Run the job and return the committed tables read back: counts, users, pages, rejects; `extra` is kept with the commit."""
     check_mode(mode)
-    staging_folder = staging_folder or storage.new_folder(spark, "staged-log")
     window = widest_range(F.col("event_time"), as_of, mode)
-    staged = stage_log(spark, records, staging_folder, keep_events=window)
-    events = staged_events(staged).where(window)
     store = SnapshotStore(spark, store_root)
-    store.publish(as_of, mode, {
-        "counts": count_table(events, as_of, mode),
-        "users": user_tally_table(events, as_of, mode, with_last_seq=True),
-        "pages": page_tally_table(events, as_of, mode),
-        "rejects": staged_rejects(staged),
-    }, extra)
+    with storage.passing_folder(spark, "staged-log") as folder:
+        staged = stage_log(spark, records, folder, keep_events=window)
+        events = staged_events(staged).where(window)
+        store.publish(as_of, mode, {
+            "counts": count_table(events, as_of, mode),
+            "users": user_tally_table(events, as_of, mode, with_last_seq=True),
+            "pages": page_tally_table(events, as_of, mode),
+            "rejects": staged_rejects(staged),
+        }, extra)
     return store.read_tables(as_of, mode, ("counts", "users", "pages", "rejects"))
 
 

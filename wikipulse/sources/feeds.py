@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wikipulse.functions import variants as V
 from wikipulse.functions.instants import parse_iso_instant
 from wikipulse.schemas import EVENT_COLUMNS, FEED_EVENT_COLUMNS
+from wikipulse.sources import storage
 from wikipulse.sources.languages import uri_host, with_language_by_label
 
 RECENT_CHANGE = "recentchange"
@@ -114,18 +115,21 @@ def cap_per_feed(events: DataFrame, n: int = 1000, bucket_size: int = 1 << 20) -
     running sum over that small table gives each bucket's starting position,
     and only buckets starting below n are kept (at most n per feed).  Rows are
     then ranked inside their bucket, so every window holds at most one bucket.
-    The events are checkpointed because both the counts and the selection read them.
+    The events are read twice: whole for the counts, and then only up to the end
+    of the last bucket kept, a bound that reaches the scan.
     """
     from pyspark.sql import Window
 
     if n < 0:
         raise ValueError("n must not be negative")
-    keyed = events.withColumn("_b", F.floor(F.col("event_seq") / F.lit(bucket_size)).cast("long")).checkpoint()
+    keyed = events.withColumn("_b", F.floor(F.col("event_seq") / F.lit(bucket_size)).cast("long"))
     per_bucket = keyed.groupBy("feed", "_b").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("feed").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_bucket.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where(
-        F.col("_before") < n).select("feed", "_b", "_before")
-    chosen = keyed.join(starts, ["feed", "_b"])
+    starts = storage.checkpointed(per_bucket.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where(
+        F.col("_before") < n).select("feed", "_b", "_before"))
+    last = starts.agg(F.max("_b")).first()[0]
+    end = 0 if last is None else (last + 1) * bucket_size
+    chosen = keyed.where(F.col("event_seq") < end).join(starts, ["feed", "_b"])
     in_bucket = Window.partitionBy("feed", "_b").orderBy("event_seq")
     return chosen.withColumn("_r", F.row_number().over(in_bucket)).where(
         F.col("_r") + F.col("_before") <= n).select(*events.columns)

@@ -9,6 +9,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,6 +122,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/wikipulse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for tables that nothing reads after the block; it is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        fs, p = _path(spark, folder)
+        fs.delete(p, True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows of df kept in the working folder, so that several readers compute them once and a lost executor loses nothing."""
     work_root(df.sparkSession)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.sources import storage
@@ -108,23 +108,15 @@ def read_kept(spark: SparkSession, folder: str) -> DataFrame:
         "log_offset", "log_partition", "log_time", "payload")
 
 
-def kept_records(landed: DataFrame, horizon: int = HORIZON_MICROS) -> DataFrame:
-    """The records that the rule keeps, one row per log_offset.
+def kept_records(landed: DataFrame) -> DataFrame:
+    """The records that the rule keeps of a whole table, one row per log_offset.
 
-    A record that follows the one before it by more than the horizon is always
-    kept, so a payload's records fall into pieces that are judged apart: a piece
-    holds records that follow each other closely, mostly one.  Only offsets,
-    times and payload digests take part; payloads join the result at the end.
+    Only offsets, times and payload digests are sorted, and each task holds one
+    time of one payload; payloads join the result at the end.
     """
-    narrow = landed.where("payload IS NOT NULL").select(
-        "log_offset", F.unix_micros("log_time").alias("t"), F.sha2("payload", 256).alias("digest")).distinct()
-    order = Window.partitionBy("digest").orderBy("t", "log_offset")
-    first = F.coalesce(F.col("t") - F.lag("t").over(order) > horizon, F.lit(True))
-    pieces = narrow.withColumn("first", first.cast("int")).withColumn("piece", F.sum("first").over(order))
-    kept = pieces.groupBy("digest", "piece").agg(F.array_sort(F.collect_list(F.struct("t", "log_offset"))).alias("rows")).select(F.explode(F.expr(f"""
-        aggregate(rows, named_struct('last', CAST(NULL AS BIGINT), 'kept', CAST(array() AS array<bigint>)),
-          (s, r) -> IF(s.last IS NULL OR r.t - s.last > {horizon},
-                       named_struct('last', r.t, 'kept', concat(s.kept, array(r.log_offset))), s)).kept""")).alias("log_offset"))
-    records = landed.dropDuplicates(["log_offset"])
-    return records.where("payload IS NULL").unionByName(records.join(kept, "log_offset", "left_semi")).select(
-        "log_offset", "log_partition", "log_time", "payload")
+    t = F.unix_micros("log_time")
+    narrow = landed.where("payload IS NOT NULL AND log_time IS NOT NULL").select(
+        F.sha2("payload", 256).alias("digest"), F.lit(0).cast("long").alias("day"), t.alias("t"), "log_offset", F.lit(None).cast("long").alias("last"))
+    kept = narrow.repartition("digest").sortWithinPartitions("digest", "t", "log_offset").mapInArrow(_keep_apart, narrow.schema).select("log_offset")
+    return landed.where("payload IS NULL OR log_time IS NULL").unionByName(landed.join(kept, "log_offset", "left_semi")).dropDuplicates(
+        ["log_offset"]).select("log_offset", "log_partition", "log_time", "payload")
