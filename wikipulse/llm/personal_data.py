@@ -32,8 +32,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_+/=-]{12,}+)")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{6,}+")
+_SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_+/=-]{6,}+)")
+# A word after such a name is a secret if it mixes letters with digits, is a long number, or joins three words or more.
+_SECRET_VALUE = re.compile(r"(?=[^0-9]*+[0-9])(?:(?=[^A-Za-z]*+[A-Za-z])|.{12})|[A-Za-z]++(?:[_+/=-][A-Za-z]++){2}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+")
+_SHORTEST = 6
 _CONTEXT = 48
 
 
@@ -74,7 +77,7 @@ def _pattern(text: str, start: int) -> str:
 
 
 def _known(text: str) -> list[tuple[str, int, int]]:
-    secrets = [("secret", *m.span(1)) for m in _SECRET.finditer(text) if _DIGIT.search(m[1])] if "=" in text or ":" in text else []
+    secrets = [("secret", *m.span(1)) for m in _SECRET.finditer(text) if _SECRET_VALUE.match(m[1])] if "=" in text or ":" in text else []
     return base_spans(text) + secrets
 
 
@@ -83,7 +86,7 @@ def _candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[
     for m in _CANDIDATE.finditer(text):
         while k < len(spots) and spots[k][1] <= m.start():
             k += 1
-        if k == len(spots) or spots[k][0] >= m.end():
+        if m.end() - m.start() >= _SHORTEST and (k == len(spots) or spots[k][0] >= m.end()):
             yield m.span()
 
 
@@ -91,7 +94,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in batch.column(0).to_pylist():
-            if text and ("@" in text or _DIGIT.search(text)):
+            if text:
                 known = _known(text)
                 spans = [(s, e, True) for _, s, e in known] + [(s, e, False) for s, e in _candidates(text, known)]
                 rows += [(_pattern(text, s), xxhash.xxh3_64_intdigest(text[s:e].encode("utf-8", "replace")) - 2**63, seed) for s, e, seed in spans]
@@ -147,10 +150,9 @@ def _with_learned(docs: DataFrame, patterns: DataFrame | None) -> DataFrame:
 
 def spans_of(text: str, learned: list[int] | None = None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Fixed forms, and the further identifiers: named secrets and the learned spans, given as starts and ends in turn."""
-    base = base_spans(text)
-    if not _DIGIT.search(text):
-        return base, []
-    free = [(s, e) for _, s, e in _known(text)[len(base) :] if not any(a < e and s < b for _, a, b in base)]
+    known = _known(text)
+    base = [span for span in known if span[0] in KINDS]
+    free = [(s, e) for _, s, e in known[len(base) :] if not any(a < e and s < b for _, a, b in base)]
     learned = [] if learned is None else [int(x) for x in learned]
     return base, [(LEARNED, s, e) for s, e in sorted(free + list(zip(learned[::2], learned[1::2])))]
 
