@@ -86,6 +86,18 @@ def test_boards_of_every_hour_survive_late_events_restarts_and_replays(spark, lo
     assert not any(ranks.values())
 
 
+def test_entities_far_below_a_board_are_not_ranked(spark):
+    start = 840 * 571  # a whole number of blocks of every range
+    busy = [("users", "all", "", f"busy {i}", start + h, 3 + i) for i in range(40) for h in range(61)]
+    rare = [("users", "all", "", f"rare {i}", start + 35 + i % 5, 1) for i in range(300)]
+    tallies = spark.createDataFrame(busy + rare, "board string, dimension string, dim_key string, entity string, hour int, n long")
+    touched = leaderboards.touched_blocks(tallies)
+    lows = leaderboards._bars(tallies, touched, 5).groupBy(*leaderboards.BOARD, "size", "block").agg(F.min("bar").alias("low"))
+    assert leaderboards._rivals(tallies, lows).where("entity LIKE 'rare%'").isEmpty()
+    ranked = leaderboards.ranked_hours(tallies, touched).where(f"hour = {start + 40} AND time_range = 'month'").orderBy("rank").collect()
+    assert [(r.entity, r.score) for r in ranked] == [(f"busy {i}", 41 * (3 + i)) for i in range(39, 34, -1)]
+
+
 def test_calendar_buckets_answer_any_minute(spark, log, tmp_path):
     for slices in ("0-1", "0-2"):
         calendar_buckets.run_calendar_buckets(spark, _stream(spark, log, slices), str(tmp_path))
