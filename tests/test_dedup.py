@@ -72,3 +72,13 @@ def test_judging_by_batch_equals_the_rule(spark):
             assert {r.log_offset for r in read_kept(spark, folder).collect()} == _greedy(rows[:310])
     got = [r.log_offset for r in read_kept(spark, folder).collect()]
     assert sorted(got) == sorted(_greedy(rows))
+
+
+def test_state_holds_short_digests_of_payloads(spark, tmp_path):
+    t = datetime(2026, 10, 1)
+    records = spark.createDataFrame([(1, 0, t, "a" * 500), (2, 0, t, "a" * 500), (3, 0, t, None)], "log_offset long, log_partition int, log_time timestamp, payload string")
+    judge_batch(spark, str(tmp_path), records, 0)
+    for table in ("landed", "kept"):
+        stored = spark.read.parquet(f"{tmp_path}/{table}").where("digest IS NOT NULL")
+        assert {len(r.digest) for r in stored.collect()} == {20}
+    assert sorted(r.log_offset for r in read_kept(spark, str(tmp_path)).collect()) == [1, 3]

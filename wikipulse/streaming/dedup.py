@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikipulse.sources import storage
@@ -27,7 +27,12 @@ from wikipulse.streaming.changes import run_to_completion
 
 HORIZON_MICROS = 10 * 60 * 1_000_000
 _DAY_MICROS = 24 * 60 * 60 * 1_000_000
-_BLOCK = "digest string, day long, kept array<struct<t:long,log_offset:long>>, was long, batch_id int, step int"
+_BLOCK = "digest binary, day long, kept array<struct<t:long,log_offset:long>>, was long, batch_id int, step int"
+
+
+def _digest(payload: Column) -> Column:
+    """160 bits of the payload's SHA-256, as bytes: most of what is sorted and joined is digests, so their size counts."""
+    return F.unhex(F.substring(F.sha2(payload, 256), 1, 40))
 
 
 def _keep_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +51,7 @@ def _keep_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _stored_days(spark: SparkSession, folder: str, number: int | None = None, step: int = 0) -> DataFrame:
     """(digest, day, kept): the newest state of each payload's day, as it was before a step of a micro-batch if one is given."""
     if not storage.exists(spark, f"{folder}/kept"):
-        return spark.createDataFrame([], "digest string, day long, kept array<struct<t:long,log_offset:long>>")
+        return spark.createDataFrame([], "digest binary, day long, kept array<struct<t:long,log_offset:long>>")
     states = spark.read.schema(_BLOCK).parquet(f"{folder}/kept")
     if number is not None:
         states = states.where((F.col("batch_id") < number) | ((F.col("batch_id") == number) & (F.col("step") < step)))
@@ -84,7 +89,7 @@ def judge_batch(spark: SparkSession, folder: str, records: DataFrame, number: in
     """
     t = F.unix_micros("log_time")
     records.select("log_offset", "log_partition", "log_time", "payload", t.alias("t"), F.floor(t / _DAY_MICROS).alias("day"),
-                   F.when(t.isNotNull(), F.sha2("payload", 256)).alias("digest")).write.mode("overwrite").parquet(f"{folder}/landed/batch_id={number}")
+                   F.when(t.isNotNull(), _digest(F.col("payload"))).alias("digest")).write.mode("overwrite").parquet(f"{folder}/landed/batch_id={number}")
     new = spark.read.parquet(f"{folder}/landed/batch_id={number}")
     reopened, step = new.where("digest IS NOT NULL").groupBy("digest", "day").agg(F.min("t").alias("since")), 0
     while days := [r.day for r in reopened.select("day").distinct().collect()]:  # one number for each calendar day
@@ -102,9 +107,10 @@ def run_redelivery(records: DataFrame, folder: str, trigger: dict | None = None,
 
 def read_kept(spark: SparkSession, folder: str) -> DataFrame:
     """(log_offset, log_partition, log_time, payload): the records kept of all that has been judged."""
-    kept = _stored_days(spark, folder).select(F.explode("kept.log_offset").alias("log_offset"))
+    kept = _stored_days(spark, folder).select(F.explode("kept.log_offset").alias("log_offset"), F.lit(True).alias("is_kept"))
     landed = spark.read.parquet(f"{folder}/landed")
-    return landed.where("digest IS NULL").unionByName(landed.join(kept, "log_offset", "left_semi")).dropDuplicates(["log_offset"]).select(
+    # The join and the removal of copies both go by offset, so payloads move once.
+    return landed.join(kept, "log_offset", "left").where("digest IS NULL OR is_kept").dropDuplicates(["log_offset"]).select(
         "log_offset", "log_partition", "log_time", "payload")
 
 
@@ -116,7 +122,7 @@ def kept_records(landed: DataFrame) -> DataFrame:
     """
     t = F.unix_micros("log_time")
     narrow = landed.where("payload IS NOT NULL AND log_time IS NOT NULL").select(
-        F.sha2("payload", 256).alias("digest"), F.lit(0).cast("long").alias("day"), t.alias("t"), "log_offset", F.lit(None).cast("long").alias("last"))
+        _digest(F.col("payload")).alias("digest"), F.lit(0).cast("long").alias("day"), t.alias("t"), "log_offset", F.lit(None).cast("long").alias("last"))
     kept = narrow.repartition("digest").sortWithinPartitions("digest", "t", "log_offset").mapInArrow(_keep_apart, narrow.schema).select("log_offset")
     return landed.where("payload IS NULL OR log_time IS NULL").unionByName(landed.join(kept, "log_offset", "left_semi")).dropDuplicates(
         ["log_offset"]).select("log_offset", "log_partition", "log_time", "payload")
