@@ -49,3 +49,14 @@ def test_counts_shuffle_no_titles_or_names(spark, data_dir):
     for q in (catalog.pages_created_counts, catalog.revert_rate_per_language):
         keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(q(spark, tables)))
         assert keys and not any("page_title" in k or "user_name" in k for k in keys)
+
+
+def test_event_fields_are_derived_outside_generated_code(spark, data_dir):
+    from wikipulse.plans import catalog
+
+    decoded = catalog.decode_wire_events(spark, os.path.join(data_dir, "sf0.001"))
+    decoded.collect()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    parts = debug.codegenStringSeq(decoded._jdf.queryExecution().executedPlan())
+    sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+    assert sizes and max(sizes) < 2000, sizes

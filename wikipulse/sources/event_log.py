@@ -30,10 +30,19 @@ def classify_records(records: DataFrame) -> DataFrame:
     The payload is parsed once in a projection, and all fields are derived
     from that VARIANT inside a one-row generator.  Predicates that callers put
     on the decoded fields then stay above the generator instead of being
-    pushed into the scan with the parse copied into them.
+    pushed into the scan with the parse copied into them.  The fields are
+    derived by a lambda function, which Spark evaluates outside generated code:
+    inside it, so many lookups took several times longer in a fresh session.
     """
     parsed = records.withColumn("_v", V.parse_object(F.col("payload")))
-    v = F.col("_v")
+    return parsed.select(
+        "log_offset", "log_partition", "log_time", "payload",
+        F.col("log_offset").alias("event_seq"), F.inline(F.transform(F.array("_v"), _decoded)),
+    )
+
+
+def _decoded(v: Column) -> Column:
+    """The event fields of a parsed payload, and the first reason that applies against it."""
     event_time = parse_iso_instant(V.text(v, "$.Date"))
     reason = (
         F.when(F.col("payload").isNull(), "null_payload")
@@ -43,7 +52,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         .when(V.is_absent_or_null(v, "$.IsBot"), "missing_bot")
         .when(~V.is_boolean(v, "$.IsBot"), "bad_bot")
     )
-    decoded = F.struct(
+    return F.struct(
         reason.alias("reason"),
         event_time.alias("event_time"),
         F.coalesce(V.text(v, "$.Type"), F.lit("")).alias("change_type"),
@@ -54,10 +63,6 @@ def classify_records(records: DataFrame) -> DataFrame:
         V.boolean(v, "$.IsRevert").alias("is_revert"),
         V.text_or_json(v, F.col("payload"), "$.RevertDetails").alias("revert_details"),
     )
-    return parsed.select(
-        "log_offset", "log_partition", "log_time", "payload",
-        F.col("log_offset").alias("event_seq"), F.inline(F.array(decoded)),
-    )
 
 
 def decode_events(records: DataFrame, where: Column | None = None,
