@@ -40,7 +40,7 @@ def user_features(events: DataFrame, min_events: int = 20) -> DataFrame:
         "user_name", "event_time", "change_type", "page_title", "lang", "is_bot", "is_revert",
         (F.unix_micros("event_time") / F.lit(float(MICROS_PER_SECOND))).alias("_t")).checkpoint()
     per_page = ev.groupBy("user_name", "page_title").agg(F.count(F.lit(1)).alias("_pn")).groupBy("user_name").agg(
-        F.max("_pn").alias("_max_pn"))
+        F.max("_pn").alias("_max_pn"), F.count("page_title").alias("_pages"))
     t = F.col("change_type")
     agg = ev.groupBy("user_name").agg(
         F.count(F.lit(1)).alias("n"),
@@ -50,7 +50,6 @@ def user_features(events: DataFrame, min_events: int = 20) -> DataFrame:
         *[F.avg((t == v).cast("double")).alias(f"share_{name}") for name, v in
           [("edit", "edit"), ("new", "new"), ("log", "log"), ("categorize", "categorize"),
            ("external", "external"), ("untyped", "")]],
-        F.count_distinct("page_title").alias("_pages"),
         F.count_distinct("lang").alias("languages"),
         F.avg(F.col("page_title").contains(":").cast("double")).alias("share_namespaced"),
         F.avg(F.col("is_revert").isNotNull().cast("double")).alias("share_revert_field"),
