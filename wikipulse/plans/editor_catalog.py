@@ -37,12 +37,14 @@ def simultaneous_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return editing.simultaneous_editors(_page_edits(spark, tables_dir))
 
 
-_PAGE_EDITS_SQL = "WITH " + DECODED_EVENTS_SQL + """
+_EDITS = "WITH " + DECODED_EVENTS_SQL + """
 , edits AS (SELECT event_seq, lang, page_title, user_name, event_time AS t FROM events
             WHERE change_type IN ('edit', 'new') AND NOT is_bot AND user_name <> '' AND lang IS NOT NULL AND page_title IS NOT NULL)
 """
 
-SIMULTANEOUS_EDITORS_SQL = _PAGE_EDITS_SQL + """
+_PAGE_EDITS_SQL = _EDITS + "SELECT event_seq, lang, page_title, user_name, epoch_us(t) AS t FROM edits"
+
+SIMULTANEOUS_EDITORS_SQL = _EDITS + """
 , stretches AS (
   SELECT lang, page_title, t, least(t + INTERVAL 30 MINUTE,
          coalesce(lead(t) OVER (PARTITION BY lang, page_title, user_name ORDER BY t), t + INTERVAL 30 MINUTE)) AS until
@@ -61,7 +63,7 @@ def editing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return editing.editing_paths(_page_edits(spark, tables_dir))
 
 
-EDITING_PATHS_SQL = _PAGE_EDITS_SQL + """
+EDITING_PATHS_SQL = _EDITS + """
 , following AS (SELECT *, lead(page_title) OVER w AS to_page, lead(t) OVER w AS next_t FROM edits
                 WINDOW w AS (PARTITION BY lang, user_name ORDER BY t, event_seq)),
 paths AS (SELECT lang, page_title AS from_page, to_page, count(*)::BIGINT AS moves, count(DISTINCT user_name)::BIGINT AS editors
