@@ -11,6 +11,7 @@ import random
 import re
 import struct
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -223,9 +224,50 @@ def test_quality_of_odd_documents(spark, docs, no_docs):
     assert language_model.quality(no_docs, labels).count() == 0
 
 
+def _plain_kneser_ney(texts):
+    """ln p(word | two words before it) of a modified Kneser-Ney model, straight from its definition."""
+    counts = {3: Counter(g for t in texts for g in zip(*[language_model.tokens(t, repeats=False)[k:] for k in range(3)]))}
+    for order in (2, 1):
+        counts[order] = Counter(g[1:] for g in counts[order + 1])
+
+    def discount(order, n):
+        t = [sum(c == k for c in counts[order].values()) for k in range(5)]
+        k = min(n, 3)
+        return min(max(k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k], 0.05), k - 0.05) if all(t[1:]) else 0.5 * k**0.5
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        followers = [n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]]
+        if not followers:
+            return p(gram[1:])
+        n, left = counts[len(gram)][gram], sum(discount(len(gram), n) for n in followers)
+        return (n - discount(len(gram), n) if n else 0) / sum(followers) + left / sum(followers) * p(gram[1:])
+
+    return p, {g[0] for g in counts[1]}
+
+
+def test_perplexity_is_that_of_a_plain_model_of_words(spark):
+    texts = ["the river walked under the green houses", "nobody spoke of the river , nobody spoke", "Ветер шёл под дом", "the green river spoke of winter again and again",
+             "of the river", "under the river the stone walked under the river"]
+    asked = [*texts, "the river spoke spoke of зима", "houses green the under walked river the", "ветер под дом"]
+    table = lambda rows: spark.createDataFrame([("en", t) for t in rows], "lang string, text string")
+    got = {r.text: r.perplexity for r in language_model.perplexities(table(asked), language_model.train(table(texts))).join(
+        table(asked).withColumn("text_id", F.xxhash64("lang", "text")), "text_id").collect()}
+    p, words = _plain_kneser_ney(texts)
+    for text in asked:
+        found = language_model.tokens(text)
+        assert got[text] == pytest.approx(np.exp(-np.mean([np.log(p(g)) for g in zip(found, found[1:], found[2:])])), rel=1e-9)
+    assert got[asked[7]] > 2 * got[asked[0]]  # the same words in another order
+    for context in [("the", "river"), ("spoke", "of"), ("unseen", "river")]:
+        assert sum(p((*context, w)) for w in [*words, "unseen"]) == pytest.approx(1)
+
+
 def test_probabilities_of_a_context_add_up(docs):
-    for model in language_model.train(docs).values():
-        assert np.allclose(np.exp(model.astype(float)).reshape(-1, 64).sum(1), 1, atol=1e-4)
+    for order, table in language_model.train(docs).items():
+        # What the seen words of a context have, and what it leaves to all others by the shorter n-grams.
+        sums = table.groupBy("lang", *language_model.WORDS[-order:-1]).agg((F.sum("p") + F.first("gamma") * (1 - F.sum("below"))).alias("s")).collect()
+        assert sums and np.allclose([r.s for r in sums], 1, atol=1e-9)
 
 
 def _plain_spans(text):
