@@ -264,16 +264,17 @@ def test_perplexity_is_that_of_a_plain_model_of_words(spark):
         assert sum(p((*context, w)) for w in [*words, "unseen"]) == pytest.approx(1)
 
 
-def test_the_pipeline_drops_prose_with_its_words_in_random_order(spark, tmp_path):
-    # Made-up sentences; the last twenty documents hold the words of the first ones, shuffled.
+def test_the_pipeline_drops_shuffled_and_stuttering_prose(spark, tmp_path):
+    # Made-up sentences; twenty documents hold the words of the first ones, shuffled, and the last three stutter.
     rng = random.Random(3)
     parts = [["the old river", "a green stone", "the winter light"], ["walked slowly under", "spoke again of", "never came near"], ["seven empty houses", "the other river", "a quiet town"]]
     prose = [" and then ".join(" ".join(rng.choice(p) for p in parts) for _ in range(12)) for _ in range(300)]
     shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in prose[:20]]
-    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*prose, *shuffled])], "doc_id long, text string, lang string")
+    stutter = [" ".join([w] * 80) for w in ("River.", "the", "old,")]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*prose, *shuffled, *stutter])], "doc_id long, text string, lang string")
     spark.createDataFrame([(k, 1, 0) for k in range(0, 300, 2)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     kept = {r.doc_id for r in corpus_pipeline.accept_quality(spark, docs, str(tmp_path)).collect()}
-    assert len(kept & set(range(300))) >= 294 and not kept & set(range(300, 320))
+    assert len(kept & set(range(300))) >= 294 and not kept & set(range(300, 323))
 
 
 def test_probabilities_of_a_context_add_up(docs):
