@@ -264,6 +264,23 @@ def test_perplexity_is_that_of_a_plain_model_of_words(spark):
         assert sum(p((*context, w)) for w in [*words, "unseen"]) == pytest.approx(1)
 
 
+def test_parts_and_shards_do_not_change_perplexities(spark, monkeypatch):
+    # Made-up words; many small parts and blocks must give what one gives, and no files of n-grams may stay.
+    rng = random.Random(5)
+    rows = [(k, " ".join(rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(rng.randint(1, 60))), rng.choice(["en", "de", None])) for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, 1) for k in range(0, 80, 2)], "doc_id long, quality int")
+    found = lambda: {r.doc_id: r.perplexity for r in language_model.quality(docs, labels).collect()}
+    before = set(storage.list_names(spark, f"{storage.work_root(spark)}/wikipulse"))
+    whole = found()
+    monkeypatch.setattr(language_model, "_PART_BIGRAMS", 200)
+    monkeypatch.setattr(language_model, "_PART_TEXTS", 30)
+    monkeypatch.setattr(language_model, "_HELD_WORDS", 100)
+    assert found() == pytest.approx(whole, rel=1e-12) and None not in whole.values()
+    left = set(storage.list_names(spark, f"{storage.work_root(spark)}/wikipulse")) - before
+    assert all(name.startswith("perplexities") for name in left) and not [t for t in spark.catalog.listTables() if t.name.startswith("wikipulse_")]
+
+
 def test_the_pipeline_drops_shuffled_and_stuttering_prose(spark, tmp_path):
     # Made-up sentences; twenty documents hold the words of the first ones, shuffled, and the last three stutter.
     rng = random.Random(3)
