@@ -149,6 +149,36 @@ def test_buckets_answer_any_whole_minute_anchor(spark, log_parts):
         trailing_counts_from_buckets(buckets, "2026-10-20T13:37:30Z")
 
 
+def test_minute_tallies_survive_restarts_and_replays_without_state(spark, log_parts):
+    from wikipulse.operators import ranking
+    from wikipulse.streaming.statistics import leaderboards_from_buckets, read_live_buckets, run_live_buckets
+
+    records, paths = log_parts
+    folder, src, parts = tempfile.mkdtemp(prefix="tallies-"), tempfile.mkdtemp(prefix="stream-src-"), ("users", "pages")
+    run = lambda: run_live_buckets(spark, read_event_log(spark, src, streaming=True, max_files_per_trigger=1), folder, parts=parts)
+    for i, p in enumerate(paths):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.symlink(os.path.join(p, f), os.path.join(src, f"p{i}-{f}"))
+        run()
+    for part in parts:  # as if the job had stopped before it noted that its last micro-batch was done
+        commits = f"{folder}/_checkpoints/{part}/commits"
+        last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+        os.remove(f"{commits}/{last}")
+        os.remove(f"{commits}/.{last}.crc")
+        assert not os.path.exists(f"{folder}/_checkpoints/{part}/state")
+    run()
+    users, pages = [read_live_buckets(spark, folder, part) for part in parts]
+    events = decode_events(records)
+    for anchor in ("2026-10-20T13:37:00Z", AS_OF):
+        boards = leaderboards_from_buckets(users, pages, [anchor], 5)
+        keys = ["time_range", "dimension", "dim_key", "rank", "entity"]
+        assert rows_of_spark(boards.where("board = 'users'").select(*keys, "is_bot", "score")) == rows_of_spark(
+            ranking.top_users(statistics.user_tally_table(events, anchor, "trailing")))
+        assert rows_of_spark(boards.where("board = 'pages'").select(*keys, "score")) == rows_of_spark(
+            ranking.top_pages(statistics.page_tally_table(events, anchor, "trailing")))
+
+
 def test_page_leaderboard_from_the_stream(spark, log_parts):
     from wikipulse.operators import ranking
 

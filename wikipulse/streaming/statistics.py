@@ -203,27 +203,34 @@ class StatisticsStream:
         raise ValueError("entity must be 'users' or 'pages'")
 
 
-def live_bucket_updates(events: DataFrame) -> dict[str, DataFrame]:
-    """Per-minute buckets (bucket_end = event_time rounded up to a whole minute) for counts and tallies."""
+def live_bucket_updates(events: DataFrame) -> DataFrame:
+    """Counts per group and minute (bucket_end = event_time rounded up to a whole minute)."""
     keyed = with_dimension_keys(events.withColumn("bucket_end", ceil_to(F.col("event_time"), MICROS_PER_MINUTE)))
-    counts = keyed.groupBy("bucket_end", "dimension", "dim_key").agg(
+    return keyed.groupBy(*BUCKET_KEYS).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("change_type") == "new").alias("pages_created"),
         F.count_if(F.col("change_type") == "edit").alias("pages_modified"),
         F.max("event_seq").alias("max_event_seq"))
-    users = keyed.groupBy("bucket_end", "dimension", "dim_key", "user_name").agg(
-        F.count(F.lit(1)).alias("num_commits"), F.max_by("is_bot", "event_seq").alias("is_bot"),
-        F.max("event_seq").alias("last_seq"))
-    pages = keyed.groupBy("bucket_end", "dimension", "dim_key", "page_title").agg(
-        F.count(F.lit(1)).alias("num_modifications"))
-    return {"counts": counts, "users": users, "pages": pages}
 
 
-BUCKET_KEYS = {
-    "counts": ["bucket_end", "dimension", "dim_key"],
-    "users": ["bucket_end", "dimension", "dim_key", "user_name"],
-    "pages": ["bucket_end", "dimension", "dim_key", "page_title"],
-}
+BUCKET_KEYS = ["bucket_end", "dimension", "dim_key"]
+# The full tallies per minute: whose events they count, and the name of the count.
+TALLIES = {"users": ("user_name", "num_commits"), "pages": ("page_title", "num_modifications")}
+
+
+def _start_tallies(events: DataFrame, folder: str, checkpoint: str, entity: str, score: str, trigger: dict | None):
+    """Start a query that writes the tallies of each micro-batch as one slice.
+
+    Tallies of slices add up, so no state is kept between micro-batches, and a
+    replayed micro-batch replaces its own slice.  They are kept by language and
+    bot flag, from which every group follows on read.
+    """
+    def write(batch: DataFrame, number: int) -> None:
+        batch.groupBy("bucket_end", "lang", "is_bot", entity).agg(F.count(F.lit(1)).alias(score), F.max("event_seq").alias("last_seq")).write.mode(
+            "overwrite").parquet(f"{folder}/slice={number}")
+
+    minutes = events.select(ceil_to(F.col("event_time"), MICROS_PER_MINUTE).alias("bucket_end"), "lang", "is_bot", entity, "event_seq")
+    return minutes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def run_live_buckets(spark: SparkSession, records: DataFrame, folder: str, trigger: dict | None = None,
@@ -233,16 +240,23 @@ def run_live_buckets(spark: SparkSession, records: DataFrame, folder: str, trigg
     Records are decoded once into folder/decoded, from which all buckets stream.
     """
     queries = [decode_to_folder(records, folder, trigger, wait)]
-    buckets = live_bucket_updates(stream_decoded_events(spark, folder))
+    events = stream_decoded_events(spark, folder)
     for name in parts:
-        queries.append(start_updates(buckets[name], f"{folder}/{name}", f"{folder}/_checkpoints/{name}", trigger))
+        own, checkpoint = f"{folder}/{name}", f"{folder}/_checkpoints/{name}"
+        if name == "counts":
+            queries.append(start_updates(live_bucket_updates(events), own, checkpoint, trigger))
+        else:
+            queries.append(_start_tallies(events, own, checkpoint, *TALLIES[name], trigger))
         if wait:
             run_to_completion(queries[-1])
     return queries
 
 
 def read_live_buckets(spark: SparkSession, folder: str, table: str = "counts") -> DataFrame:
-    return read_latest(spark, f"{folder}/{table}", BUCKET_KEYS[table])
+    """The counts of every group and minute, or the tallies of users or pages by minute, language and bot flag, which add up."""
+    if table == "counts":
+        return read_latest(spark, f"{folder}/{table}", BUCKET_KEYS)
+    return spark.read.parquet(f"{folder}/{table}").drop("slice")
 
 
 def trailing_from_buckets(buckets: DataFrame, as_of, length) -> DataFrame:
@@ -332,15 +346,18 @@ def trailing_counts_from_buckets(buckets: DataFrame, as_of) -> DataFrame:
 
 def _bucket_board(buckets: DataFrame, anchors: list[int], entity: str, score: str, flagged: bool, order: list, k: int) -> DataFrame:
     """The top k of one kind of entity for every anchor (epoch microseconds), range and group."""
-    end = F.unix_micros("bucket_end")
     length = {r: int(TRAILING_LENGTH[r].total_seconds()) * 1_000_000 for r in RANGES}
-    answered = F.filter(F.array(*[F.lit(a) for a in anchors]), lambda a: (end <= a) & (end > a - length["month"]))
-    aggs = []
-    for r in RANGES:
-        inside = end > F.col("anchor") - length[r]
-        aggs.append(F.sum(F.when(inside, F.col(score)).otherwise(0)).alias(f"n_{r}"))
-        aggs.append((F.max_by("is_bot", F.when(inside, F.col("last_seq"))) if flagged else F.lit(None).cast("boolean")).alias(f"b_{r}"))
-    wide = buckets.withColumn("anchor", F.explode(answered)).groupBy("anchor", "dimension", "dim_key", entity).agg(*aggs)
+    end = F.unix_micros("bucket_end")
+    answered = buckets.withColumn("anchor", F.explode(F.array(*[F.lit(a) for a in anchors]))).where(
+        (end <= F.col("anchor")) & (end > F.col("anchor") - length["month"]))
+    inside = {r: end > F.col("anchor") - length[r] for r in RANGES}
+    # Minutes are summed before the groups fan out.
+    summed = with_dimension_keys(answered.groupBy("anchor", "lang", "is_bot", entity).agg(
+        *[F.sum(F.when(inside[r], F.col(score)).otherwise(0)).alias(f"n_{r}") for r in RANGES],
+        *[F.max(F.when(inside[r], F.col("last_seq"))).alias(f"s_{r}") for r in RANGES]))
+    wide = summed.groupBy("anchor", "dimension", "dim_key", entity).agg(
+        *[F.sum(f"n_{r}").alias(f"n_{r}") for r in RANGES],
+        *[(F.max_by("is_bot", f"s_{r}") if flagged else F.lit(None).cast("boolean")).alias(f"b_{r}") for r in RANGES])
     tallies = _unpivot(wide, ["anchor", "dimension", "dim_key", entity], {score: "n", "is_bot": "b"}).where(F.col(score) > 0)
     return top_k(tallies, order, k, ["anchor", *GROUP]).select(
         F.timestamp_micros("anchor").alias("as_of"), F.lit("users" if flagged else "pages").alias("board"), *GROUP, "rank",
@@ -348,7 +365,7 @@ def _bucket_board(buckets: DataFrame, anchors: list[int], entity: str, score: st
 
 
 def leaderboards_from_buckets(users: DataFrame, pages: DataFrame, anchors: list, k: int = 5) -> DataFrame:
-    """Leaderboards for any whole-minute anchors, from per-minute tallies and in one pass over them.
+    """Leaderboards for any whole-minute anchors, from per-minute tallies (see `read_live_buckets`) and in one pass over them.
 
     (as_of, board, time_range, dimension, dim_key, rank, entity, is_bot, score);
     `board` is users or pages.  An anchor given twice counts once.
