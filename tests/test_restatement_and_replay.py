@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
-from wikipulse.operators.replay import request_time_shares
+from wikipulse.operators.replay import count_steps, request_time_shares
 from wikipulse.plans.daily_archive import archive_slice, read_activity
 from wikipulse.sources import storage
 
@@ -65,3 +67,27 @@ def test_requests_see_what_was_known_then(spark, tmp_path):
         events, "event_time timestamp, log_time timestamp, change_type string, lang string, is_bot boolean"), str(tmp_path / "steps"))
     assert {(r[0], r[1]): (r[2], round(r[3], 6)) for r in rows.collect()} == {
         (1, "English"): (1, 100.0), (2, "English"): (1, 33.333333), (2, "German"): (1, 33.333333), (9, "false"): (2, 66.666667), (9, "true"): (1, 33.333333)}
+
+
+def test_steps_between_requests_are_summed(spark, tmp_path):
+    # Events and requests crowd around the edges of seconds, minutes and hours.
+    rng = random.Random(11)
+    edges = [timedelta(seconds=s, microseconds=m) for s in (0, 1, 59, 60, 61, 1799, 3540, 3599, 3600, 7199) for m in (0, 1, 500_000, 999_999)]
+    moment = lambda: NOON + rng.choice(edges)
+    events = [(at, at + rng.choice([timedelta(0), timedelta(microseconds=1), timedelta(minutes=50)]), "new", rng.choice(["English", "German", None]), rng.random() < 0.5)
+              for at in (moment() for _ in range(400))]
+    requests = [(k, moment() + rng.choice([timedelta(0), timedelta(hours=1)]), "c", f"/api.wikiStats/hour/{rng.choice(['per-language', 'per-userType'])}/countPagesCreated") for k in range(60)]
+    table = spark.createDataFrame(events, "event_time timestamp, log_time timestamp, change_type string, lang string, is_bot boolean")
+    got = request_time_shares(spark.createDataFrame(requests, "request_id long, requested_at timestamp, client string, path string"), table, str(tmp_path / "steps"))
+    expected = {}
+    for k, t, _, path in requests:
+        keys = Counter(lang if "language" in path else str(bot).lower() for at, known, _, lang, bot in events if known <= t and t - timedelta(hours=1) < at <= t)
+        expected |= {(k, key): (n, round(n * 100 / keys.total(), 6)) for key, n in keys.items() if key is not None}
+    assert {(r[0], r[1]): (r[2], round(r[3], 6)) for r in got.collect()} == expected and expected
+
+    # A thousand events in an hour with one request: one sum before it and one after it, for each key.
+    busy = spark.range(1000).selectExpr("timestamp_micros(1800000000000000 + id * 3500000) AS event_time", "event_time AS log_time", "'new' AS change_type", "'English' AS lang", "false AS is_bot")
+    asked = spark.sql("SELECT 'day' AS time, 'per-language' AS filter, 'countPagesCreated' AS metric, 1800000000000000 + 1800500000 AS at")
+    steps = count_steps(busy, asked).where("time = 'day' AND filter = 'per-language' AND n > 0").collect()
+    assert sum(r.n for r in steps) == 1000 and len(steps) <= 3
+    assert sum(r.n for r in steps if r.at <= 1_800_001_800_500_000) == 515
