@@ -281,6 +281,20 @@ def test_parts_and_shards_do_not_change_perplexities(spark, monkeypatch):
     assert all(name.startswith("perplexities") for name in left) and not [t for t in spark.catalog.listTables() if t.name.startswith("wikipulse_")]
 
 
+def test_a_shard_meets_a_bounded_share_of_the_texts(spark, monkeypatch):
+    # Made-up words: few trusted texts and many others, so the texts and not the model must set the number of shards.
+    rng = random.Random(7)
+    docs = spark.createDataFrame([("en", " ".join(rng.choice(WORDS) for _ in range(200))) for _ in range(60)], "lang string, text string")
+    model = language_model.train(docs.limit(3))
+    found = lambda: {r.text_id: r.perplexity for r in language_model.perplexities(docs, model).collect()}
+    whole, met = found(), []
+    monkeypatch.setattr(language_model, "_SHARD_BYTES", 2000)
+    weighed = language_model.weighed
+    monkeypatch.setattr(language_model, "weighed", lambda docs, weights: met.append(weights.shards) or weighed(docs, weights))
+    assert found() == pytest.approx(whole, rel=1e-12) and len(whole) == 60
+    assert met[0] >= sum(len(r.text) for r in docs.collect()) // 2000 > 8
+
+
 def test_the_pipeline_drops_shuffled_and_stuttering_prose(spark, tmp_path):
     # Made-up sentences; twenty documents hold the words of the first ones, shuffled, and the last three stutter.
     rng = random.Random(3)
